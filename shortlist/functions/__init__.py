@@ -1 +1 @@
-"""Column expressions built from Spark's own functions; nothing here runs a job."""
+"""Column expressions and small per-batch helpers; nothing here runs a job."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
@@ -19,8 +17,8 @@ def column_named(name: str) -> Column:
 def finite(value: Column | str) -> Column:
     """The value as a double, or null if it is NaN or infinite."""
     number = (column_named(value) if isinstance(value, str) else value).cast("double")
-    # Spark orders NaN above infinity, so one comparison excludes both.
-    return F.when(F.abs(number) < math.inf, number)
+    # Infinity times zero is NaN. Unlike a CASE, this lets Spark compute the value only once.
+    return F.nanvl(number + number * 0.0, F.lit(None))
 
 
 def nan_as_null(value: Column, kind: DataType) -> Column:
@@ -38,13 +36,16 @@ def log_millions(amount: Column | str) -> Column:
     return F.log(1 + finite(amount) / MILLION)
 
 
-def round_to_decimals(value: Column, decimals: int) -> Column:
-    """Round in floating point, avoiding the per-value ``BigDecimal`` of ``round``."""
-    scale = 10.0**decimals
-    return F.when(F.abs(value) < 2**53 / scale, F.rint(value * scale) / scale).otherwise(value)
+def round_to_bits(value: Column, bits: int) -> Column:
+    """The nearest number with at most ``bits`` significant binary digits.
+
+    Veltkamp's splitting does this in three operations, where logarithms would dominate a scan.
+    Values large enough to overflow in it are scaled down first.
+    """
 
+    def high_part(number: Column) -> Column:
+        spread = number * (2.0 ** (53 - bits) + 1)
+        return spread - (spread - number)
 
-def round_up_to_bits(value: Column, bits: int) -> Column:
-    """The least number not below ``value`` that has at most ``bits`` significant binary digits."""
-    step = F.pow(2.0, F.floor(F.log2(F.abs(value))) - (bits - 1))
-    return F.coalesce(finite(F.ceil(F.try_divide(value, step)) * step), value)
+    scale = 2.0**512
+    return F.when(F.abs(value) < scale, high_part(value)).otherwise(high_part(value / scale) * scale)

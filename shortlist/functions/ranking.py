@@ -18,6 +18,11 @@ def is_deal() -> Column:
     return F.col(LABEL).eqNullSafe(1)
 
 
+def deal_flag() -> Column:
+    """The label cleaned to 0 or 1, under its own name."""
+    return is_deal().cast("int").alias(LABEL)
+
+
 def best_first(score: str = "score") -> list[Column]:
     """Highest score first, nulls last, ties to the lowest variant, never by label."""
     return [F.desc_nulls_last(score), F.asc("variant_no")]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,18 +28,18 @@ class Measure:
     column: str
     lowest_is_best: bool
 
-    @property
+    @cached_property
     def value(self) -> Column:
         return F.col(self.column)
 
     @property
     def best(self) -> Column:
-        return F.col(self.helper("min" if self.lowest_is_best else "max"))
+        return F.col(self.helper("best"))
 
     @property
-    def mean(self) -> Column:
-        """Held between the extremes, so that equal values have exactly their own mean."""
-        return F.least(F.greatest(self.helper("mean"), self.helper("min")), self.helper("max"))
+    def centred(self) -> Column:
+        """The value minus the mean."""
+        return self.value - F.col(self.helper("mean"))
 
     @property
     def deviation(self) -> Column:
@@ -53,7 +55,7 @@ class Measure:
         """The rank from the best, averaged over ties, as a share of the group's values."""
         return F.try_divide(self.helper("mid_rank"), self.helper("values"))
 
-    @property
+    @cached_property
     def best_first(self) -> Column:
         return self.value.asc_nulls_last() if self.lowest_is_best else self.value.desc_nulls_last()
 
@@ -81,45 +83,58 @@ def with_group_statistics(
     their statistics are aggregated in parallel and joined back. Leave out the ranks with
     ``ranked=False`` when only extremes, means and deviations are needed.
     """
-    aggregates = dict(counts or {})
-    for measure in measures:
-        aggregates |= {
-            measure.helper("min"): F.min(measure.value),
-            measure.helper("max"): F.max(measure.value),
-            measure.helper("mean"): F.avg(measure.value),
-            measure.helper("deviation"): F.stddev_samp(measure.value),
-            measure.helper("values"): F.count(measure.value),
-        }
     hot = HotKeys.find(rows, key)
-    compared = _compare_in_windows(hot.without(rows), key, measures, aggregates, ranked)
+    compared = _compare_in_windows(hot.without(rows), key, measures, counts or {}, ranked)
     if not hot:
         return compared
 
     oversized = hot.only(rows)
-    per_group = oversized.groupBy(key).agg(*[c.alias(name) for name, c in aggregates.items()])
+    totals = _totals(measures, counts or {}, lambda aggregate: aggregate)
+    per_group = oversized.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
     if ranked:
         oversized = _join_ranks(oversized, key, measures)
     return compared.unionByName(oversized.join(F.broadcast(per_group), key, "left"))
 
 
+def _totals(
+    measures: Sequence[Measure], counts: Mapping[str, Column], of_group: Callable[[Column], Column]
+) -> dict[str, Column]:
+    totals = {name: of_group(count) for name, count in counts.items()}
+    for measure in measures:
+        low, high, mean, deviation, values = (
+            of_group(aggregate(measure.value))
+            for aggregate in (F.min, F.max, F.avg, F.stddev_samp, F.count)
+        )
+        totals |= {
+            measure.helper("best"): low if measure.lowest_is_best else high,
+            # Held between the extremes, the mean of equal values is exactly that value.
+            measure.helper("mean"): F.least(F.greatest(mean, low), high),
+            measure.helper("deviation"): deviation,
+            measure.helper("values"): values,
+        }
+    return totals
+
+
 def _compare_in_windows(
     rows: DataFrame,
     key: str,
     measures: Sequence[Measure],
-    aggregates: Mapping[str, Column],
+    counts: Mapping[str, Column],
     ranked: bool,
 ) -> DataFrame:
     group = Window.partitionBy(key)
-    has_group = F.col(key).isNotNull()
+    has_group = F.isnotnull(key)
     # Summing in a fixed order makes the means independent of the order of the input. The first
     # measure's ranks reuse this sort.
     whole = group.orderBy(*[measure.best_first for measure in measures]).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
+    totals = _totals(measures, counts, lambda aggregate: aggregate.over(whole))
+    totals = {name: F.when(has_group, total) for name, total in totals.items()}
 
     def ranks(measure: Measure) -> dict[str, Column]:
         ordered = group.orderBy(measure.best_first)
-        has_rank = has_group & measure.value.isNotNull()
+        has_rank = has_group & F.isnotnull(measure.value)
         first_tied, last_tied = F.rank().over(ordered), F.count(measure.value).over(ordered)
         dense_rank = F.dense_rank().over(ordered).cast("bigint")
         return {
@@ -127,13 +142,9 @@ def _compare_in_windows(
             measure.helper("mid_rank"): F.when(has_rank, (first_tied + last_tied) / 2),
         }
 
-    # The aggregates come late, so that most sorts move narrow rows.
-    for measure in measures[1:] if ranked else ():
-        rows = rows.withColumns(ranks(measure))
-    rows = rows.withColumns(
-        {name: F.when(has_group, aggregate.over(whole)) for name, aggregate in aggregates.items()}
-    )
-    return rows.withColumns(ranks(measures[0])) if ranked else rows
+    steps = [ranks(measure) for measure in measures] if ranked else []
+    # Windows run in the order listed. The totals come late, so that most sorts move narrow rows.
+    return rows.withColumns(reduce(or_, [*steps[1:], totals, *steps[:1]]))
 
 
 def _join_ranks(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:

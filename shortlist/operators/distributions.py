@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.functions.numeric import finite, round_up_to_bits
+from shortlist.functions.numeric import column_named, finite, round_to_bits
 from shortlist.operators.ordering import with_running_totals
 from shortlist.operators.selection import Selected, select_by_rank
 from shortlist.sources.literals import literal_table
@@ -60,13 +61,18 @@ Summaries = Mapping[str, Summary]
 def as_series(
     rows: DataFrame,
     columns: Sequence[str],
-    scale: Callable[[str], Column] = finite,
+    scale: Callable[[Column], Column] = finite,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per input row and column: ``keep``, ``name_cols`` and the scaled ``value``."""
-    values = F.posexplode(F.array(*map(scale, columns))).alias("_position", "value")
+    """One row per input row and column: ``keep``, ``name_cols`` and the scaled ``value``.
+
+    Scaling once, after the columns are stacked, keeps the generated code of a wide table small
+    enough for the JVM to compile.
+    """
+    values = F.array(*[column_named(name).cast("double") for name in columns])
+    stacked = rows.select(*keep, F.posexplode(values).alias("_position", "value"))
     name = F.lit(list(columns))[F.col("_position")]
-    return rows.select(*keep, values).select(*keep, name.alias("name_cols"), "value")
+    return stacked.select(*keep, name.alias("name_cols"), scale(F.col("value")).alias("value"))
 
 
 def exact_summaries(series: DataFrame) -> dict[str, Summary]:
@@ -81,7 +87,7 @@ def exact_summaries(series: DataFrame) -> dict[str, Summary]:
         below, above = found.at_rank[math.floor(rank)], found.at_rank[math.ceil(rank)]
         return below + (above - below) * (rank % 1)
 
-    grids = [round_up_to_bits(F.col("value"), bits) for bits in (6, 18, 30, 42)]
+    grids = [round_to_bits(F.col("value"), bits) for bits in (6, 18, 30, 42)]
     return {
         name: Summary(found.count, *(quantile(found, share) for share in shares))
         for name, found in select_by_rank(series, grids, ranks_of).items()
@@ -228,9 +234,16 @@ def quantile_bins(series: DataFrame, max_bins: int, **counted: Column) -> DataFr
 
 
 def bin_cuts(bins: DataFrame) -> dict[str, list[float]]:
-    """The rising upper bounds of all but the last range of each series of :func:`quantile_bins`."""
-    bounds = bins.groupBy("name_cols").agg(F.sort_array(F.collect_list("max_value")))
-    return {name: upper[:-1] for name, upper in bounds.collect()}
+    """For each series of :func:`quantile_bins`, the points halfway between its ranges."""
+    ranges = bins.where(F.col("bin_no") > 0).select("name_cols", "min_value", "max_value")
+
+    def halfway(below: float, above: float) -> float:
+        return min(below / 2 + above / 2, math.nextafter(above, below))
+
+    return {
+        name: [halfway(lower.max_value, upper.min_value) for lower, upper in pairwise(own)]
+        for name, own in groupby(sorted(ranges.collect()), key=lambda row: row.name_cols)
+    }
 
 
 def bin_number(value: Column, cuts: Sequence[float]) -> Column:

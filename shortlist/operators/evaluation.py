@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.functions.lists import RequestLists
 from shortlist.functions.numeric import finite
-from shortlist.functions.ranking import TOP_K, best_first, discount, is_deal, ndcg, normalised
+from shortlist.functions.ranking import (
+    TOP_K,
+    best_first,
+    deal_flag,
+    discount,
+    is_deal,
+    ndcg,
+    normalised,
+)
 from shortlist.operators.ordering import distinct_offers, top_rows, with_place
 from shortlist.operators.skew import HotKeys
 from shortlist.schema import LABEL, OFFER_KEY, SCORE_KEY
-from shortlist.session import checkpointed
+from shortlist.session import checkpointed, ship_package
 
 MODEL_REQUEST = ["model_name", "request_id"]
 
@@ -46,7 +57,7 @@ def place_by_models(
     """
     hot = hot_requests(offers, scores) if hot is None else hot
     offered = hot.join(
-        offers.select(*OFFER_KEY, is_deal().cast("int").alias(LABEL), *carry),
+        offers.select(*OFFER_KEY, deal_flag(), *carry),
         scores.select(*MODEL_REQUEST).distinct(),
     )
     scored = scores.select(*SCORE_KEY, finite("score").alias("score"))
@@ -93,59 +104,78 @@ def ndcg_by_scoring(
     The array ``scores`` has a finite or null score for each of the ``scorings``. Repeated offers
     count once.
     """
-    scored = offers.select(*OFFER_KEY, is_deal().cast("int").alias(LABEL), "scores")
-    requests = _judge_whole_requests(hot.without(scored), scorings, k)
+    scored = offers.select(*OFFER_KEY, deal_flag(), "scores")
+    sums = _judge_whole_requests(hot.without(scored), k)
     if hot:
         oversized = checkpointed(distinct_offers(hot.only(scored)))
-        requests = requests.unionByName(_judge_oversized_requests(oversized, k))
-    summary = (
-        requests.withColumn("ndcg", normalised(F.col("gain"), F.col("deals"), k))
-        .groupBy("scoring")
-        .agg(*mean_ndcg(), F.avg(F.when(F.col("deals") > 0, F.col("hit"))))
-    )
-    results = {scoring: ScoringResult(*figures) for scoring, *figures in summary.collect()}
+        sums = sums.unionByName(_judge_oversized_requests(oversized, k))
+    totals = sums.groupBy("scoring").agg(F.sum("requests"), F.sum("ndcg"), F.sum("hits"))
+    results = {
+        scoring: ScoringResult(requests, min(total / requests, 1.0), hits / requests)
+        for scoring, requests, total, hits in totals.collect()
+        if requests
+    }
     return [results.get(scoring, ScoringResult()) for scoring in range(scorings)]
 
 
-def _judge_whole_requests(scored: DataFrame, scorings: int, k: int) -> DataFrame:
-    """Gather each request once and sort its few offers in place for every scoring."""
-    requests = (
-        distinct_offers(scored.repartition("request_id"))
-        .groupBy("request_id")
-        .agg(
-            F.collect_list(F.struct("variant_no", LABEL, "scores")).alias("offers"),
-            F.sum(LABEL).alias("deals"),
-        )
-    )
+def _judge_whole_requests(scored: DataFrame, k: int) -> DataFrame:
+    """Shuffle each offer once, and re-sort batches of whole requests for every scoring.
 
-    def sort_key(offer: Column) -> Column:
-        badness = F.coalesce(-offer["scores"][F.col("scoring")], F.lit(float("inf")))
-        return F.struct(badness.alias("badness"), offer["variant_no"], offer[LABEL].alias(LABEL))
+    Array functions in the JVM are interpreted, which makes the same sorts twenty times slower.
+    """
+    ship_package(scored.sparkSession)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for offers in _in_whole_requests(batches):
+            request = pc.dictionary_encode(offers["request_id"]).indices.to_numpy()
+            variant, deal = offers["variant_no"].to_numpy(), offers[LABEL].to_numpy()
+            once = np.append(True, (np.diff(request) != 0) | (np.diff(variant) != 0))
+            lists = RequestLists(request[once], deal[once] == 1)
+            scores = offers["scores"].flatten().fill_null(-math.inf).to_numpy()
+            by_scoring = scores.reshape(len(offers), -1)[once].T
+            ranked = [lists.deal[lists.best_first(score)] for score in by_scoring]
+            yield pa.record_batch(
+                {
+                    "scoring": np.arange(len(ranked), dtype=np.int32),
+                    "requests": [np.count_nonzero(lists.deals)] * len(ranked),
+                    "ndcg": [lists.ndcg(deals, k).sum() for deals in ranked],
+                    "hits": [np.count_nonzero(deals[lists.starts]) for deals in ranked],
+                }
+            )
 
-    labels = F.sort_array(F.transform("offers", sort_key))[LABEL]
-    gain = sum(
-        F.coalesce(F.get("labels", index), F.lit(0)) * discount(F.lit(index + 1))
-        for index in range(k)
-    )
     return (
-        requests.withColumn("scoring", F.explode(F.sequence(F.lit(0), F.lit(scorings - 1))))
-        .select("scoring", "deals", labels.alias("labels"))
-        .select("scoring", "deals", gain.alias("gain"), F.col("labels")[0].alias("hit"))
+        scored.repartition("request_id")
+        .sortWithinPartitions(*OFFER_KEY)
+        .mapInArrow(judge, "scoring int, requests bigint, ndcg double, hits bigint")
     )
 
 
+def _in_whole_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that no request spans two."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        if last_start := pc.index(held["request_id"], held["request_id"][-1]).as_py():
+            yield held[:last_start]
+            held = held[last_start:]
+    if held is not None:
+        yield held
+
+
 def _judge_oversized_requests(scored: DataFrame, k: int) -> DataFrame:
     """Cut every partition's share of a hot request to ``k`` offers per scoring before shuffling."""
     each = scored.select(*OFFER_KEY, LABEL, F.posexplode("scores").alias("scoring", "score"))
-    deals = scored.groupBy("request_id").agg(F.sum(LABEL).alias("deals"))
+    deals = scored.where(is_deal()).groupBy("request_id").count()
+    gain = F.sum(F.col(LABEL) * discount(F.col("place")))
     return (
         top_rows(each, ["request_id", "scoring"], best_first(), k)
+        .join(F.broadcast(deals), "request_id")
         .groupBy("request_id", "scoring")
         .agg(
-            F.sum(F.col(LABEL) * discount(F.col("place"))).alias("gain"),
-            F.min_by(LABEL, "place").alias("hit"),
+            F.lit(1).alias("requests"),
+            normalised(gain, F.max("count"), k).alias("ndcg"),
+            F.min_by(LABEL, "place").alias("hits"),
         )
-        .join(deals, "request_id")
         .drop("request_id")
     )
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, FractionalType, NumericType, StringType
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from shortlist.functions.dates import calendar_parts
 from shortlist.functions.numeric import column_named, finite, log_millions, ratio
@@ -62,11 +62,12 @@ def model_features(prepared: DataFrame) -> list[str]:
 
 def rescale_inputs(offers: DataFrame) -> DataFrame:
     """Log the amounts, and turn every other fractional column into a finite double."""
-    fractional = [f.name for f in offers.schema if isinstance(f.dataType, FractionalType)]
-    return offers.withColumns(
-        {name: finite(name) for name in fractional if name not in NOT_FEATURES}
-        | {name: log_millions(name) for name in AMOUNTS}
-    )
+    doubles = {
+        name: finite(name) if kind in ("float", "double") else column_named(name).cast("double")
+        for name, kind in offers.dtypes
+        if kind.startswith(("float", "double", "decimal")) and name not in (*NOT_FEATURES, *AMOUNTS)
+    }
+    return offers.withColumns(doubles | {name: log_millions(name) for name in AMOUNTS})
 
 
 def with_application_features(rescaled: DataFrame) -> DataFrame:
@@ -134,12 +135,11 @@ def gap_features() -> dict[str, Column]:
 
 def spread_features() -> dict[str, Column]:
     """The distance from the application's means, plain and in standard deviations."""
+    centred = {m: m.centred for m in CENTRED_MEASURES}
+    scaled = {m: ratio(centred[m], m.deviation + EPSILON) for m in MAIN_MEASURES}
     return {
-        **{f"delta_{m.name}_vs_app_mean": finite(m.value - m.mean) for m in CENTRED_MEASURES},
-        **{
-            f"{m.name}_zscore_in_app": ratio(m.value - m.mean, m.deviation + EPSILON)
-            for m in MAIN_MEASURES
-        },
+        **{f"delta_{m.name}_vs_app_mean": finite(delta) for m, delta in centred.items()},
+        **{f"{m.name}_zscore_in_app": zscore for m, zscore in scaled.items()},
     }
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.functions.numeric import finite, round_to_decimals
-from shortlist.functions.ranking import ndcg
+from shortlist.functions.numeric import finite
+from shortlist.functions.ranking import deal_flag, ndcg
 from shortlist.operators.evaluation import (
     MODEL_REQUEST,
     NDCG_TOLERANCE,
@@ -128,20 +128,25 @@ def blend_weight_search(
         raise ValueError(f"The search blends three models, not {len(models)}")
     offers = read_table(spark, data_dir, TRAIN_OFFERS)
     scores = read_table(spark, data_dir, HOLDOUT_SCORES)
-    hot = hot_requests(offers)
+    hot = hot_requests(offers, scores)
     listed = scores.select("request_id").distinct()
-    by_model = [F.max(F.when(F.col("model_name") == m, finite("score"))) for m in models]
-    columns = scores.groupBy(*OFFER_KEY).agg(F.array(*by_model).alias("by_model"))
-    scored = hot.join(offers.select(*OFFER_KEY, LABEL), listed, "left_semi").distinct()
-    scored = scored.join(columns, OFFER_KEY, "left")
+    offered = hot.join(offers.select(*OFFER_KEY, deal_flag()), listed, "left_semi")
+    own_scores = [
+        F.zeroifnull(F.max(F.when(F.col("model_name") == model, finite("score")))).alias(letter)
+        for model, letter in zip(models, "abc")
+    ]
+    scored = (
+        hot.colocated(offered.unionByName(scores, allowMissingColumns=True))
+        .groupBy(*OFFER_KEY)
+        .agg(F.max(LABEL).alias(LABEL), *own_scores)
+        .where(F.isnotnull(LABEL))
+    )
 
     grid = [(a, b, 10 - a - b) for a in range(11) for b in range(11 - a)]
-    own = [F.zeroifnull(F.col("by_model")[index]) for index in range(3)]
-    blends = F.transform(
-        F.lit([[tenths / 10 for tenths in point] for point in grid]),
-        lambda weights: round_to_decimals(sum(weights[i] * own[i] for i in range(3)), 9),
-    )
-    results = ndcg_by_scoring(scored.withColumn("scores", blends), len(grid), hot)
+    # Blends are compared at nine decimals, so that rounding errors do not break their ties.
+    blends = [f"rint(({a / 10}D * a + {b / 10}D * b + {c / 10}D * c) * 1e9)" for a, b, c in grid]
+    blended = scored.withColumn("scores", F.array(*map(F.expr, blends)))
+    results = ndcg_by_scoring(blended, len(grid), hot)
 
     means = [result.mean_ndcg or 0.0 for result in results]
     best = max(point for point, mean in zip(grid, means) if mean >= max(means) - NDCG_TOLERANCE)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Collection, Iterator, Sequence
-from itertools import zip_longest
+from itertools import starmap, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.functions.numeric import column_named, finite
+from shortlist.functions.numeric import column_named
 from shortlist.operators.features import model_features
+from shortlist.ranker.inputs import finite_values, text_code
 from shortlist.session import ship_package
 
 
@@ -115,10 +116,7 @@ class Scorer:
                 raise ModelError(f"The model's splits on {name} do not suit a {kinds[name]} column")
         ship_package(offers.sparkSession)
 
-        inputs = [finite(name) for name in self._numbers]
-        for name, codes in self._texts.items():
-            listed = F.lit(list(codes)).cast("array<string>")
-            inputs.append(F.array_position(listed, column_named(name)))
+        inputs = [*map(column_named, self._numbers), *starmap(text_code, self._texts.items())]
         # Trees that are lone leaves use no feature, but a UDF needs at least one input.
         return inputs or [F.lit(0)]
 
@@ -152,8 +150,7 @@ class Scorer:
     def _leaf_values(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
         offers, fixed = np.arange(len(columns[0])), 2 * len(self._numbers)
         inputs = np.zeros((fixed + max(len(t.text_splits) for t in self._trees), len(offers)))
-        for position, column in enumerate(columns[: len(self._numbers)]):
-            values = column.to_numpy(zero_copy_only=False)
+        for position, values in enumerate(map(finite_values, columns[: len(self._numbers)])):
             inputs[2 * position] = np.fmin(values, np.inf)
             inputs[2 * position + 1] = np.fmax(values, -np.inf)
         codes = [c.fill_null(-1).to_numpy().astype(np.intp) for c in columns[len(self._numbers) :]]

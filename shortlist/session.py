@@ -25,6 +25,8 @@ MAX_CONCURRENT_JOBS = 8
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM interprets longer methods instead of compiling them, which wide plans easily reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression dominates the planning of wide selects.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

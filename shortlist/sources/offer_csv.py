@@ -7,9 +7,6 @@ quarantined rather than misread.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
@@ -29,26 +26,25 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
     The status is ``bad_shape``, ``bad_value``, ``no_key`` or ``ok``, and only ``ok`` lines carry
     values. Headers and empty lines are no records and are left out.
     """
-    texts, values, malformed = [], [], []
+    values, typed = [], []
     for position, column in enumerate(_COLUMNS):
-        field, text = unquoted(F.col("fields")[position]), F.col("texts")[column.name]
         if isinstance(column.dataType, StringType):
-            texts.append(F.nullif(field, F.lit("")).alias(column.name))
-            values.append(text.alias(column.name))
+            values.append(F.nullif(F.get("fields", position), F.lit("")).alias(column.name))
         else:
-            texts.append(stated(field).alias(column.name))
-            values.append(try_parse(text, column.dataType).alias(column.name))
-            malformed.append(text.isNotNull() & F.col("values")[column.name].isNull())
+            values.append(try_parse(F.get("stated", position), column.dataType).alias(column.name))
+            typed.append(position)
 
+    is_null = F.array(*[F.isnull(f"values.{name}") for name in _COLUMNS.names])
+    malformed = F.exists(F.lit(typed), lambda at: is_null[at] & F.isnotnull(F.get("stated", at)))
     status = (
         F.when(F.isnull("fields"), "bad_shape")
-        .when(reduce(or_, malformed), "bad_value")
-        .when(reduce(or_, (F.col("values")[name].isNull() for name in OFFER_KEY)), "no_key")
+        .when(malformed, "bad_value")
+        .when(F.isnull("values.request_id") | F.isnull("values.variant_no"), "no_key")
         .otherwise("ok")
     )
     return (
         _records(lines)
-        .withColumn("texts", F.struct(*texts))
+        .withColumn("stated", F.transform("fields", stated))
         .withColumn("values", F.struct(*values))
         .withColumn("status", status)
         .withColumn("values", F.when(F.col("status") == "ok", F.col("values")))
@@ -59,7 +55,7 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """Count each column's missing, integer, fractional and text values, and name its type."""
     fields = _records(lines).select(F.posexplode_outer("fields").alias("position", "field"))
-    texts = fields.select("position", stated(unquoted(F.col("field"))).alias("text"))
+    texts = fields.select("position", stated(F.col("field")).alias("text"))
     text = F.col("text")
     kind = (
         F.when(text.isNull(), "missing_values")
@@ -96,4 +92,8 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 def _records(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     records = lines.where((line != "") & ~line.startswith(f"{_COLUMNS.names[0]},"))
-    return records.withColumn("fields", csv_fields(line, len(_COLUMNS)))
+    # Parsing costs far more than reading, so a delivery of few files is spread over all cores.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        records = records.repartition(cores)
+    return records.withColumn("fields", F.transform(csv_fields(line, len(_COLUMNS)), unquoted))
