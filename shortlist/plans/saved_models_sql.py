@@ -29,7 +29,8 @@ cells AS MATERIALIZED (
 ),
 nodes AS MATERIALIZED (
     SELECT tree_id, model_name, tree_no, unnest(nodes, max_depth := 2)
-    FROM ranker_trees WHERE model_name IN ({models})
+    FROM (SELECT row_number() OVER () AS tree_id, model_name, tree_no, nodes FROM ranker_trees)
+    WHERE model_name IN ({models})
 ),
 walk AS (
     SELECT request, variant, unnest({families}) AS family, tree_id, node_no

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 # A tree's histograms double with every level; this keeps them to some hundred megabytes.
 DEEPEST_TREE = 12
 
+# Training optimises NDCG at this cutoff, twice the length that a list of offers should reach.
+OBJECTIVE_CUTOFF = 100
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -66,9 +70,6 @@ class BoostingSettings:
                 raise ValueError(f"{name} cannot be {getattr(self, name)}")
 
 
-# Training optimises NDCG at this cutoff, twice the length that a list of offers should reach.
-OBJECTIVE_CUTOFF = 100
-
 # The tuned hyperparameters of the two production rankers.
 LEAFWISE = BoostingSettings(
     rounds=2000,
@@ -104,3 +105,10 @@ COMPACT = BoostingSettings(
 )
 
 PRESETS = {"leafwise": LEAFWISE, "depthwise": DEPTHWISE, "compact": COMPACT}
+
+
+def preset(name: str, presets: Mapping[str, BoostingSettings] = PRESETS) -> BoostingSettings:
+    """The settings of this name; fails with the choices if there are none."""
+    if name not in presets:
+        raise ValueError(f"Unknown model {name!r}; choose from {sorted(presets)}")
+    return presets[name]

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.operators.skew import MAX_GROUP_ROWS_SETTING
@@ -49,13 +53,43 @@ def group_limit(spark: SparkSession, rows: int):
     return session_setting(spark, MAX_GROUP_ROWS_SETTING, rows)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Same columns, types and rows, in any row order and with doubles equal to 1e-9."""
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, absolute: float = 1e-9
+) -> None:
+    """Same columns, types and rows in any order, with doubles equal to nine digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(_same(found[name], wanted[name]) for name in found), f"{found} != {wanted}"
+        same = all(_same(found[name], wanted[name], absolute) for name in found)
+        assert same, f"{found} != {wanted}"
+
+
+def mean_ndcg(rows: Iterable[Mapping], score: Callable[[Mapping], float | None], k: int = 5):
+    """Mean NDCG@k straight from its definition, over distinct offers."""
+    requests = defaultdict(dict)
+    for row in rows:
+        value = score(row)
+        order = (value is None, -(value or 0), row["variant_no"])
+        requests[row["request_id"]][order] = row["is_deal"] == 1
+
+    def gain(labels: list[bool]) -> float:
+        return sum(label / math.log2(place + 1) for place, label in enumerate(labels[:k], 1))
+
+    lists = [[offers[order] for order in sorted(offers)] for offers in requests.values()]
+    return fmean(gain(labels) / gain([True] * sum(labels)) for labels in lists if any(labels))
+
+
+def read_rows(path: str | Path) -> list[dict]:
+    """The rows of a Parquet file or folder, read without Spark."""
+    return pq.read_table(path).to_pylist()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -71,8 +105,8 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
 
 
-def _same(found: object, wanted: object) -> bool:
+def _same(found: object, wanted: object, absolute: float) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)
-        return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=absolute)
     return found == wanted
