@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shortlist.functions.numeric import column_named
 from shortlist.operators.ordering import with_running_totals
 from shortlist.operators.skew import MAX_BROADCAST_BYTES, HotKeys
 from shortlist.session import stored
@@ -53,7 +54,7 @@ class Measure:
     @property
     def percentile(self) -> Column:
         """The rank from the best, averaged over ties, as a share of the group's values."""
-        return F.try_divide(self.helper("mid_rank"), self.helper("values"))
+        return F.col(self.helper("percentile"))
 
     @cached_property
     def best_first(self) -> Column:
@@ -93,7 +94,8 @@ def with_group_statistics(
     per_group = oversized.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
     if ranked:
         oversized = _join_ranks(oversized, key, measures)
-    return compared.unionByName(oversized.join(F.broadcast(per_group), key, "left"))
+    oversized = oversized.join(F.broadcast(per_group), key, "left")
+    return compared.select(*map(column_named, oversized.columns)).union(oversized)
 
 
 def _totals(
@@ -101,16 +103,14 @@ def _totals(
 ) -> dict[str, Column]:
     totals = {name: of_group(count) for name, count in counts.items()}
     for measure in measures:
-        low, high, mean, deviation, values = (
-            of_group(aggregate(measure.value))
-            for aggregate in (F.min, F.max, F.avg, F.stddev_samp, F.count)
+        low, high, mean, deviation = (
+            of_group(aggregate(measure.value)) for aggregate in (F.min, F.max, F.avg, F.stddev_samp)
         )
         totals |= {
             measure.helper("best"): low if measure.lowest_is_best else high,
             # Held between the extremes, the mean of equal values is exactly that value.
             measure.helper("mean"): F.least(F.greatest(mean, low), high),
             measure.helper("deviation"): deviation,
-            measure.helper("values"): values,
         }
     return totals
 
@@ -142,9 +142,16 @@ def _compare_in_windows(
             measure.helper("mid_rank"): F.when(has_rank, (first_tied + last_tied) / 2),
         }
 
-    steps = [ranks(measure) for measure in measures] if ranked else []
+    if not ranked:
+        return rows.withColumns(totals)
+    first, *others = map(ranks, measures)
+    totals |= {m.helper("values"): F.count(m.value).over(whole) for m in measures}
+    percentiles = {
+        m.helper("percentile"): F.try_divide(m.helper("mid_rank"), m.helper("values"))
+        for m in measures
+    }
     # Windows run in the order listed. The totals come late, so that most sorts move narrow rows.
-    return rows.withColumns(reduce(or_, [*steps[1:], totals, *steps[:1]]))
+    return rows.withColumns(reduce(or_, [*others, totals, first])).withColumns(percentiles)
 
 
 def _join_ranks(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
@@ -158,19 +165,19 @@ def _join_ranks(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataF
             [key, "_measure"],
             [F.asc_nulls_last("_value")],
             dense_rank=F.lit(1),
-            last_tied=F.col("count"),
+            last_tied=F.when(F.isnull("_value"), 0).otherwise(F.col("count")),
         ),
         "ranks",
     )
     sizes = dict(ranks.groupBy("_measure").count().collect())
 
-    on = [key, "_value"]
+    on, mid_rank = [key, "_value"], F.col("last_tied") - (F.col("count") - 1) / 2
     for number, measure in enumerate(measures):
         own = ranks.where(F.col("_measure") == number)
         lookup = own.select(
             *on,
             F.col("dense_rank").alias(measure.helper("dense_rank")),
-            (F.col("last_tied") - (F.col("count") - 1) / 2).alias(measure.helper("mid_rank")),
+            F.try_divide(mid_rank, "last_tied_total").alias(measure.helper("percentile")),
         )
         rows = rows.withColumn("_value", measure.badness)
         if sizes.get(number, 0) * _BYTES_PER_RANK <= MAX_BROADCAST_BYTES:

@@ -24,12 +24,15 @@ from shortlist.functions.ranking import (
     normalised,
 )
 from shortlist.operators.ordering import distinct_offers, top_rows, with_place
-from shortlist.operators.skew import HotKeys
+from shortlist.operators.skew import HotKeys, max_group_rows
 from shortlist.schema import LABEL, OFFER_KEY, SCORE_KEY
 from shortlist.session import checkpointed, ship_package
 
 MODEL_REQUEST = ["model_name", "request_id"]
 
+# Whole requests are worked on in memory, so they count as hot sooner than groups that can spill.
+MAX_REQUEST_ROWS = 10_000
+
 # Mean NDCG values closer than this count as equal.
 NDCG_TOLERANCE = 1e-9
 
@@ -39,7 +42,8 @@ def hot_requests(*tables: DataFrame) -> HotKeys:
     keys = tables[0].select("request_id")
     for table in tables[1:]:
         keys = keys.union(table.select("request_id"))
-    return HotKeys.find(keys, "request_id")
+    limit = min(max_group_rows(keys.sparkSession), MAX_REQUEST_ROWS)
+    return HotKeys.find(keys, "request_id", limit=limit)
 
 
 def place_by_models(

@@ -119,7 +119,7 @@ def rank_features() -> dict[str, Column]:
 
 def gap_features() -> dict[str, Column]:
     """The distance from the application's best values. Saved models use both names of a gap."""
-    gaps = {m: finite(F.abs(m.value - m.best)) for m in GAP_MEASURES}
+    gaps = {m: F.abs(m.value - m.best) for m in GAP_MEASURES}
     shares = {
         f"{m.name}_ratio_to_{'min' if m.lowest_is_best else 'max'}": ratio(
             m.value, m.best + EPSILON
@@ -138,7 +138,7 @@ def spread_features() -> dict[str, Column]:
     centred = {m: m.centred for m in CENTRED_MEASURES}
     scaled = {m: ratio(centred[m], m.deviation + EPSILON) for m in MAIN_MEASURES}
     return {
-        **{f"delta_{m.name}_vs_app_mean": finite(delta) for m, delta in centred.items()},
+        **{f"delta_{m.name}_vs_app_mean": delta for m, delta in centred.items()},
         **{f"{m.name}_zscore_in_app": zscore for m, zscore in scaled.items()},
     }
 

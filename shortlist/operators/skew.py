@@ -28,7 +28,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``columns`` that hold more than :func:`max_group_rows` rows.
+    """The values of ``columns`` with more rows than a limit, by default :func:`max_group_rows`.
 
     Null counts as a value. The object is false when there are none, so that operators can keep
     their plan simple. Which keys are listed never changes a result, only how it is computed.
@@ -38,14 +38,14 @@ class HotKeys:
     listed: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
+    def find(cls, rows: DataFrame, *columns: str, limit: int | None = None) -> HotKeys:
         """Count the rows of every key, reading only the key columns."""
-        return cls.from_counts(rows.groupBy(*columns).count(), *columns)
+        return cls.from_counts(rows.groupBy(*columns).count(), *columns, limit=limit)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, *columns: str) -> HotKeys:
+    def from_counts(cls, counts: DataFrame, *columns: str, limit: int | None = None) -> HotKeys:
         """Pick from a table that has one row per key and its ``count``."""
-        limit = max_group_rows(counts.sparkSession)
+        limit = limit or max_group_rows(counts.sparkSession)
         heaviest = (
             counts.where(F.col("count") > limit)
             .orderBy(F.desc("count"), *columns)

@@ -30,8 +30,8 @@ class BoostingSettings:
         k: The cutoff of the NDCG that is tracked.
         overlap_trees: Start a new tree on every pass over the data, while earlier ones are still
             growing, so that a round costs one pass instead of ``max_depth``. Upper splits are
-            then proposed from gradients that are up to ``max_depth - 1`` rounds old. Which splits
-            are kept, and all leaf values, always come from current gradients.
+            then proposed from the gradients and row samples of the rounds just before. Which
+            splits are kept, and all leaf values, always come from those of the tree's own round.
     """
 
     rounds: int

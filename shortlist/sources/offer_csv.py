@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from shortlist.functions.parsing import csv_fields, stated, try_parse, unquoted
-from shortlist.schema import OFFER_KEY, TEST_OFFERS
+from shortlist.schema import TEST_OFFERS
 from shortlist.sources.literals import literal_table
 
 MALFORMED = ("bad_shape", "bad_value")

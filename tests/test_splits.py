@@ -7,7 +7,6 @@ from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from shortlist.operators.splits import exact_holdout, fold_number, stable_holdout
 from shortlist.plans import splits
