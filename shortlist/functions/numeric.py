@@ -48,4 +48,5 @@ def round_to_bits(value: Column, bits: int) -> Column:
         return spread - (spread - number)
 
     scale = 2.0**512
-    return F.when(F.abs(value) < scale, high_part(value)).otherwise(high_part(value / scale) * scale)
+    huge = high_part(value / scale) * scale
+    return F.when(F.abs(value) < scale, high_part(value)).otherwise(huge)

@@ -75,6 +75,18 @@ def as_series(
     return stacked.select(*keep, name.alias("name_cols"), scale(F.col("value")).alias("value"))
 
 
+def moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column the number of missing values, and the others' extremes, mean and deviation."""
+    series = _with_placeholders(as_series(rows, columns), columns)
+    return series.groupBy("name_cols").agg(
+        (F.count_if(F.isnull("value")) - 1).alias("isna"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_value"),
+    )
+
+
 def exact_summaries(series: DataFrame) -> dict[str, Summary]:
     """Summaries with exact, linearly interpolated quartiles, typically in two passes."""
     shares = (0, *QUARTILES, 1)
@@ -130,13 +142,8 @@ def box_statistics(
     value, side = F.col("value"), outlier_side(summaries)
     within = F.when(side.isNull(), value)
     counted = {"n_values": value.isNotNull(), "outliers": side.isNotNull(), **counted}
-    # A null for every name keeps its row in the result even if the table is empty.
-    placeholders = literal_table(
-        series.sparkSession, [(name, None) for name in names], "name_cols string, value double"
-    )
     return (
-        series.select("name_cols", "value")
-        .union(placeholders)
+        _with_placeholders(series, names)
         .groupBy("name_cols")
         .agg(
             F.min(within).alias("low_whisker"),
@@ -260,6 +267,13 @@ def bin_number(value: Column, cuts: Sequence[float]) -> Column:
     return F.when(finite(value).isNull(), 0).otherwise(search(0, len(cuts)))
 
 
+def _with_placeholders(series: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One more null for every name, which keeps its row in a summary of an empty table."""
+    nulls = [(name, None) for name in names]
+    placeholders = literal_table(series.sparkSession, nulls, "name_cols string, value double")
+    return series.select("name_cols", "value").union(placeholders)
+
+
 def _of_series(summaries: Summaries, figure: Callable[[Summary], float]) -> Column:
     """The given figure of the summary that the row's ``name_cols`` names."""
     chosen = F.lit(None).cast("double")

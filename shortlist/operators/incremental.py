@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +12,35 @@ from pyspark.sql import functions as F
 from shortlist.operators.enrichment import VERSION
 from shortlist.operators.features import with_application_features, with_own_features
 from shortlist.operators.ordering import latest_rows
+from shortlist.operators.skew import MAX_BROADCAST_BYTES
 from shortlist.schema import SCORE_KEY, SNAPSHOT_KEY
-from shortlist.sources.batch_table import BatchTable
+from shortlist.sources.batch_table import BatchTable, RowFilter
 
+_BYTES_PER_KEY = 48
 
-def touched_by(table: DataFrame, delivery: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``delivery``.
 
-    Spark broadcasts the keys if they turn out to be few. If not, the rebalancing leaves a plain
-    shuffle on both sides of the join, which lets it split the rows of a hot key.
+def touched_by(delivery: DataFrame, key: Sequence[str]) -> RowFilter:
+    """A filter for the stored rows whose key occurs in ``delivery``.
+
+    Identifiers and dates rise over time, so the keys' range lets Parquet skip most of a table.
+    Few keys are broadcast. Many are rebalanced, which leaves a plain shuffle on both sides of the
+    join and so lets Spark split the rows of a hot key.
     """
-    keys = delivery.select(*key).distinct().hint("rebalance")
-    return table.join(keys, list(key), "left_semi")
+    keys = delivery.select(*key).distinct()
+    extent = delivery.agg(
+        F.approx_count_distinct(F.xxhash64(*key)).alias("keys"),
+        F.max(F.octet_length(F.concat_ws("", *key))).alias("width"),
+        *[F.array(F.min(name), F.max(name)).cast("array<string>").alias(name) for name in key],
+    ).first()
+    bounds = {name: [F.lit(end).cast(kind) for end in extent[name]] for name, kind in keys.dtypes}
+    in_range = reduce(and_, (F.col(name).between(*ends) for name, ends in bounds.items()))
+    is_small = extent["keys"] * (_BYTES_PER_KEY + (extent["width"] or 0)) <= MAX_BROADCAST_BYTES
+    keys = keys.hint("broadcast" if is_small else "rebalance")
+
+    def only_touched(rows: DataFrame) -> DataFrame:
+        return rows.where(in_range).join(keys, list(key), "left_semi")
+
+    return only_touched
 
 
 def upsert_latest(table: BatchTable, batch: str | int, rows: DataFrame, version: str) -> None:
@@ -34,9 +53,9 @@ def upsert_latest(table: BatchTable, batch: str | int, rows: DataFrame, version:
     key = list(table.key)
     changes = latest_rows(rows, key, version)
     if not table.is_empty():
-        versions = table.read().select(*key, F.col(version).alias("_stored"))
+        versions = table.read(touched_by(rows, key)).select(*key, F.col(version).alias("_stored"))
         is_newer = F.isnull("_stored") | (F.col(version) > F.col("_stored"))
-        changes = changes.join(touched_by(versions, rows, key), key, "left").where(is_newer)
+        changes = changes.join(versions, key, "left").where(is_newer)
     table.commit(batch, changes.select(*rows.columns))
 
 
@@ -70,7 +89,7 @@ class FeatureTable:
             return
         affected = with_own_features(offers).withColumn("delivered_in", F.lit(delivery))
         if not self._table.is_empty():
-            earlier = touched_by(self._table.read(), offers, ["app_id"])
+            earlier = self._table.read(touched_by(offers, ["app_id"]))
             affected = affected.union(earlier.select(*affected.columns))
         recomputed = with_application_features(affected)
         self._table.commit(delivery, recomputed.withColumn("computed_in", F.lit(delivery)))

@@ -23,20 +23,24 @@ def with_running_totals(
     """
     sliced = checkpointed(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_piece", F.struct(*group, "_slice"))
-    piece_sums = sliced.groupBy("_piece").agg(
+    )
+    piece = [*group, "_slice"]
+    piece_sums = sliced.groupBy(*piece).agg(
         *[F.sum(weight).alias(name) for name, weight in weights.items()]
     )
-    pieces = Window.partitionBy(*[F.col("_piece")[name] for name in group])
-    earlier = pieces.orderBy("_piece._slice").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = Window.partitionBy(*group)
+    earlier = pieces.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = piece_sums.select(
-        "_piece",
+        *[F.col(name).alias(f"_of_{name}") for name in piece],
         *[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in weights],
         *[F.sum(name).over(pieces).alias(f"{name}_total") for name in weights],
     )
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(name) + F.sum(weight).over(so_far) for name, weight in weights.items()}
-    return sliced.join(offsets, "_piece").withColumns(totals).drop("_piece", "_slice")
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.join(offsets, [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece])
+        .withColumns({name: F.col(name) + F.sum(w).over(so_far) for name, w in weights.items()})
+        .drop("_slice", *[f"_of_{name}" for name in piece])
+    )
 
 
 def with_place(

@@ -63,7 +63,7 @@ def column_profile(table: DataFrame) -> DataFrame:
         )
     )
     profile = column_types(table).join(F.broadcast(counts), "name_cols", "left")
-    return profile.fillna(0, ["isna", "n_unique"]).coalesce(1)
+    return profile.fillna(0, ["isna", "n_unique"])
 
 
 def approximate_profile(table: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def by_offer(current: DataFrame) -> DataFrame:
 
 
 def for_every_model(offers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Unfold ``models`` of :func:`by_offer` to a row per name, with its entry or null as ``own``."""
+    """Unfold ``models`` of :func:`by_offer` to a row per name, whose entry is ``own``."""
     return (
         offers.withColumn("model_name", F.explode(F.lit(list(names)).cast("array<string>")))
         .withColumn("own", F.try_element_at("models", "model_name"))

@@ -69,7 +69,8 @@ def ndcg_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, draws and agreement of each two models on the requests that both have scored."""
-    requests = request_metrics(_placed(spark, data_dir), F.min_by("variant_no", "place").alias("top"))
+    top_variant = F.min_by("variant_no", "place").alias("top")
+    requests = request_metrics(_placed(spark, data_dir), top_variant)
     # A request has one entry per model, so these lists do not grow with the data.
     results = F.sort_array(F.collect_list(F.struct("model_name", "ndcg", "top")))
     later = F.slice("results", F.col("position") + 2, F.size("results"))

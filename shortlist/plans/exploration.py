@@ -93,16 +93,15 @@ def amount_outlier_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the category columns with its frequency in training and test offers."""
     datasets = Inputs.in_folder(data_dir).load(spark)
-    both = reduce(
-        DataFrame.union,
-        (table.select(F.lit(name).alias("dataset"), *CATEGORIES) for name, table in datasets.items()),
+    train, test = (
+        table.select(F.lit(name).alias("dataset"), *CATEGORIES) for name, table in datasets.items()
     )
     rows_in = [
         F.sum(F.when(F.col("dataset") == name, F.col("count")).otherwise(0)).alias(f"{name}_rows")
         for name in datasets
     ]
     return (
-        category_counts(both, CATEGORIES, by=["dataset"])
+        category_counts(train.union(test), CATEGORIES, by=["dataset"])
         .groupBy("name_cols", "category")
         .agg(*rows_in)
         .withColumn("is_unseen", F.isnotnull("category") & (F.col("train_rows") == 0))

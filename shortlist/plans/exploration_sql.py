@@ -87,8 +87,8 @@ GROUP BY ALL
 """
 
 _CATEGORY_VALUES = union_all(
-    f"SELECT '{dataset}' AS dataset, '{name}' AS name_cols, {name} AS category FROM {dataset}_offers"
-    for dataset in ("train", "test")
+    f"SELECT '{side}' AS dataset, '{name}' AS name_cols, {name} AS category FROM {side}_offers"
+    for side in ("train", "test")
     for name in CATEGORIES
 )
 

@@ -12,7 +12,7 @@ from shortlist.functions.dates import calendar_parts
 from shortlist.functions.ranking import is_deal
 from shortlist.operators import features
 from shortlist.operators.comparison import Measure
-from shortlist.operators.distributions import as_series
+from shortlist.operators.distributions import moments
 from shortlist.operators.features import named
 from shortlist.operators.incremental import FeatureTable, change_kind
 from shortlist.schema import LABEL, OFFER_KEY, TRAIN_OFFERS
@@ -71,17 +71,7 @@ def prepared_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepared_offers(spark, data_dir)
     kinds = dict(prepared.dtypes)
     numeric = [name for name in features.model_features(prepared) if kinds[name] != "string"]
-    return (
-        as_series(prepared, numeric)
-        .groupBy(F.col("name_cols").alias("feature"))
-        .agg(
-            F.count_if(F.isnull("value")).alias("isna"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-        )
-    )
+    return moments(prepared, numeric).withColumnRenamed("name_cols", "feature")
 
 
 def deal_rate_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shortlist.operators.evaluation import NDCG_TOLERANCE, hot_requests, ndcg_by_scoring
 from shortlist.operators.features import RANKED_MEASURES, model_features, prepare_offers
-from shortlist.operators.skew import HotKeys
+from shortlist.operators.scores import blend_weights, blended
 from shortlist.plans.ranking_job import RankingJob
 from shortlist.plans.training import BOTH_RANKERS
 from shortlist.ranker.model import RankerModel
@@ -17,6 +19,7 @@ from shortlist.ranker.stopping import early_stop
 from shortlist.schema import RANKER_TREES, TRAIN_OFFERS
 from shortlist.session import concurrently, new_folder
 from shortlist.sources import files
+from shortlist.sources.exports import ENSEMBLE
 from shortlist.sources.literals import literal_table
 from shortlist.sources.tables import Inputs, Source, read_table
 
@@ -48,11 +51,32 @@ def submit_from_saved_ensemble(
     return job.run(spark).test_scores
 
 
+def saved_ensemble_ndcg(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: Sequence[str] = BOTH_RANKERS,
+    weights: Sequence[float] | None = None,
+) -> DataFrame:
+    """Mean NDCG@5 of saved rankers and of their blend, to see whether blending them pays."""
+    by_name = blend_weights(models, weights)
+    prepared, hot, *rankers = _offers_and_rankers(spark, data_dir, *models)
+    scores = {ranker.name: ranker.scorer.score(prepared) for ranker in rankers}
+    scores[ENSEMBLE] = blended(scores, by_name)
+    scored = prepared.withColumn("scores", F.array(*scores.values()))
+    results = ndcg_by_scoring(scored, len(scores), hot)
+    return literal_table(
+        spark,
+        [(name, *result) for name, result in zip(scores, results)],
+        "model_name string, requests bigint, mean_ndcg double, top_hit_share double",
+    )
+
+
 def saved_model_feature_reliance(
     spark: SparkSession, data_dir: str, *, model: str = "leafwise"
 ) -> DataFrame:
     """How much mean NDCG@5 a saved ranker loses when all features of one measure are missing."""
-    ranker, prepared, hot = _ranker_and_offers(spark, data_dir, model)
+    prepared, hot, ranker = _offers_and_rankers(spark, data_dir, model)
     features = model_features(prepared)
     families = {"none": []} | {
         measure.name: [name for name in features if measure.name in name]
@@ -80,7 +104,7 @@ def saved_model_stopping_curve(
     patience: int = LEAFWISE.patience,
 ) -> DataFrame:
     """Replay a saved ranker tree by tree, and save it cut back to where early stopping would."""
-    ranker, prepared, hot = _ranker_and_offers(spark, data_dir, model)
+    prepared, hot, ranker = _offers_and_rankers(spark, data_dir, model)
     scored = prepared.withColumn("scores", ranker.scorer.score_by_round(prepared))
     curve = [result.mean_ndcg for result in ndcg_by_scoring(scored, len(ranker.trees), hot)]
     best, stop = early_stop(curve, patience, NDCG_TOLERANCE)
@@ -96,15 +120,10 @@ def saved_model_stopping_curve(
     )
 
 
-def _ranker_and_offers(
-    spark: SparkSession, data_dir: str, model: str
-) -> tuple[RankerModel, DataFrame, HotKeys]:
-    offers = read_table(spark, data_dir, TRAIN_OFFERS)
+def _offers_and_rankers(spark: SparkSession, data_dir: str, *models: str) -> list:
+    """The prepared training offers, their hot requests, and then each of the saved models."""
+    offers, trees = (read_table(spark, data_dir, spec) for spec in (TRAIN_OFFERS, RANKER_TREES))
+    loads = [partial(RankerModel.from_table, trees, name) for name in models]
     return concurrently(
-        spark,
-        [
-            lambda: RankerModel.from_table(read_table(spark, data_dir, RANKER_TREES), model),
-            lambda: prepare_offers(offers),
-            lambda: hot_requests(offers),
-        ],
+        spark, [partial(prepare_offers, offers), partial(hot_requests, offers), *loads]
     )

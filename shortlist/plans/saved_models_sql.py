@@ -50,9 +50,10 @@ leaves AS (
 
 def _mean_ndcg_by(scoring: str) -> str:
     return f"""
-    SELECT {scoring}, avg(ndcg) AS mean_ndcg
+    SELECT {scoring}, count(ndcg) AS requests, avg(ndcg) AS mean_ndcg,
+           avg(hit) FILTER (ndcg IS NOT NULL) AS top_hit_share
     FROM (
-        SELECT {scoring}, {ndcg()} AS ndcg
+        SELECT {scoring}, {ndcg()} AS ndcg, arg_min(deal, place) AS hit
         FROM (
             SELECT {scoring}, request_id, deal, {place(f"{scoring}, request_id")} AS place
             FROM scores JOIN {LABELLED_OFFERS} USING (request_id, variant_no)
@@ -82,6 +83,16 @@ SELECT scores.*, 0.5 * leafwise_score + 0.5 * depthwise_score AS score
 FROM test_offers JOIN scores USING (request_id, variant_no)
 """
 
+SAVED_ENSEMBLE_NDCG = f"""
+WITH {leaves("train_offers", "'leafwise', 'depthwise'")},
+scores AS (
+    SELECT model_name, request_id, variant_no, sum(leaf_value) AS score FROM leaves GROUP BY ALL
+    UNION ALL
+    SELECT 'ensemble', request_id, variant_no, sum(leaf_value) / 2 FROM leaves GROUP BY ALL
+)
+{_mean_ndcg_by("model_name")}
+"""
+
 SAVED_MODEL_FEATURE_RELIANCE = f"""
 WITH {leaves("train_offers", "'leafwise'", _FAMILIES)},
 scores AS (

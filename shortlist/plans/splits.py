@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,8 +34,7 @@ def build_training_sets(
     out_dir = out_dir or new_folder(spark, "training-sets")
     offers = read_table(spark, data_dir, TRAIN_OFFERS)
     prepared, held_out, hot = concurrently(
-        spark,
-        [lambda: prepare_offers(offers), lambda: exact_holdout(offers), lambda: hot_requests(offers)],
+        spark, [partial(step, offers) for step in (prepare_offers, exact_holdout, hot_requests)]
     )
     sided = prepared.select(
         "request_id", LABEL, *model_features(prepared), side_name(held_out).alias("side")

@@ -25,6 +25,12 @@ MAX_CONCURRENT_JOBS = 8
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state has a row per application, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM interprets longer methods instead of compiling them, which wide plans easily reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression dominates the planning of wide selects.

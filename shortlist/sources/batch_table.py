@@ -8,7 +8,7 @@ recognised by its name. A table has one writer at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -21,6 +21,8 @@ from shortlist.sources import files
 # Reading reconciles the live folders, so they are folded together once there are more.
 MAX_LIVE_FOLDERS = 16
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class _Folder(NamedTuple):
     """Holds the batches numbered ``first`` to ``last``; only a single batch has a name."""
@@ -63,52 +65,60 @@ class BatchTable:
         if self.has(batch):
             return
         live = self._live_folders()
-        if self.key and len(live) >= MAX_LIVE_FOLDERS:
-            self.compact()
+        if len(live) >= MAX_LIVE_FOLDERS:
+            self._compact(live)
         number = live[-1].last + 1 if live else 1
         self._write(_Folder(number, number, files.safe_name(str(batch))), rows)
 
-    def read(self, before: str | int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch; later commits do not change it."""
-        return self._reconcile(self._live_folders(before))
+    def read(self, only: RowFilter | None = None, before: str | int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a batch; later commits do not change it.
+
+        ``only`` selects rows by their key. It is applied to each folder before they are
+        reconciled, so the rest of the table is never shuffled.
+        """
+        return self._reconcile(self._live_folders(before), only)
 
     def rows_of(self, batch: str | int) -> DataFrame:
         """The rows that a committed batch brought."""
         return self._reconcile([self._folder_of(batch)])
 
-    def compact(self) -> None:
-        """Fold the later folders into one, and the first too once they outweigh it.
+    def _compact(self, folders: list[_Folder]) -> None:
+        """Fold the newest folders into one, sparing each that outweighs all after it.
 
-        The folded folders stay where they are, for running readers and as a record of the names.
+        A row is thus rewritten about once for every doubling of the table. The folded folders
+        stay where they are, for running readers and as the record of the batch names.
         """
-        folders = self._live_folders()
         sizes = [files.size_in_bytes(self.spark, self._path_of(folder)) for folder in folders]
-        if sizes and sizes[0] > sum(sizes[1:]):
-            folders = folders[1:]
-        if len(folders) > 1:
-            folded = self._reconcile(folders).hint("rebalance")
-            self._write(_Folder(folders[0].first, folders[-1].last), folded)
-
-    def _reconcile(self, folders: list[_Folder]) -> DataFrame:
+        while len(folders) > 2 and sizes[0] > sum(sizes[1:]):
+            folders, sizes = folders[1:], sizes[1:]
+        folded = self._reconcile(folders)
+        if self.key:
+            # Clustered by key, the files let a later batch skip all but its own range. The hash
+            # keeps a hot key from filling one file.
+            order = [*self.key, F.xxhash64(*folded.columns)]
+            folded = folded.repartitionByRange(*order).sortWithinPartitions(*self.key)
+        self._write(_Folder(folders[0].first, folders[-1].last), folded)
+
+    def _reconcile(self, folders: list[_Folder], only: RowFilter | None = None) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"No batch has been committed to {self.path}")
+        only = only or (lambda rows: rows)
         everything = self.spark.read.parquet(*map(self._path_of, folders))
         if not self.key or len(folders) == 1:
-            return everything
+            return only(everything)
+
+        reader = self.spark.read.schema(everything.schema)
         parts = [
-            self.spark.read.schema(everything.schema)
-            .parquet(self._path_of(folder))
-            .withColumn("_number", F.lit(folder.last))
+            only(reader.parquet(self._path_of(folder))).withColumn("_number", F.lit(folder.last))
             for folder in folders
         ]
         # The first folder, usually by far the largest, replaces nothing and is only probed.
         rewritten = reduce(DataFrame.union, parts[1:]).select(*self.key, "_number").distinct()
-        rewritten = rewritten.toDF(*[f"_later{name}" for name in rewritten.columns])
-        replaced = [F.col(name) == F.col(f"_later{name}") for name in self.key]
-        replaced.append(F.col("_number") < F.col("_later_number"))
+        rewritten = rewritten.toDF(*[f"_later_{name}" for name in self.key], "_later")
+        replaced = [F.col(name) == F.col(f"_later_{name}") for name in self.key]
         # Rebalancing puts a plain shuffle under the join, which lets Spark split a hot key's rows.
         kept = reduce(DataFrame.union, parts[:-1]).join(
-            rewritten.hint("rebalance"), replaced, "left_anti"
+            rewritten.hint("rebalance"), [*replaced, F.col("_number") < F.col("_later")], "anti"
         )
         return kept.union(parts[-1]).drop("_number")
 

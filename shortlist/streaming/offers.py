@@ -18,7 +18,7 @@ class OfferIngestion(StreamingJob):
     """Appends each arriving offer to the table ``offers`` exactly once.
 
     Repeats are looked up in the table itself, since a state store would have to hold every key
-    for ever. A repeat has the filing date of its original, so only the batch's days are read.
+    for ever. Only the key columns are read, and only within the batch's range of requests.
     """
 
     def __init__(self, spark: SparkSession, offers: Landing, out_dir: str) -> None:
@@ -31,12 +31,9 @@ class OfferIngestion(StreamingJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         fresh = distinct_offers(rows)
         if not self._offers.is_empty():
-            day = F.col("date_part")
-            first, last, undated = rows.agg(F.min(day), F.max(day), F.some(day.isNull())).first()
-            same_days = day.between(first, last) | (day.isNull() & F.lit(bool(undated)))
-            known = self._offers.read().where(same_days).select(*OFFER_KEY)
+            known = self._offers.read(touched_by(rows, ["request_id"])).select(*OFFER_KEY)
             fresh = fresh.join(known, OFFER_KEY, "left_anti")
-        self._offers.commit(batch, fresh.select(*rows.columns).sortWithinPartitions("date_part"))
+        self._offers.commit(batch, fresh.select(*rows.columns))
 
     def result(self) -> DataFrame:
         return self._offers.read()
@@ -108,7 +105,7 @@ class OfferScoring(StreamingJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._offers.commit(batch, rows)
-        in_applications = touched_by(self._offers.read(), rows, ["app_id"])
+        in_applications = self._offers.read(touched_by(rows, ["app_id"]))
         affected = in_applications.unionByName(rows.where(F.isnull("app_id")))
         scored = self._model.transform(features.prepare_offers(affected))
         self._scores.commit(batch, scored.select(*OFFER_KEY, "score").distinct())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from shortlist.schema import (
     TRAIN_OFFERS,
 )
 from shortlist.session import concurrently
+from shortlist.sources.batch_table import RowFilter
 from shortlist.streaming.landing import Landing, StreamingJob
 
 
@@ -40,7 +43,7 @@ class TopOffers(StreamingJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         upsert_latest(self._scores, batch, rows, "exported_at")
-        current = touched_by(self._scores.read(), rows, MODEL_REQUEST)
+        current = self._scores.read(touched_by(rows, MODEL_REQUEST))
         usable = current.withColumn("score", finite("score"))
         lists = top_rows(usable, MODEL_REQUEST, best_first(), self._k)
         self._lists.commit(
@@ -68,37 +71,39 @@ class DailyNdcg(StreamingJob):
     def stream(self) -> DataFrame:
         offers = self._offer_landing.read(self.spark, TRAIN_OFFERS)
         scores = self._score_landing.read(self.spark, HOLDOUT_SCORES)
-        return offers.select(F.struct(*OFFER_KEY, LABEL, "request_received").alias("offer")).unionByName(
-            scores.select(F.struct("*").alias("score")), allowMissingColumns=True
-        )
+        offers = offers.select(F.struct(*OFFER_KEY, LABEL, "request_received").alias("offer"))
+        scores = scores.select(F.struct("*").alias("score"))
+        return offers.unionByName(scores, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self._days.has(batch):
             return
-        offers, scores = (rows.where(F.isnotnull(s)).select(f"{s}.*") for s in ("offer", "score"))
-        concurrently(
-            self.spark,
-            [lambda: self._offers.commit(batch, offers), lambda: self._scores.commit(batch, scores)],
-        )
-        touched = offers.select("request_id").union(scores.select("request_id"))
+        appends = [
+            partial(table.commit, batch, rows.where(F.isnotnull(side)).select(f"{side}.*"))
+            for side, table in (("offer", self._offers), ("score", self._scores))
+        ]
+        concurrently(self.spark, appends)
+        request = F.coalesce("offer.request_id", "score.request_id").alias("request_id")
+        touched = touched_by(rows.select(request), ["request_id"])
         self._requests.commit(batch, self._evaluate(touched))
-
-        entries = self._requests.rows_of(batch).drop("request_id")
-        if not self._days.is_empty():
-            previous = touched_by(self._requests.read(before=batch), touched, ["request_id"])
-            entries = entries.union(previous.select("model_day", -F.col("requests"), -F.col("ndcg")))
-            entries = entries.union(touched_by(self._days.read(), entries, ["model_day"]))
-        totals = [F.sum("requests").alias("requests"), _exact(F.sum("ndcg")).alias("ndcg")]
-        self._days.commit(batch, entries.groupBy("model_day").agg(*totals))
+        self._days.commit(batch, self._revised_days(batch, touched))
 
     def result(self) -> DataFrame:
         days = self._days.read().where(F.col("requests") > 0)
         mean = F.col("ndcg").cast("double") / F.col("requests")
         return days.select("model_day.*", "requests", mean.alias("mean_ndcg"))
 
-    def _evaluate(self, touched: DataFrame) -> DataFrame:
-        offers = touched_by(self._offers.read(), touched, ["request_id"])
-        scores = touched_by(self._scores.read(), touched, ["request_id"])
+    def _revised_days(self, batch: int, touched: RowFilter) -> DataFrame:
+        booked = self._requests.rows_of(batch).drop("request_id")
+        if self._days.is_empty():
+            return _sum_by_day(booked)
+        previous = self._requests.read(touched, before=batch)
+        taken_back = previous.select("model_day", -F.col("requests"), -F.col("ndcg"))
+        changes = _sum_by_day(booked.union(taken_back))
+        return _sum_by_day(changes.union(self._days.read().join(changes, "model_day", "left_semi")))
+
+    def _evaluate(self, touched: RowFilter) -> DataFrame:
+        offers, scores = self._offers.read(touched), self._scores.read(touched)
         requests = request_metrics(
             place_by_models(offers, scores, carry=["request_received"]),
             F.to_date(F.min("request_received")).alias("request_day"),
@@ -112,6 +117,12 @@ class DailyNdcg(StreamingJob):
         )
 
 
+def _sum_by_day(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("model_day").agg(
+        F.sum("requests").alias("requests"), _exact(F.sum("ndcg")).alias("ndcg")
+    )
+
+
 def _exact(ndcg: Column) -> Column:
     """As decimals, amounts that are booked and later taken back leave no rounding behind."""
     return ndcg.cast("decimal(28,15)")

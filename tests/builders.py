@@ -68,7 +68,8 @@ def score(model: str, request_id: int, variant_no: int, value: float | None, day
 
 def line_with(**fields: str) -> str:
     """A valid CSV record with some fields replaced."""
-    return ",".join((dict(zip(schema.TEST_OFFERS.schema.names, GOOD_LINE.split(","))) | fields).values())
+    good = dict(zip(schema.TEST_OFFERS.schema.names, GOOD_LINE.split(",")))
+    return ",".join((good | fields).values())
 
 
 def arrow_table(spec: TableSpec, rows: Iterable[dict]) -> pa.Table:
@@ -130,7 +131,9 @@ def odd_offers(seed: int, first_request: int = 1, requests: int = 60) -> list[di
                 verif_compl=mostly(rng.choice(["none", "full"]), None, "Full"),
                 verif_need=mostly(rng.choice("NY"), None, "y"),
                 need_2ndfl=None,
-                is_deal=int(rng.random() < 0.2) if rng.random() < 0.98 else rng.choice([None, -1, 2]),
+                is_deal=(
+                    int(rng.random() < 0.2) if rng.random() < 0.98 else rng.choice([None, -1, 2])
+                ),
             )
             rows += [row] * (2 if rng.random() < 0.05 else 1)
     rows += [rows[0]] * 40
@@ -151,7 +154,8 @@ def odd_scores(seed: int, offers: list[dict], days: list[int]) -> list[dict]:
             for day in rng.sample(days, 2 if len(days) > 1 and rng.random() < 0.2 else 1):
                 usual = rng.choice([0.0, -0.0, 0.1, 0.2, 0.3, -800.0, round(rng.gauss(), 4)])
                 value = usual if rng.random() < 0.9 else rng.choice(NOT_FINITE)
-                rows += [score(model, request_id, variant_no, value, day)] * rng.choice([1, 1, 1, 2])
+                copies = rng.choice([1, 1, 1, 2])
+                rows += [score(model, request_id, variant_no, value, day)] * copies
     rng.shuffle(rows)
     return rows
 
@@ -234,6 +238,7 @@ def write_odd_tables(folder: Path) -> str:
         (None, "No name"),
         ("  ", "Blank name"),
     ]
+    entries = [{"feature_name": name, "description": text} for name, text in descriptions]
     tables = [
         (schema.TRAIN_OFFERS, train),
         (schema.TEST_OFFERS, test),
@@ -242,7 +247,7 @@ def write_odd_tables(folder: Path) -> str:
         (schema.APPLICANT_FEATURES, odd_applicants(5, train)),
         (schema.OFFER_CSV_LINES, odd_csv_lines()),
         (schema.RANKER_TREES, odd_trees(6)),
-        (schema.FEATURE_DESCRIPTIONS, [dict(feature_name=n, description=d) for n, d in descriptions]),
+        (schema.FEATURE_DESCRIPTIONS, entries),
     ]
     for spec, rows in tables:
         write_rows(folder, spec, rows)

@@ -149,7 +149,8 @@ def test_scores_equal_those_of_the_plain_algorithm(offers, numeric_data, setting
 
 def test_overlapping_trees_still_take_newton_steps_on_current_gradients(offers, numeric_data):
     model = fit_ranker(numeric_data, "m", replace(PLAIN, overlap_trees=True, min_leaf_hessian=2.0))
-    rows = offers.withColumn("scores", model.scorer.score_by_round(offers)).where("part = 0").collect()
+    fit = offers.where("part = 0")
+    rows = fit.withColumn("scores", model.scorer.score_by_round(fit)).collect()
     scores = np.array([[0.0, *row.scores] for row in rows]).T
 
     for before, after in zip(scores, scores[1:]):
@@ -251,6 +252,24 @@ def test_a_restart_repeats_no_stored_round(data, sampled_model, passes, tmp_path
     assert passes == []
 
 
+def test_a_crash_loses_only_the_pass_that_was_running(data, sampled_model, passes, tmp_path):
+    grow = boosting.grow
+
+    def crash_in_the_eighth_round(tree, *rest):
+        if passes[-1] == 7:
+            raise RuntimeError("crashed")
+        return grow(tree, *rest)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="crashed"):
+        patch.setattr(boosting, "SAVE_EVERY_SECONDS", 0)
+        patch.setattr(boosting, "grow", crash_in_the_eighth_round)
+        fit_ranker(data, "m", SAMPLED, progress_dir=str(tmp_path))
+    passes.clear()
+
+    assert fit_ranker(data, "m", SAMPLED, progress_dir=str(tmp_path)) == sampled_model
+    assert passes[0] == 7
+
+
 def test_a_half_written_file_of_rounds_is_ignored(data, sampled_model, passes, tmp_path):
     for rounds in (4, 8):
         fit_ranker(data, "m", SAMPLED, progress_dir=str(tmp_path), pause_after=rounds)

@@ -37,7 +37,7 @@ def test_ndcg_of_known_lists(spark, limit):
         "101": 0.919721,
         "100001": 0.613147,
     }
-    places = [(r, v, int(label)) for r, labels in enumerate(lists) for v, label in enumerate(labels)]
+    places = [(r, v, int(label)) for r, text in enumerate(lists) for v, label in enumerate(text)]
     offers = offer_frame(spark, [offer(r, 9 - v, is_deal=label) for r, v, label in places])
     scores = frame(spark, HOLDOUT_SCORES, [score("m", r, 9 - v, -v) for r, v, _ in places])
     with group_limit(spark, limit):
@@ -116,7 +116,8 @@ def test_the_last_blend_weight_may_be_implied(spark):
 
 
 @pytest.mark.parametrize(
-    ("models", "weights"), [("abc", [1]), ("a", [0.5, 0.5]), ("aa", None), ("", None), ("ab", [math.nan])]
+    ("models", "weights"),
+    [("abc", [1]), ("a", [0.5, 0.5]), ("aa", None), ("", None), ("ab", [math.nan])],
 )
 def test_unusable_blend_weights_are_refused(models, weights):
     with pytest.raises(ValueError):

@@ -14,7 +14,8 @@ from shortlist.sources.literals import literal_table
 def stump(feature, threshold=None, categories=None, missing_left=False):
     """Scores -1 on the left and 1 on the right."""
     root = Node(1, feature, threshold, categories, missing_left)
-    return RankerModel("m", {1: [root, Node(2, leaf_value=-1.0), Node(3, leaf_value=1.0)]}, [feature])
+    leaves = [Node(2, leaf_value=-1.0), Node(3, leaf_value=1.0)]
+    return RankerModel("m", {1: [root, *leaves]}, [feature])
 
 
 def scores(spark, model, values, kind):
@@ -24,7 +25,8 @@ def scores(spark, model, values, kind):
 
 @pytest.mark.parametrize(("missing_left", "missing"), [(True, -1), (False, 1)])
 def test_numbers_text_and_missing_values_take_their_sides(spark, missing_left, missing):
-    by_number, by_text = stump("x", 2.0, None, missing_left), stump("x", None, ["", "a"], missing_left)
+    by_number = stump("x", threshold=2.0, missing_left=missing_left)
+    by_text = stump("x", categories=["", "a"], missing_left=missing_left)
     numbers = [2.0, math.nextafter(2, 3), None, math.nan, math.inf, -math.inf]
 
     assert scores(spark, by_number, numbers, "double") == [-1, 1, *[missing] * 4]
@@ -35,7 +37,9 @@ def test_an_infinite_threshold_still_sends_missing_values_right(spark):
     assert scores(spark, stump("x", math.inf), [1e308, None], "double") == [-1, 1]
 
 
-@pytest.mark.parametrize(("kind", "values"), [("boolean", [False, True, None]), ("int", [0, 1, None])])
+@pytest.mark.parametrize(
+    ("kind", "values"), [("boolean", [False, True, None]), ("int", [0, 1, None])]
+)
 def test_flags_and_integers_are_numbers(spark, kind, values):
     assert scores(spark, stump("x", 0.5, missing_left=True), values, kind) == [-1, 1, -1]
 
@@ -66,7 +70,8 @@ def test_models_are_saved_side_by_side_and_come_back_equal(spark, tmp_path):
     second = RankerModel("other", stump("x", 0.1 + 0.2).trees, ["x"])
     for model in (stump("replaced", 1.0), first, second):
         model.save(spark, str(tmp_path))
-    assert [RankerModel.load(spark, str(tmp_path), name) for name in ("m", "other")] == [first, second]
+    for model in (first, second):
+        assert RankerModel.load(spark, str(tmp_path), model.name) == model
 
 
 def test_absent_and_oversized_models_are_refused(spark, odd_dir, tmp_path, monkeypatch):

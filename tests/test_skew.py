@@ -56,7 +56,7 @@ def test_running_totals_across_slices(spark, weights):
 def test_salted_join_equals_a_plain_one(spark, how):
     keys = [1] * 40 + [None] * 20 + [2] * 15 + [3, 4]
     rows = literal_table(spark, enumerate(keys), "request_id int, key int")
-    lookup = literal_table(spark, [(1, "a"), (1, "b"), (3, "c"), (None, "d")], "key int, tag string")
+    lookup = literal_table(spark, zip([1, 1, 3, None], "abcd"), "key int, tag string")
     with group_limit(spark, 5):
         assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 

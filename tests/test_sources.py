@@ -119,11 +119,11 @@ def test_ingestion_separates_lines_and_a_rerun_adds_none(spark, odd_dir, tmp_pat
     for _ in range(2):
         result = loading.ingest_offer_csv(spark, odd_dir, str(tmp_path))
     accepted = result.where("status = 'ok'").drop("line_id", "status")
-    rejected = result.where("status != 'ok'").select("line_id", "status")
+    rejected = result.where("status != 'ok'").select("line_id", "status").collect()
     quarantine = read_rows(tmp_path / "quarantine")
 
     assert_same_rows(spark.read.parquet(str(tmp_path / "offers")), accepted)
-    assert sorted((row["line_id"], row["status"]) for row in quarantine) == sorted(rejected.collect())
+    assert sorted((row["line_id"], row["status"]) for row in quarantine) == sorted(rejected)
     assert list(quarantine[0]) == ["line_id", "file_name", "line_text", "status"]
 
 

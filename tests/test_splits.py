@@ -27,7 +27,9 @@ def runs_of_requests(folder):
     return Counter(request for column in columns for request, _ in groupby(column.to_pylist()))
 
 
-@pytest.mark.parametrize(("count", "held_out"), [(0, 0), (1, 1), (6, 2), (35, 7), (300_001, 60_001)])
+@pytest.mark.parametrize(
+    ("count", "held_out"), [(0, 0), (1, 1), (6, 2), (35, 7), (300_001, 60_001)]
+)
 def test_the_exact_holdout_is_a_fifth_rounded_up(spark, count, held_out):
     rows = requests(spark, count)
     assert rows.where(exact_holdout(rows)).count() == held_out
