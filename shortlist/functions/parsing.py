@@ -1,4 +1,4 @@
-"""Strict conversion of text to CSV fields, numbers, dates and timestamps."""
+"""Conversion of text to CSV fields, numbers, dates and timestamps."""
 
 from __future__ import annotations
 
@@ -12,7 +12,12 @@ from shortlist.functions.numeric import finite
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIMESTAMP = _DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_TIMESTAMP = rf"{_DATE} {_TIME}(?:\.[0-9]{{1,6}})?"
+_ISO_DATE_OR_TIMESTAMP = rf"{_DATE}(?:[ T]{_TIME}(?:\.[0-9]++)?Z?)?"
+
+# How common tools write a missing number or date.
+_MISSING = r"(?i:|nan|nat|na|n/a|<na>|null|none)"
 
 # Possessive repeats keep matching linear and off the stack for fields of any length.
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -40,7 +45,7 @@ def stated(text: Column) -> Column:
 
 
 def try_parse(text: Column, kind: DataType) -> Column:
-    """The value that trimmed text spells, or null. Decimals are read as doubles, unrounded."""
+    """The value that trimmed text spells strictly, or null. Decimals are read as doubles."""
     if isinstance(kind, IntegralType):
         return F.when(_is_all(text, _INTEGER), text.try_cast(kind))
     if isinstance(kind, NumericType):
@@ -52,11 +57,22 @@ def try_parse(text: Column, kind: DataType) -> Column:
     raise TypeError(f"Text cannot be parsed as {kind.simpleString()}")
 
 
-def parse(text: Column, kind: DataType, name: str) -> Column:
-    """Like :func:`try_parse` on raw text, but malformed text fails the job, naming the column."""
-    value = stated(text)
-    complaint = F.concat(F.lit(f"Column {name} holds a malformed {kind.simpleString()}: "), value)
-    return F.when(value.isNotNull(), F.coalesce(try_parse(value, kind), F.raise_error(complaint)))
+def convert(text: Column, kind: DataType, name: str) -> Column:
+    """Convert a column that another tool wrote as text; malformed text fails the job.
+
+    Beyond :func:`try_parse` this takes the usual words for a missing value, infinities, whole
+    numbers that end in ``.0`` and ISO timestamps with a ``T``.
+    """
+    text = F.trim(text)
+    if isinstance(kind, IntegralType):
+        digits = F.substring_index(text, ".", 1)
+        value = F.when(_is_all(text, _INTEGER + r"(?:\.0*+)?"), digits.try_cast(kind))
+    elif isinstance(kind, NumericType):
+        value = F.when(_is_all(text, _NUMBER + "|[+-]?(?i:inf|infinity)"), text.try_cast("double"))
+    else:
+        value = F.when(_is_all(text, _ISO_DATE_OR_TIMESTAMP), text.try_cast(kind))
+    complaint = F.concat(F.lit(f"Column {name} holds a malformed {kind.simpleString()}: "), text)
+    return F.coalesce(value, F.when(~_is_all(text, _MISSING), F.raise_error(complaint)))
 
 
 def _is_all(text: Column, pattern: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from shortlist.functions.parsing import parse
+from shortlist.functions.parsing import convert
 from shortlist.schema import APPLICANT_FEATURES, IDENTIFIERS, TEST_OFFERS, TRAIN_OFFERS, TableSpec
 from shortlist.session import concurrently
 from shortlist.sources import files
@@ -141,7 +141,7 @@ def _converted(declared: StructField, found: DataType, table: str) -> Column:
     if isinstance(found, NumericType) and isinstance(wanted, NumericType):
         return value
     if _is_text(found) and isinstance(wanted, _PARSED_FROM_TEXT):
-        return parse(value, wanted, declared.name)
+        return convert(value, wanted, declared.name)
     if (
         isinstance(found, NullType)
         or (isinstance(found, _TEMPORAL) and isinstance(wanted, _TEMPORAL))

@@ -3,12 +3,21 @@
 import csv
 from datetime import date, datetime
 
+import duckdb
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shortlist.operators.features import rescale_inputs
 from shortlist.plans import loading
-from shortlist.schema import APPLICANT_FEATURES, OFFER_CSV_LINES, TEST_OFFERS, TRAIN_OFFERS
+from shortlist.schema import (
+    APPLICANT_FEATURES,
+    CATEGORIES,
+    OFFER_CSV_LINES,
+    TEST_OFFERS,
+    TRAIN_OFFERS,
+)
 from shortlist.sources.offer_csv import parse_offer_lines
 from shortlist.sources.tables import Inputs, SchemaError, Source, conform
 from tests.builders import GOOD_LINE, frame, line_with, offer, offer_frame, write_rows
@@ -68,7 +77,26 @@ def test_numeric_and_date_text_is_converted(spark):
     assert found == (1.5, None, None, date(2024, 2, 29), "A-1")
 
 
-@pytest.mark.parametrize(("column", "text"), [("rate", "abc"), ("date_part", "2023-02-29")])
+@pytest.mark.parametrize("writer", ["pandas", "duckdb", "spark"])
+def test_csv_from_other_tools_gives_the_same_numbers_and_dates(spark, odd_dir, tmp_path, writer):
+    parquet, path = f"{odd_dir}/train_offers.parquet", str(tmp_path / "offers.csv")
+    if writer == "pandas":
+        pd.read_parquet(parquet).to_csv(path, index=False)
+    elif writer == "duckdb":
+        duckdb.read_parquet(parquet).write_csv(path)
+    else:
+        spark.read.parquet(parquet).write.csv(path, header=True, escape='"')
+
+    found, expected = (
+        rescale_inputs(source.read(spark, TRAIN_OFFERS)).drop(*CATEGORIES)
+        for source in (Source(path, "csv"), Source(parquet))
+    )
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize(
+    ("column", "text"), [("rate", "abc"), ("term", "1.5"), ("date_part", "2023-02-29")]
+)
 def test_malformed_text_fails_the_job(spark, column, text):
     offers = offer_frame(spark, [offer(1, 1, channel=text)]).withColumn(column, F.col("channel"))
     with pytest.raises(PySparkException, match=f"{column} holds a malformed"):
