@@ -33,6 +33,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM interprets longer methods instead of compiling them, which wide plans easily reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With a class loader per session, every stream and batch would compile its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression dominates the planning of wide selects.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
