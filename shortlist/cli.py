@@ -6,8 +6,10 @@ import argparse
 import inspect
 import json
 import logging
+import shlex
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -106,7 +108,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shortlist", description=__doc__)
+    parser = argparse.ArgumentParser("shortlist", description=__doc__, fromfile_prefix_chars="@")
+    parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
     parser.add_argument("--master", help="such as local[8]; leave out under spark-submit")
     parser.add_argument("--quiet", action="store_true", help="log only warnings")
     commands = parser.add_subparsers(dest="command", required=True)

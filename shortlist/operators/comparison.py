@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,12 +29,14 @@ class Measure:
     column: str
     lowest_is_best: bool
 
-    @cached_property
+    @property
     def value(self) -> Column:
+        """The row's own value."""
         return F.col(self.column)
 
     @property
     def best(self) -> Column:
+        """The group's best value."""
         return F.col(self.helper("best"))
 
     @property
@@ -49,6 +51,7 @@ class Measure:
 
     @property
     def dense_rank(self) -> Column:
+        """1 for the best value; ties share a rank and leave no gap."""
         return F.col(self.helper("dense_rank"))
 
     @property
@@ -56,8 +59,9 @@ class Measure:
         """The rank from the best, averaged over ties, as a share of the group's values."""
         return F.col(self.helper("percentile"))
 
-    @cached_property
+    @property
     def best_first(self) -> Column:
+        """The sort order from the best value to the worst, and then nulls."""
         return self.value.asc_nulls_last() if self.lowest_is_best else self.value.desc_nulls_last()
 
     @property
@@ -66,6 +70,7 @@ class Measure:
         return self.value.cast("double") * (1 if self.lowest_is_best else -1)
 
     def helper(self, statistic: str) -> str:
+        """The name of the column that holds one of the measure's statistics."""
         return f"_{self.name}_{statistic}"
 
 

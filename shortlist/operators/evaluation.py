@@ -92,6 +92,21 @@ def mean_ndcg() -> list[Column]:
     return [F.count("ndcg").alias("requests"), F.avg("ndcg").alias("mean_ndcg")]
 
 
+def mean_ndcg_at_k(
+    scored: DataFrame,
+    k: int = TOP_K,
+    *,
+    request: str = "request_id",
+    variant: str = "variant_no",
+    score: str = "score",
+    label: str = LABEL,
+) -> float | None:
+    """Mean NDCG@k of any table of scored, labelled offers; ``None`` if no request has a deal."""
+    offers = scored.select(request, variant, label, F.array(finite(score)))
+    offers = offers.toDF(*OFFER_KEY, LABEL, "scores")
+    return ndcg_by_scoring(offers, 1, hot_requests(offers), k)[0].mean_ndcg
+
+
 class ScoringResult(NamedTuple):
     """Over the requests with a deal: their number, mean NDCG and share with a deal on top."""
 
@@ -103,16 +118,16 @@ class ScoringResult(NamedTuple):
 def ndcg_by_scoring(
     offers: DataFrame, scorings: int, hot: HotKeys, k: int = TOP_K
 ) -> list[ScoringResult]:
-    """Judge many alternative scorings of the same labelled offers in one shuffle.
+    """Evaluate many alternative scorings of the same labelled offers in one shuffle.
 
     The array ``scores`` has a finite or null score for each of the ``scorings``. Repeated offers
     count once.
     """
     scored = offers.select(*OFFER_KEY, deal_flag(), "scores")
-    sums = _judge_whole_requests(hot.without(scored), k)
+    sums = _measure_whole_requests(hot.without(scored), k)
     if hot:
         oversized = checkpointed(distinct_offers(hot.only(scored)))
-        sums = sums.unionByName(_judge_oversized_requests(oversized, k))
+        sums = sums.unionByName(_measure_oversized_requests(oversized, k))
     totals = sums.groupBy("scoring").agg(F.sum("requests"), F.sum("ndcg"), F.sum("hits"))
     results = {
         scoring: ScoringResult(requests, min(total / requests, 1.0), hits / requests)
@@ -122,14 +137,14 @@ def ndcg_by_scoring(
     return [results.get(scoring, ScoringResult()) for scoring in range(scorings)]
 
 
-def _judge_whole_requests(scored: DataFrame, k: int) -> DataFrame:
+def _measure_whole_requests(scored: DataFrame, k: int) -> DataFrame:
     """Shuffle each offer once, and re-sort batches of whole requests for every scoring.
 
     Array functions in the JVM are interpreted, which makes the same sorts twenty times slower.
     """
     ship_package(scored.sparkSession)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for offers in _in_whole_requests(batches):
             request = pc.dictionary_encode(offers["request_id"]).indices.to_numpy()
             variant, deal = offers["variant_no"].to_numpy(), offers[LABEL].to_numpy()
@@ -150,7 +165,7 @@ def _judge_whole_requests(scored: DataFrame, k: int) -> DataFrame:
     return (
         scored.repartition("request_id")
         .sortWithinPartitions(*OFFER_KEY)
-        .mapInArrow(judge, "scoring int, requests bigint, ndcg double, hits bigint")
+        .mapInArrow(measure, "scoring int, requests bigint, ndcg double, hits bigint")
     )
 
 
@@ -166,7 +181,7 @@ def _in_whole_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield held
 
 
-def _judge_oversized_requests(scored: DataFrame, k: int) -> DataFrame:
+def _measure_oversized_requests(scored: DataFrame, k: int) -> DataFrame:
     """Cut every partition's share of a hot request to ``k`` offers per scoring before shuffling."""
     each = scored.select(*OFFER_KEY, LABEL, F.posexplode("scores").alias("scoring", "score"))
     deals = scored.where(is_deal()).groupBy("request_id").count()

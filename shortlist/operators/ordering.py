@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shortlist.operators.skew import HotKeys
 from shortlist.schema import OFFER_KEY
-from shortlist.session import checkpointed
+from shortlist.session import checkpointed, stored
 
 
 def with_running_totals(
@@ -35,6 +35,8 @@ def with_running_totals(
         *[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in weights],
         *[F.sum(name).over(pieces).alias(f"{name}_total") for name in weights],
     )
+    # Once stored, their size is known, so Spark broadcasts the offsets unless they are too many.
+    offsets = stored(offsets, "offsets")
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.join(offsets, [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece])

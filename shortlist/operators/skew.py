@@ -12,7 +12,7 @@ from shortlist.schema import OFFER_KEY
 from shortlist.sources.literals import literal_table
 
 MAX_GROUP_ROWS_SETTING = "spark.shortlist.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+DEFAULT_MAX_GROUP_ROWS = 50_000
 
 # Only the heaviest keys are set apart, which bounds every broadcast of them. A key that misses
 # the list holds under 1/10,000 of the rows and takes the ordinary path, which is just as exact.

@@ -1,4 +1,4 @@
-"""Judging stored holdout scores and simple rules by NDCG@5."""
+"""Evaluating stored holdout scores and simple rules by NDCG@5."""
 
 from __future__ import annotations
 

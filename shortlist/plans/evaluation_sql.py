@@ -10,10 +10,10 @@ scored AS (
     LEFT JOIN (SELECT DISTINCT * FROM holdout_scores) USING (model_name, request_id, variant_no)
 )"""
 
-JUDGED_REQUESTS = f"""
+MEASURED_REQUESTS = f"""
 {_SCORED},
 placed AS (SELECT *, {place("model_name, request_id")} AS place FROM scored),
-judged AS (
+evaluated AS (
     SELECT model_name, request_id, count(*) AS offers, sum(deal)::BIGINT AS deals,
            min(place) FILTER (deal = 1) AS first_deal_place, {ndcg()} AS ndcg,
            first(variant_no ORDER BY place) AS top_variant,
@@ -24,12 +24,12 @@ judged AS (
 )"""
 
 NDCG_PER_REQUEST = f"""
-WITH {JUDGED_REQUESTS}
-SELECT model_name, request_id, offers, deals, first_deal_place, ndcg FROM judged
+WITH {MEASURED_REQUESTS}
+SELECT model_name, request_id, offers, deals, first_deal_place, ndcg FROM evaluated
 """
 
 MEAN_NDCG_BY_MODEL = f"""
-WITH {JUDGED_REQUESTS},
+WITH {MEASURED_REQUESTS},
 at_cutoffs AS (
     SELECT model_name, k, {ndcg("k")} AS ndcg
     FROM (SELECT *, unnest([1, 3, 5, 10]) AS k FROM placed) GROUP BY model_name, request_id, k
@@ -40,26 +40,26 @@ FROM at_cutoffs GROUP BY model_name, k
 """
 
 NDCG_BY_SEGMENT = f"""
-WITH {JUDGED_REQUESTS},
+WITH {MEASURED_REQUESTS},
 segments AS (
     SELECT model_name, ndcg, unnest(['channel', 'risk_level_map', 'size']) AS segment_kind,
            unnest([channel, risk_level_map,
                    CASE WHEN offers > 20 THEN '21+' WHEN offers > 5 THEN '6-20'
                         WHEN offers > 1 THEN '2-5' ELSE '1' END]) AS segment
-    FROM judged WHERE deals > 0
+    FROM evaluated WHERE deals > 0
 )
 SELECT model_name, segment_kind, segment, count(*) AS requests, avg(ndcg) AS mean_ndcg
 FROM segments GROUP BY ALL
 """
 
 COMPARE_MODELS = f"""
-WITH {JUDGED_REQUESTS}
+WITH {MEASURED_REQUESTS}
 SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS requests,
        count(*) FILTER (a.ndcg - b.ndcg > 1e-9) AS a_wins,
        count(*) FILTER (b.ndcg - a.ndcg > 1e-9) AS b_wins, requests - a_wins - b_wins AS draws,
        count(*) FILTER (a.top_variant = b.top_variant) AS same_top,
        avg(a.ndcg - b.ndcg) AS mean_gain
-FROM judged a JOIN judged b ON a.request_id = b.request_id AND a.model_name < b.model_name
+FROM evaluated a JOIN evaluated b ON a.request_id = b.request_id AND a.model_name < b.model_name
 WHERE a.deals > 0
 GROUP BY model_a, model_b
 """
@@ -102,14 +102,14 @@ blends AS (
     SELECT *, round(tenths_a / 10 * a + tenths_b / 10 * b + tenths_c / 10 * c, 9) AS score
     FROM offers, grid
 ),
-judged AS (
+evaluated AS (
     SELECT tenths_a, tenths_b, tenths_c, {ndcg()} AS ndcg
     FROM (SELECT *, {place("tenths_a, tenths_b, request_id")} AS place FROM blends)
     GROUP BY tenths_a, tenths_b, tenths_c, request_id
 ),
 means AS (
     SELECT tenths_a, tenths_b, tenths_c, count(ndcg) AS requests, avg(ndcg) AS mean_ndcg
-    FROM judged GROUP BY ALL
+    FROM evaluated GROUP BY ALL
 )
 SELECT *, 1 = row_number() OVER (
     ORDER BY mean_ndcg >= (SELECT max(mean_ndcg) FROM means) - 1e-9 DESC,

@@ -94,7 +94,7 @@ _ANY_INVALID = " OR ".join(
 
 INGEST_OFFER_CSV = f"""
 WITH {_RECORDS},
-judged AS (
+evaluated AS (
     SELECT *, CASE WHEN NOT well_formed THEN 'bad_shape' WHEN {_ANY_INVALID} THEN 'bad_value'
                    WHEN request_id IS NULL OR variant_no IS NULL THEN 'no_key'
                    ELSE 'ok' END AS status
@@ -102,7 +102,7 @@ judged AS (
 )
 SELECT line_id, status,
        {", ".join(f"if(status = 'ok', {name}, NULL) AS {name}" for _, name, _ in _FIELDS)}
-FROM judged
+FROM evaluated
 """
 
 INFER_OFFER_CSV_TYPES = f"""

@@ -96,7 +96,7 @@ def request_folds(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def held_out_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``offers`` with all offers of the requests on which earlier models were judged."""
+    """Write ``offers`` with all offers of the requests on which earlier models were evaluated."""
     offers = read_table(spark, data_dir, TRAIN_OFFERS)
     listed = read_table(spark, data_dir, HOLDOUT_SCORES).select("request_id").distinct()
     hot = hot_requests(offers)

@@ -21,9 +21,8 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.functions.numeric import finite
 from shortlist.functions.ranking import TOP_K
-from shortlist.operators.evaluation import hot_requests, ndcg_by_scoring
+from shortlist.operators.evaluation import hot_requests, mean_ndcg_at_k
 from shortlist.operators.features import model_features, prepare_offers
 from shortlist.ranker.boosting import fit_ranker
 from shortlist.ranker.model import RankerModel
@@ -128,6 +127,5 @@ class NdcgEvaluator(Evaluator, HasPredictionCol, DefaultParamsReadable, DefaultP
         self._set(**params)
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        scored = dataset.withColumn("scores", F.array(finite(self.getPredictionCol())))
-        (result,) = ndcg_by_scoring(scored, 1, hot_requests(dataset), self.getOrDefault(self.k))
-        return float("nan") if result.mean_ndcg is None else result.mean_ndcg
+        mean = mean_ndcg_at_k(dataset, self.getOrDefault(self.k), score=self.getPredictionCol())
+        return float("nan") if mean is None else mean

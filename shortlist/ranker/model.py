@@ -62,6 +62,7 @@ class RankerModel:
 
     @cached_property
     def scorer(self) -> Scorer:
+        """The trees in the form in which they are sent to the executors."""
         return Scorer(list(self.trees.values()))
 
     def transform(self, prepared: DataFrame, output: str = "score") -> DataFrame:

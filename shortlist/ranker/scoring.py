@@ -40,6 +40,11 @@ class Node(NamedTuple):
     missing_left: bool | None = None
     leaf_value: float | None = None
 
+    @property
+    def splits_a_number(self) -> bool:
+        """Whether the node compares with its threshold rather than looking text up."""
+        return self.threshold is not None and not self.categories
+
 
 Tree = list[Node]
 
@@ -66,7 +71,7 @@ class Scorer:
         self._numbers: dict[str, int] = {}
         self._texts: dict[str, dict[str, int]] = {}
         for node in (node for tree in trees for node in tree if node.feature is not None):
-            if node.categories is None:
+            if node.splits_a_number:
                 self._numbers.setdefault(node.feature, len(self._numbers))
             else:
                 codes = self._texts.setdefault(node.feature, {})
@@ -132,7 +137,7 @@ class Scorer:
             if node.feature is None:
                 steps.append((position, 0, np.inf, node.leaf_value))
                 continue
-            if node.categories is None:
+            if node.splits_a_number:
                 row = 2 * self._numbers[node.feature] + bool(node.missing_left)
                 threshold = min(node.threshold, sys.float_info.max)
             else:

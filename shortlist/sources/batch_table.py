@@ -15,12 +15,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shortlist.sources import files
+from shortlist.sources.tables import SchemaError
 
-# Reading reconciles the live folders, so they are folded together once there are more.
+# Reading reconciles the live folders, so they are folded together before there are more.
 MAX_LIVE_FOLDERS = 16
 
+_DESCRIPTION = "_table.json"
+
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -45,15 +49,21 @@ class BatchTable:
     """The rows of a batch replace all earlier rows with the same ``key``.
 
     The key need not be unique, so a batch can replace whole groups. Rows with a null in the key,
-    and all rows of a table without a key, are only ever appended.
+    and all rows of a table without a key, are only ever appended. The first batch fixes the
+    table's key and columns.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> BatchTable:
+        """An existing table, with the key that it was written with."""
+        return cls(spark, path, files.read_json(spark, files.child(path, _DESCRIPTION))["key"])
+
     def is_empty(self) -> bool:
-        """Whether no batch has been committed yet; the first one sets the table's columns."""
+        """Whether no batch has been committed yet."""
         return not self._folders()
 
     def has(self, batch: str | int) -> bool:
@@ -65,6 +75,11 @@ class BatchTable:
         if self.has(batch):
             return
         live = self._live_folders()
+        if live:
+            self._check_fits(rows)
+        else:
+            description = {"key": list(self.key), "schema": rows.schema.jsonValue()}
+            files.write_json(self.spark, files.child(self.path, _DESCRIPTION), description)
         if len(live) >= MAX_LIVE_FOLDERS:
             self._compact(live)
         number = live[-1].last + 1 if live else 1
@@ -82,6 +97,14 @@ class BatchTable:
         """The rows that a committed batch brought."""
         return self._reconcile([self._folder_of(batch)])
 
+    def _check_fits(self, rows: DataFrame) -> None:
+        key, schema = self._description()
+        if key != list(self.key):
+            raise SchemaError(f"{self.path} has the key {key}, not {list(self.key)}")
+        differing = {(f.name, f.dataType.simpleString()) for f in schema} ^ set(rows.dtypes)
+        if differing:
+            raise SchemaError(f"The batch and {self.path} differ in {sorted(differing)}")
+
     def _compact(self, folders: list[_Folder]) -> None:
         """Fold the newest folders into one, sparing each that outweighs all after it.
 
@@ -93,35 +116,42 @@ class BatchTable:
             folders, sizes = folders[1:], sizes[1:]
         folded = self._reconcile(folders)
         if self.key:
-            # Clustered by key, the files let a later batch skip all but its own range. The hash
-            # keeps a hot key from filling one file.
-            order = [*self.key, F.xxhash64(*folded.columns)]
-            folded = folded.repartitionByRange(*order).sortWithinPartitions(*self.key)
+            # Clustered by key, the files let a later batch skip all but its own range. The input
+            # partition breaks ties, so that a hot key does not fill one file.
+            folded = (
+                folded.withColumn("_origin", F.spark_partition_id())
+                .repartitionByRange(*self.key, "_origin")
+                .sortWithinPartitions(*self.key)
+                .drop("_origin")
+            )
         self._write(_Folder(folders[0].first, folders[-1].last), folded)
 
     def _reconcile(self, folders: list[_Folder], only: RowFilter | None = None) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"No batch has been committed to {self.path}")
-        only = only or (lambda rows: rows)
-        everything = self.spark.read.parquet(*map(self._path_of, folders))
-        if not self.key or len(folders) == 1:
-            return only(everything)
-
-        reader = self.spark.read.schema(everything.schema)
-        parts = [
-            only(reader.parquet(self._path_of(folder))).withColumn("_number", F.lit(folder.last))
-            for folder in folders
-        ]
+        key, schema = self._description()
+
+        def scan(*chosen: _Folder) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*map(self._path_of, chosen))
+            return only(rows) if only else rows
+
+        if not key or len(folders) == 1:
+            return scan(*folders)
+        parts = [scan(folder).withColumn("_number", F.lit(folder.last)) for folder in folders]
         # The first folder, usually by far the largest, replaces nothing and is only probed.
-        rewritten = reduce(DataFrame.union, parts[1:]).select(*self.key, "_number").distinct()
-        rewritten = rewritten.toDF(*[f"_later_{name}" for name in self.key], "_later")
-        replaced = [F.col(name) == F.col(f"_later_{name}") for name in self.key]
+        rewritten = reduce(DataFrame.union, parts[1:]).select(*key, "_number").distinct()
+        rewritten = rewritten.toDF(*[f"_later_{name}" for name in key], "_later")
+        replaced = [F.col(name) == F.col(f"_later_{name}") for name in key]
         # Rebalancing puts a plain shuffle under the join, which lets Spark split a hot key's rows.
         kept = reduce(DataFrame.union, parts[:-1]).join(
             rewritten.hint("rebalance"), [*replaced, F.col("_number") < F.col("_later")], "anti"
         )
         return kept.union(parts[-1]).drop("_number")
 
+    def _description(self) -> tuple[list[str], StructType]:
+        stored = files.read_json(self.spark, files.child(self.path, _DESCRIPTION))
+        return stored["key"], StructType.fromJson(stored["schema"])
+
     def _live_folders(self, before: str | int | None = None) -> list[_Folder]:
         """The fewest folders that hold all batches, in order."""
         end = math.inf if before is None else self._folder_of(before).first

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,9 @@ from pyspark.sql import SparkSession
 
 REPLACED_FOLDER = "_replaced"
 
+# Leaves room for suffixes within the 255 bytes that file systems allow.
+_LONGEST_NAME = 180
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` inside ``folder``, which may be a URI."""
@@ -24,6 +28,8 @@ def child(folder: str, *names: str) -> str:
 def safe_name(text: str) -> str:
     """A file name for arbitrary text that neither leaves its folder nor is hidden from Spark."""
     name = quote(text, safe="") or "%"
+    if len(name) > _LONGEST_NAME:
+        name = f"{name[: _LONGEST_NAME - 32]}+{hashlib.sha256(text.encode()).hexdigest()[:32]}"
     return f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name
 
 
