@@ -95,7 +95,7 @@ def with_group_statistics(
         return compared
 
     oversized = hot.only(rows)
-    totals = _totals(measures, counts or {}, lambda aggregate: aggregate)
+    totals = _totals(measures, counts or {}, lambda aggregate: aggregate, _drift_free_average)
     per_group = oversized.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
     if ranked:
         oversized = _join_ranks(oversized, key, measures)
@@ -104,13 +104,15 @@ def with_group_statistics(
 
 
 def _totals(
-    measures: Sequence[Measure], counts: Mapping[str, Column], of_group: Callable[[Column], Column]
+    measures: Sequence[Measure],
+    counts: Mapping[str, Column],
+    of_group: Callable[[Column], Column],
+    average: Callable[[Column], Column] = F.avg,
 ) -> dict[str, Column]:
     totals = {name: of_group(count) for name, count in counts.items()}
     for measure in measures:
-        low, high, mean, deviation = (
-            of_group(aggregate(measure.value)) for aggregate in (F.min, F.max, F.avg, F.stddev_samp)
-        )
+        aggregates = (F.min, F.max, average, F.stddev_samp)
+        low, high, mean, deviation = (of_group(total(measure.value)) for total in aggregates)
         totals |= {
             measure.helper("best"): low if measure.lowest_is_best else high,
             # Held between the extremes, the mean of equal values is exactly that value.
@@ -120,6 +122,12 @@ def _totals(
     return totals
 
 
+def _drift_free_average(value: Column) -> Column:
+    """Adding one value millions of times rounds the same way each time; whole numbers do not."""
+    whole = F.rint(value)
+    return F.avg(whole) + F.avg(value - whole)
+
+
 def _compare_in_windows(
     rows: DataFrame,
     key: str,

@@ -67,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for the outputs of a job that was given no folder."""
     return files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
@@ -79,9 +79,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, for wide rows that are read in parts."""
-    path = new_folder(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    path = files.temporary_path(spark, shared_folder(spark), purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
@@ -99,7 +100,7 @@ def ship_package(spark: SparkSession) -> None:
     with _setup_lock:
         if context.applicationId in _shipped_to:
             return
-        path = new_folder(spark, __package__) + ".zip"
+        path = files.temporary_path(spark, shared_folder(spark), f"{__package__}-executors.zip")
         files.write_bytes(spark, path, _package_archive())
         context.addPyFile(files.qualified(spark, path))
         _shipped_to.add(context.applicationId)

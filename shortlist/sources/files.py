@@ -107,6 +107,15 @@ def remove_checkpoint(spark: SparkSession, rdd: RDD) -> None:
         system.delete(location, True)
 
 
+def temporary_path(spark: SparkSession, folder: str, name: str) -> str:
+    """A new path in ``folder``; whatever is written there is removed when Spark's JVM exits."""
+    own = child(folder, f"temporary-{uuid.uuid4().hex}")
+    system, location = _locate(spark, own)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return child(own, name)
+
+
 @contextmanager
 def staging(spark: SparkSession, folder: str) -> Iterator[str]:
     """A new hidden folder inside ``folder``, removed with whatever was not moved out of it."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.numeric import finite
 from shortlist.operators import comparison
-from shortlist.operators.features import model_features, prepare_offers
+from shortlist.operators.features import EVA, model_features, prepare_offers
 from shortlist.plans.features import prepared_offers
 from shortlist.plans.features_sql import PREPARED_OFFERS
 from tests.builders import offer, offer_frame
@@ -60,6 +60,13 @@ def test_equal_large_values_are_centred_to_exactly_zero(spark, limit):
     assert set(found) == {(0.0, 0.0)}
 
 
+def test_the_mean_of_a_million_copies_does_not_drift(spark):
+    eva = F.when(F.col("id") == 0, 0.0).otherwise(16588552.81)
+    rows = spark.range(10**6, numPartitions=2).select(F.lit(1).alias("app_id"), eva.alias("eva"))
+    compared = comparison.with_group_statistics(rows, "app_id", [EVA], ranked=False)
+    assert compared.agg(F.max(EVA.centred)).first()[0] == pytest.approx(16.58855281, abs=1e-8)
+
+
 def test_ranks_too_many_to_broadcast_are_joined_with_salt(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(comparison, "MAX_BROADCAST_BYTES", 0)
     with group_limit(spark, 10):
