@@ -1,37 +1,56 @@
 """Every plan that has a SQL definition returns exactly the rows that DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
+from shortlist.operators.skew import MAX_GROUP_ROWS_SETTING
 from shortlist.plans.catalog import all_plans
-from tests.support import assert_same_rows, group_limit, run_sql, sample_dir, session_setting
+from tests.support import assert_same_rows, run_sql, sample_dir
 
+PLANS = all_plans()
 
-def definitions():
-    for name, plan in all_plans().items():
-        module = f"{plan.__module__}_sql"
-        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
-            yield pytest.param(plan, sql, id=name)
 
+def definition_of(name):
+    module = f"{PLANS[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
-DEFINITIONS = list(definitions())
 
+DEFINITIONS = {name: sql for name in PLANS if (sql := definition_of(name))}
 
-def test_the_definitions_are_found():
-    assert len(DEFINITIONS) >= 45
 
+@pytest.fixture(scope="module")
+def setups(spark, odd_dir):
+    """A session and a folder each. On the odd tables many keys are hot, and joins shuffle."""
+    strained = spark.newSession()
+    strained.conf.set(MAX_GROUP_ROWS_SETTING, 20)
+    strained.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return {"sample": (spark, sample_dir("sf0.001")), "odd": (strained, odd_dir)}
+
+
+@pytest.fixture(scope="module")
+def results(request, setups):
+    """The selected cases, run side by side because one small job leaves most cores idle."""
+    items = [item for item in request.session.items if item.function is test_plan_matches_its_sql]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+
+    def run(name, tables):
+        return PLANS[name](*setups[tables]).toArrow()
 
-@pytest.mark.parametrize(("plan", "sql"), DEFINITIONS)
-def test_on_sample_tables(spark, plan, sql):
-    data_dir = sample_dir("sf0.001")
-    assert_same_rows(plan(spark, data_dir), run_sql(sql, data_dir))
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+def test_the_definitions_are_found():
+    assert len(DEFINITIONS) >= 46
 
 
-@pytest.mark.parametrize(("plan", "sql"), DEFINITIONS)
-def test_on_odd_tables_with_hot_keys_and_shuffle_joins(spark, odd_dir, plan, sql):
-    # The profile averages centred terms of up to 2**31, whose sum cancels to rounding noise.
-    absolute = 1e-6 if plan.__name__ == "prepared_feature_profile" else 1e-9
-    with group_limit(spark, 20), session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        assert_same_rows(plan(spark, odd_dir), run_sql(sql, odd_dir), absolute)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_plan_matches_its_sql(results, setups, name, tables):
+    # This case averages centred terms of up to 2**31, whose sum cancels to rounding noise.
+    absolute = 1e-6 if (name, tables) == ("prepared_feature_profile", "odd") else 1e-9
+    _, data_dir = setups[tables]
+    assert_same_rows(results[name, tables].result(), run_sql(DEFINITIONS[name], data_dir), absolute)
