@@ -22,7 +22,7 @@ _BYTES_PER_KEY = 48
 def touched_by(delivery: DataFrame, key: Sequence[str]) -> RowFilter:
     """A filter for the stored rows whose key occurs in ``delivery``.
 
-    Identifiers and dates rise over time, so the keys' range lets Parquet skip most of a table.
+    The keys' range is pushed to Parquet, which skips old files when a delivery is all recent.
     Few keys are broadcast. Many are rebalanced, which leaves a plain shuffle on both sides of the
     join and so lets Spark split the rows of a hot key.
     """
