@@ -16,7 +16,7 @@ from shortlist.sources.batch_table import BatchTable
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which Parquet files arrive, and how many of them a batch may take."""
+    """A folder under which Parquet files arrive, and how many of them a batch may take."""
 
     path: str
     files_per_batch: int = 1000
@@ -26,6 +26,7 @@ class Landing:
         return (
             spark.readStream.schema(spec.schema)
             .option("maxFilesPerTrigger", self.files_per_batch)
+            .option("recursiveFileLookup", True)
             # By default a file is ignored if it is a week older than the newest one seen.
             .option("maxFileAge", "36500d")
             .parquet(self.path)

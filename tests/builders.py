@@ -85,10 +85,10 @@ def offer_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, schema.TRAIN_OFFERS, rows)
 
 
-def write_rows(folder: Path, spec: TableSpec, rows: Iterable[dict], name: str = "") -> str:
-    """Write one Parquet file, by default named after the table, and return the folder."""
+def write_rows(folder: Path, spec: TableSpec, rows: Iterable[dict]) -> str:
+    """Write one Parquet file, named after the table, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec, rows), folder / f"{name or spec.name}.parquet")
+    pq.write_table(arrow_table(spec, rows), folder / f"{spec.name}.parquet")
     return str(folder)
 
 

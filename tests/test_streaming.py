@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from shortlist.operators.features import prepare_offers
 from shortlist.ranker.model import RankerModel
 from shortlist.schema import HOLDOUT_SCORES, SUBMISSION_SCORES, TEST_OFFERS, TRAIN_OFFERS
+from shortlist.sources import batch_table
 from shortlist.sources.batch_table import BatchTable
 from shortlist.streaming.landing import Landing
 from shortlist.streaming.offers import ApplicationStatistics, OfferIngestion, OfferScoring
@@ -25,7 +26,13 @@ class Feed:
         self.landing = Landing(str(self.folder), files_per_batch=1)
 
     def deliver(self, *rows):
-        write_rows(self.folder, self.spec, rows, name=f"file-{len(list(self.folder.iterdir()))}")
+        write_rows(self.folder / f"delivery-{len(list(self.folder.iterdir()))}", self.spec, rows)
+
+
+@pytest.fixture(autouse=True)
+def compact_early(monkeypatch):
+    """Have the few batches of a test go through compaction, as those of a long run do."""
+    monkeypatch.setattr(batch_table, "MAX_LIVE_FOLDERS", 2)
 
 
 def stop_after_writing(table_name, job):
