@@ -110,10 +110,13 @@ def request_fit_features() -> dict[str, Column]:
 
 def rank_features() -> dict[str, Column]:
     """The application's size, and the offer's dense rank in it on every measure."""
+    # A lambda keeps the projection of all features out of whole-stage code generation. Fused with
+    # its input it is one method too long for the JVM to compile, and runs about a fifth slower.
+    is_first = F.exists(F.array(VARIANT.dense_rank), lambda rank: rank.eqNullSafe(1))
     return {
         "offers_cnt_per_app": F.col("_offers"),
         **{f"{m.name}_rank_in_app": m.dense_rank for m in RANKED_MEASURES},
-        "is_first_variant": VARIANT.dense_rank.eqNullSafe(1).cast("int"),
+        "is_first_variant": is_first.cast("int"),
     }
 
 
