@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.functions.ranking import TOP_K, best_first
+from shortlist.operators.evaluation import hot_requests
 from shortlist.operators.ordering import top_rows
 from shortlist.operators.scores import (
     blend_weights,
@@ -36,7 +37,9 @@ def export_submissions(
     offers = read_table(spark, data_dir, TEST_OFFERS).select(*OFFER_KEY)
     exports = read_table(spark, data_dir, SUBMISSION_SCORES)
     names = model_names(exports)
-    scored = with_current_scores(offers, exports, names, HotKeys.find(offers, *OFFER_KEY))
+    # Counting requests first is cheaper, and only a hot request can hold a much repeated offer.
+    repeated = HotKeys.find(hot_requests(offers).only(offers), *OFFER_KEY)
+    scored = with_current_scores(offers, exports, names, repeated)
     out_dir = out_dir or new_folder(spark, "exports")
     return export_each_model(scored, out_dir, names, single_file=single_file)
 

@@ -79,6 +79,8 @@ class RankerModel:
 
     def save(self, spark: SparkSession, store: str) -> None:
         """Write ``<store>/<name>``: the trees as a Parquet table and the rest as JSON."""
+        if _is_tree_table(store):
+            raise ModelError(f"{store} is a table of trees; models are saved to a folder")
         trees = [(self.name, number, tree) for number, tree in self.trees.items()]
         description = asdict(replace(self, trees={}))
         del description["trees"]
@@ -95,7 +97,7 @@ class RankerModel:
     @classmethod
     def load(cls, spark: SparkSession, store: str, name: str) -> RankerModel:
         """Load from a folder of saved models, or from a ``.parquet`` table of bare trees."""
-        if store.rstrip("/").endswith(".parquet"):
+        if _is_tree_table(store):
             return cls.from_table(Source(store).read(spark, RANKER_TREES), name)
         if not cls.is_saved(spark, store, name):
             raise ModelError(f"No model named {name!r} is saved in {store}")
@@ -123,5 +125,9 @@ class RankerModel:
         return cls(name, trees, sorted(used))
 
 
+def _is_tree_table(store: str) -> bool:
+    return store.rstrip("/").endswith(".parquet")
+
+
 def _folder(store: str, name: str) -> str:
     return files.child(store, files.safe_name(name))

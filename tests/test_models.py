@@ -84,6 +84,11 @@ def test_absent_and_oversized_models_are_refused(spark, odd_dir, tmp_path, monke
         RankerModel.load(spark, table, "leafwise")
 
 
+def test_a_table_of_trees_is_never_written_into(spark, odd_dir):
+    with pytest.raises(ModelError, match="saved to a folder"):
+        stump("x", 1.0).save(spark, f"{odd_dir}/ranker_trees.parquet")
+
+
 def test_a_replayed_model_is_saved_as_of_its_best_round(spark, odd_dir, tmp_path):
     curve = saved_model_stopping_curve(spark, odd_dir, str(tmp_path), patience=5).collect()
     (best,) = [row.tree_no for row in curve if row.is_best]
