@@ -40,7 +40,10 @@ walk AS (
         CASE WHEN contains(feature, family) OR (number IS NULL AND category IS NULL)
              THEN missing_left
              ELSE coalesce(number <= threshold, list_contains(categories, category)) END)::INT
-    FROM walk JOIN nodes USING (tree_id, node_no) JOIN cells USING (request, variant, feature)
+    FROM walk JOIN nodes USING (tree_id, node_no)
+    -- Every row matches; the outer join keeps the planner from pairing all nodes with all cells.
+    LEFT JOIN cells USING (request, variant, feature)
+    WHERE nodes.feature IS NOT NULL
 ),
 leaves AS (
     SELECT request AS request_id, variant AS variant_no, family, model_name, tree_no, leaf_value
