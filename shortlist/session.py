@@ -7,8 +7,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from importlib import resources
 from typing import TypeVar
 
@@ -46,6 +48,7 @@ _DEFAULT_SETTINGS = {
 
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
+_scope: ContextVar[ExitStack | None] = ContextVar("intermediates", default=None)
 
 
 def build_session(
@@ -86,20 +89,38 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet, for wide rows that are read in parts."""
+def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, for wide rows that are read in parts.
+
+    The table lasts until the enclosing :func:`intermediates` block ends, or else until Spark does.
+    """
     spark = rows.sparkSession
-    path = files.temporary_path(spark, shared_folder(spark), purpose)
-    rows.write.parquet(path)
+    if scope := _scope.get():
+        folder = scope.enter_context(files.scratch(spark, shared_folder(spark)))
+        path = files.child(folder, purpose)
+    else:
+        path = files.temporary_path(spark, shared_folder(spark), purpose)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def intermediates() -> Iterator[None]:
+    """Remove the tables that are :func:`stored` within the block when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(actions) == 1:
         return [actions[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in started]
 
 

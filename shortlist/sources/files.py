@@ -6,7 +6,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import quote
 
@@ -117,9 +117,9 @@ def temporary_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 @contextmanager
-def staging(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A new hidden folder inside ``folder``, removed with whatever was not moved out of it."""
-    path = child(folder, f"_staging-{uuid.uuid4().hex}")
+def scratch(spark: SparkSession, folder: str, prefix: str = "temporary") -> Iterator[str]:
+    """A new folder inside ``folder``, removed with whatever was not moved out of it."""
+    path = child(folder, f"{prefix}-{uuid.uuid4().hex}")
     try:
         yield path
     finally:
@@ -127,6 +127,11 @@ def staging(spark: SparkSession, folder: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def staging(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
+    """A :func:`scratch` folder that readers of ``folder`` do not see."""
+    return scratch(spark, folder, "_staging")
+
+
 def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
     """Rename finished output to ``target``.
 
