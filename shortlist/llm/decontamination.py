@@ -12,19 +12,13 @@ documents is treated alike, whether its id is null, repeated or unique.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.numeric import column_named
-from shortlist.llm.columns import (
-    ascii_lower,
-    document_identity,
-    text_of,
-    unpacked,
-    whole_row,
-    word_runs,
-)
+from shortlist.llm.columns import document_identity, text_of, unpacked, whole_row
 from shortlist.llm.spans import covered, merge_spans, or_no_spans, outside
 from shortlist.operators.skew import HotKeys
 from shortlist.session import stored
@@ -34,8 +28,11 @@ WINDOW = 10
 # As a hash table these come to about 150 MB. A larger set is joined by a shuffle instead.
 MAX_BROADCAST_HASHES = 4_000_000
 
-# The ASCII characters other than letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Texts are scanned in stretches of this many words, which keeps every row of the scan small.
+_STRETCH = 512
+
+# Java matches a class of single characters by table lookup, several times faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
@@ -57,8 +54,8 @@ class Benchmark:
         split = items.select(column_named(key).cast("string").alias("item"), _words(text))
         sized = split.withColumn("size", F.least(F.size("words"), F.lit(window)))
         windows = stored(
-            _windows(sized, "item")
-            .groupBy("window", "size")
+            _windows(sized.where(F.col("size") > 0), "item")
+            .groupBy("hash", "window", "size")
             .agg(F.collect_set("item").alias("items")),
             "benchmark",
         )
@@ -118,28 +115,47 @@ class Benchmark:
 
     def _hits(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """Each verified occurrence of a window: ``document``, ``start``, ``end`` and ``items``."""
-        hashes = self.windows.select(F.xxhash64("window").alias("hash"))
+        hashes = self.windows.select("hash")
         if self.count <= MAX_BROADCAST_HASHES:
             hashes = F.broadcast(hashes)
         sized = documents.select(document_identity(key, text), _words(text)).withColumn(
             "size", F.explode(F.lit(self.sizes).cast("array<int>"))
         )
         scanned = _windows(sized, "document")
-        suspects = stored(
-            scanned.join(hashes, F.xxhash64("window") == F.col("hash"), "left_semi"), "suspects"
-        )
-        hot = HotKeys.find(suspects, "window")
-        verified = hot.join(suspects, self.windows.drop("size"), spread_by=["document"])
+        suspects = stored(scanned.join(hashes, "hash", "left_semi"), "suspects")
+        wanted = self.windows.select("hash", F.col("window").alias("wanted"), "items")
+        matched = HotKeys.find(suspects, "hash").join(suspects, wanted, spread_by=["document"])
+        verified = matched.where(F.col("window") == F.col("wanted"))
         end = F.col("start") + F.col("size")
         return verified.select("document", "start", end.alias("end"), "items")
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(text_of(text)), F.lit(_WORD), 0).alias("words")
+def _words(name: str) -> Column:
+    """``lower`` is far faster than ``translate``, but would also change letters beyond ASCII."""
+    text = text_of(name)
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, ascii_uppercase, ascii_lowercase)
+    )
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
 def _windows(rows: DataFrame, owner: str) -> DataFrame:
-    """Every ``window`` of ``size`` consecutive ``words``, and the word at which it starts."""
-    words, size = F.col("words"), F.col("size")
-    runs = word_runs(words, size, F.size(words) - size + 1)
-    return rows.select(owner, "size", F.posexplode(runs).alias("start", "window"))
+    """Every ``window`` of ``size`` consecutive ``words``, its ``hash`` and the word it starts at.
+
+    Windows are made row by row in generated code; array functions would be interpreted.
+    """
+    size, count = F.col("size"), F.size("words")
+    firsts = F.sequence(F.lit(0), count, F.lit(_STRETCH))
+    stretches = F.transform(firsts, lambda first: F.slice("words", first + 1, _STRETCH + size - 1))
+    offsets = F.when(count >= size, F.sequence(F.lit(0), count - size))
+    return (
+        rows.select(owner, "size", F.posexplode(stretches).alias("stretch", "words"))
+        .withColumn("offset", F.explode(offsets))
+        .select(
+            owner,
+            "size",
+            (_STRETCH * F.col("stretch") + F.col("offset")).alias("start"),
+            F.slice("words", F.col("offset") + 1, size).alias("window"),
+        )
+        .withColumn("hash", F.xxhash64("window"))
+    )
