@@ -7,7 +7,7 @@ stop anywhere. It takes time linear in the page, however deep that is nested.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache
 from html import unescape
@@ -116,7 +116,8 @@ class _Page:
     def __init__(self, bits_of: Callable[[tuple[str, ...]], int]) -> None:
         self.blocks: list[Block] = []
         self._bits_of, self._elements = bits_of, 0
-        self._stack, self._open_tags = [_Open("", 0, False, False, 0, (0, 0, 0))], Counter()
+        self._stack = [_Open("", 0, False, False, 0, (0, 0, 0))]
+        self._places: dict[str, list[int]] = defaultdict(list)
         self._pieces, self._path, self._size, self._linked = [], -1, 0, 0
 
     def add_text(self, text: str) -> None:
@@ -143,21 +144,19 @@ class _Page:
             self._elements += 1
             block, ancestors = len(self._stack), (self._elements, *ancestors[:2])
         path, linked = parent.path | self._bits_of(terms), parent.linked or tag in _CONTROLS
+        self._places[tag].append(len(self._stack))
         self._stack.append(_Open(tag, path, parent.hidden or hidden, linked, block, ancestors))
-        self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
-        if not self._open_tags[tag]:
+        if not self._places[tag]:
             return
-        place = len(self._stack) - 1
-        while self._stack[place].tag != tag:
-            place -= 1
+        place = self._places[tag][-1]
         if tag in _BLOCKS or tag in _UNRENDERED or place > self._stack[-1].block:
             self._pop_to(place)
         else:
             # The end of an inline element does not end the blocks that were opened within it.
             self._stack[place] = self._stack[place - 1]._replace(tag="")
-            self._open_tags[tag] -= 1
+            self._places[tag].pop()
 
     def end_block(self) -> None:
         if self._size and (text := " ".join("".join(self._pieces).split())):
@@ -173,4 +172,5 @@ class _Page:
         if place <= self._stack[-1].block:
             self.end_block()
         while len(self._stack) > place:
-            self._open_tags[self._stack.pop().tag] -= 1
+            if tag := self._stack.pop().tag:
+                self._places[tag].pop()
