@@ -30,6 +30,9 @@ _UPDATES = 300
 _PAGES_PER_UPDATE = 32
 _RATE = 0.02
 
+# In training, this share of blocks is read without its words, so that texts are not memorised.
+_WORD_DROPOUT = 0.5
+
 # Inputs are widened to floats for this many blocks at a time.
 _BLOCKS_AT_ONCE = 2**13
 
@@ -92,6 +95,7 @@ class BlockLabeller:
             pages = random.choice(np.flatnonzero(lengths), _PAGES_PER_UPDATE)
             rows = ranges(offsets[pages], lengths[pages])
             inputs = features.dense(rows)
+            inputs[random.random(len(rows)) < _WORD_DROPOUT, _PATH_TERMS:-_MEASURES] = 0
             projected = np.tanh(inputs @ self._projection.T)
             states, backward = self._layer(projected, offsets_of(lengths[pages]), training=True)
             d_logits = (sigmoid(states @ self._readout) - is_main[rows]) / len(rows)

@@ -109,6 +109,11 @@ class LSTM(Bidirectional):
 
     gates, state_parts = 4, 2
 
+    def __init__(self, inputs: int, size: int, random: np.random.Generator) -> None:
+        super().__init__(inputs, size, random)
+        # Cells start out remembering, so that distant elements get a gradient from the beginning.
+        self.weights[2][:, size : 2 * size] = 2
+
     def _step(self, fresh: np.ndarray, carried: np.ndarray, *state: np.ndarray) -> tuple:
         size, (_, old_cell), summed = self.size, state, fresh + carried
         gates, proposal = sigmoid(summed[:, : 3 * size]), np.tanh(summed[:, 3 * size :])
