@@ -133,8 +133,8 @@ class _Training:
             return np.stack([reading.bucket_counts(texts[toxic[texts] == c]) for c in (0, 1)])
 
         total = counts(by_class)
-        network.evidence = _evidence(*total)
         self._evidence = [_evidence(*(total - counts(texts))) for texts in self._folds]
+        network.evidence = np.mean(self._evidence, axis=0)
 
     def run(self) -> None:
         optimiser = Adam(self._network.weights, _RATE, _ROUNDS * _UPDATES_PER_ROUND)
