@@ -26,7 +26,6 @@ class PieceModel:
         ids: The id of each piece that can match text, by its spelling.
         surfaces: The UTF-8 bytes that each id decodes to.
         byte_ids: The id of each byte value, if unknown characters are spelled in bytes.
-        splits_words: Whether no piece runs from the end of a word into the following space.
     """
 
     def __init__(self, content: bytes) -> None:
@@ -46,7 +45,6 @@ class PieceModel:
         self.is_bpe = trainer.model_type == TrainerSpec.BPE
         self.unknown = kinds.index(_Kind.UNKNOWN)
         self.adds_space = normalizer.add_dummy_prefix
-        self.splits_words = not any(" " in text.lstrip(" ") for text in self.ids)
         self.stays_apart = lru_cache(maxsize=2**18)(self._stays_apart)
 
         surfaces = [text.encode() if text in self.ids else b"" for text in self._spellings]

@@ -79,12 +79,16 @@ def _parsed(content: bytes) -> PieceModel:
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> Callable[[pa.Array], Ragged]:
     """Built once per worker, so that later tasks profit from the words of earlier ones."""
-    segment = Segmenter(_parsed(content))
+    model = _parsed(content)
+    segment = Segmenter(model)
 
     def encode(texts: pa.Array) -> Ragged:
         return reduce(Ragged.followed_by, (segment(texts[rows]) for rows in slices(texts, SECTION)))
 
-    return word_cache.WordCache(encode) if _parsed(content).splits_words else encode
+    # An unknown break would share its id with the unknown characters before it.
+    known = [each for each in word_cache.BREAKS if each in model.ids or model.byte_ids is not None]
+    breaks = "".join(each for each in known if not word_cache.cuts_any(model.ids, each))
+    return word_cache.WordCache(encode, breaks) if " " in breaks else encode
 
 
 def _as_text(content: bytes) -> str:

@@ -41,6 +41,9 @@ _ENTRY = np.dtype([("id", "<i8"), ("anonymous", "?"), ("tokens", "<u4")])
 # The tokenizers library holds about a kilobyte per input while it encodes a batch.
 _LIBRARY_SLICE_SIZE = 2**17
 
+# One character of each kind that pre-tokenizers tell apart.
+_CHARACTER_KINDS = "sZé語7.,'_$ \t\r\n"
+
 
 @dataclass(frozen=True)
 class TextEncoding:
@@ -49,13 +52,10 @@ class TextEncoding:
     Attributes:
         definition: The content of a JSON file of the ``tokenizers`` library.
         end_id: The id appended to every document. No other special token is added.
-        by_word: Encode each distinct word once. Turn this off for a tokenizer whose tokens can
-            span words, or that marks the start of a text.
     """
 
     definition: str
     end_id: int
-    by_word: bool = True
 
     def id_count(self) -> int:
         """One more than the largest id."""
@@ -136,7 +136,23 @@ def _encoder(encoding: TextEncoding) -> Callable[[pa.Array], Ragged]:
         ids = pa.concat_arrays(parts)
         return Ragged.of_lengths(ids.flatten().to_numpy(), ids.value_lengths().to_numpy())
 
-    return word_cache.WordCache(encode) if encoding.by_word else encode
+    breaks = "".join(filter(partial(_always_splits_at, tokenizer), word_cache.BREAKS))
+    return word_cache.WordCache(encode, breaks) if " " in breaks else encode
+
+
+def _always_splits_at(tokenizer: Tokenizer, character: str) -> bool:
+    """Whether the tokenizer's own rules cut text wherever the word cache would for this break."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.pre_tokenizer is None or word_cache.cuts_any(added, character):
+        return False
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    probe = "".join(f"{a}{character}{b}" for a in _CHARACTER_KINDS for b in _CHARACTER_KINDS)
+    words = word_cache.split(pa.array([probe]), character)[0].to_pylist()
+    return pieces(probe) == [piece for word in words for piece in pieces(word)]
 
 
 def _by_frequency(encoded: DataFrame, dtype: str, id_count: int) -> list[int]:

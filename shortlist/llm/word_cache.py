@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +16,27 @@ SLICE_SIZE = 4 * 2**20
 # The cache starts afresh when its words and ids outgrow this.
 MAX_CACHE_BYTES = 32 * 2**20
 
+# The characters before which a word may end. Each one that is safe leaves fewer distinct words.
+BREAKS = " \n.,"
+
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
+
 
 class WordCache:
     """Applies ``encode``, which gives the ids of each word in a column, to whole texts.
 
-    A word includes the spaces before it. The result equals that of encoding the whole text for
-    any tokenizer in which no token runs from the end of a word into the following space.
+    A word starts with the break before it. The result equals that of encoding the whole text as
+    long as no token of the tokenizer runs across a place where :func:`split` cuts.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], Ragged]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[pa.Array], Ragged], breaks: str) -> None:
+        self._encode, self._breaks = encode, breaks
         self._clear()
 
     def __call__(self, texts: pa.Array) -> Ragged:
         if self._words.nbytes + self._ids.values.nbytes > MAX_CACHE_BYTES:
             self._clear()
-        words, first_words = _split(texts)
+        words, first_words = split(texts, self._breaks)
         words = pc.dictionary_encode(words)
         entries = self._entries(words.dictionary)
         return self._ids.take(entries).take(words.indices.to_numpy()).joined(first_words)
@@ -52,15 +57,24 @@ class WordCache:
         self._ids = Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, cut before each space that follows no white space, and each text's first word."""
-    content = Ragged.of_bytes(texts)
-    spaces = np.flatnonzero(content.values == ord(" "))
-    last, second, third = (content.values.take(spaces - back, mode="clip") for back in (1, 2, 3))
+def split(texts: pa.Array, breaks: str) -> tuple[pa.Array, np.ndarray]:
+    """All words, and the number of each text's first one.
+
+    A break cuts if it is white space that follows none, or punctuation after an ASCII letter.
+    """
+    content, is_break = Ragged.of_bytes(texts), np.isin(np.arange(256), [*breaks.encode()])
+    places = np.flatnonzero(is_break[content.values])
+    own, last, second, third = (content.values.take(places - n, mode="clip") for n in range(4))
     # Beyond ASCII, all white space has one of the UTF-8 lead bytes C2, E1, E2 and E3.
     may_follow_space = (last <= ord(" ")) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
     is_cut = np.zeros(len(content.values) + 1, bool)
-    is_cut[spaces[~may_follow_space]] = is_cut[content.offsets] = True
+    is_cut[places] = np.where(own <= ord(" "), ~may_follow_space, _IS_LETTER[last])
+    is_cut[content.offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = Ragged(content.values, cuts).as_binary().view(pa.string())
     return words, np.searchsorted(cuts, content.offsets)
+
+
+def cuts_any(tokens: Collection[str], breaks: str) -> bool:
+    """Whether :func:`split` would cut through one of the tokens."""
+    return len(split(pa.array(list(tokens), pa.string()), breaks)[0]) > len(tokens)
