@@ -94,12 +94,12 @@ def with_group_statistics(
     if not hot:
         return compared
 
-    oversized = hot.only(rows)
+    oversized = stored(hot.only(rows), "hot-rows") if ranked else hot.only(rows)
     totals = _totals(measures, counts or {}, lambda aggregate: aggregate, _drift_free_average)
     per_group = oversized.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
     if ranked:
         oversized = _join_ranks(oversized, key, measures)
-    oversized = oversized.join(F.broadcast(per_group), key, "left")
+    oversized = oversized.join(hot.per_key(per_group), key, "left")
     return compared.select(*map(column_named, oversized.columns)).union(oversized)
 
 

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.schema import OFFER_KEY
+from shortlist.session import stored
 from shortlist.sources.literals import literal_table
 
 MAX_GROUP_ROWS_SETTING = "spark.shortlist.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
-# Only the heaviest keys are set apart, which bounds every broadcast of them. A key that misses
-# the list holds under 1/10,000 of the rows and takes the ordinary path, which is just as exact.
-MAX_HOT_KEYS = 10_000
+# So many of the heaviest keys are broadcast. Any further hot keys stay a table.
+MAX_BROADCAST_KEYS = 10_000
+
+# So few keys are written into a filter, which reaches the Parquet scan.
+MAX_FILTER_KEYS = 32
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -32,10 +35,17 @@ class HotKeys:
 
     Null counts as a value. The object is false when there are none, so that operators can keep
     their plan simple. Which keys are listed never changes a result, only how it is computed.
+
+    Attributes:
+        listed: The heaviest keys, ready to be broadcast.
+        further: The other hot keys, if there are any.
+        is_hot: A plain condition for the rows of the hot keys, if these are few.
     """
 
     columns: tuple[str, ...]
     listed: DataFrame | None = None
+    further: DataFrame | None = None
+    is_hot: Column | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str, limit: int | None = None) -> HotKeys:
@@ -46,30 +56,47 @@ class HotKeys:
     def from_counts(cls, counts: DataFrame, *columns: str, limit: int | None = None) -> HotKeys:
         """Pick from a table that has one row per key and its ``count``."""
         limit = limit or max_group_rows(counts.sparkSession)
-        heaviest = (
-            counts.where(F.col("count") > limit)
-            .orderBy(F.desc("count"), *columns)
-            .limit(MAX_HOT_KEYS)
-            .select(
-                *[F.col(name).alias(f"_hot_{name}") for name in columns],
-                F.ceil(F.col("count") / limit).alias("_pieces"),
-            )
+        hot = counts.where(F.col("count") > limit).select(
+            *[F.col(name).alias(f"_hot_{name}") for name in columns],
+            F.ceil(F.col("count") / limit).alias("_pieces"),
         )
-        found = heaviest.collect()
+        found = hot.orderBy(F.desc("_pieces"), *hot.columns[:-1]).take(MAX_BROADCAST_KEYS + 1)
         if not found:
             return cls(columns)
-        return cls(columns, F.broadcast(literal_table(counts.sparkSession, found, heaviest.schema)))
+        heaviest = literal_table(counts.sparkSession, found[:MAX_BROADCAST_KEYS], hot.schema)
+        keys = cls(columns, F.broadcast(heaviest))
+        if len(found) > MAX_BROADCAST_KEYS:
+            further = hot.subtract(heaviest).withColumn("_unsettled", F.lit(-1))
+            return replace(keys, further=stored(further, "hot-keys"))
+        if len(found) <= MAX_FILTER_KEYS and len(columns) == 1:
+            return replace(keys, is_hot=_is_one_of(*columns, [row[0] for row in found]))
+        return keys
 
     def __bool__(self) -> bool:
         return self.listed is not None
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""
-        return rows.join(self.listed, self._matches(), "left_semi") if self else rows.limit(0)
+        if not self:
+            return rows.limit(0)
+        if self.is_hot is not None:
+            return rows.where(self.is_hot)
+        return self.with_pieces(rows).where(F.col("_pieces") > 1).drop("_pieces")
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return rows.join(self.listed, self._matches(), "left_anti") if self else rows
+        if not self:
+            return rows
+        if self.is_hot is not None:
+            return rows.where(~self.is_hot)
+        return self.with_pieces(rows).where(F.col("_pieces") == 1).drop("_pieces")
+
+    def per_key(self, summary: DataFrame) -> DataFrame:
+        """Ready a table with a row per hot key for a join to those keys' rows.
+
+        Too many for a broadcast, they are stored, which lets Spark split the join's large tasks.
+        """
+        return F.broadcast(summary) if self.further is None else stored(summary, "per-key")
 
     def colocated(self, rows: DataFrame) -> DataFrame:
         """Partition by the key if that is safe, so that later steps share one shuffle."""
@@ -79,11 +106,15 @@ class HotKeys:
         """Add ``_pieces``: into how many task-sized parts the row's key must be cut, at least 1."""
         if not self:
             return rows.withColumn("_pieces", F.lit(1).cast("bigint"))
-        return (
-            rows.join(self.listed, self._matches(), "left")
-            .drop(*[f"_hot_{name}" for name in self.columns])
-            .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
-        )
+        pieced = self._left_join(rows, self.listed)
+        if self.further is not None:
+            # The heaviest keys are settled, so their rows may pass through any task of this join.
+            scatter = F.when(F.isnull("_pieces"), -1).otherwise(F.spark_partition_id())
+            pieced = pieced.withColumn("_scatter", scatter).withColumnRenamed("_pieces", "_settled")
+            pieced = self._left_join(pieced, self.further, F.col("_scatter") == F.col("_unsettled"))
+            pieced = pieced.withColumn("_pieces", F.coalesce("_settled", "_pieces"))
+        pieced = pieced.drop("_scatter", "_settled", "_unsettled")
+        return pieced.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
 
     def join(
         self,
@@ -106,8 +137,10 @@ class HotKeys:
         copied = self.with_pieces(lookup).withColumn("_salt", every_salt).drop("_pieces")
         return salted.join(copied, [*self.columns, "_salt"], how).drop("_pieces", "_salt")
 
-    def _matches(self) -> list[Column]:
-        return [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self.columns]
+    def _left_join(self, rows: DataFrame, keys: DataFrame, *more: Column) -> DataFrame:
+        same = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self.columns]
+        joined = rows.join(keys, [*same, *more], "left")
+        return joined.drop(*[f"_hot_{name}" for name in self.columns])
 
 
 def join_lookup(
@@ -115,3 +148,13 @@ def join_lookup(
 ) -> DataFrame:
     """:meth:`HotKeys.join` with the hot keys of ``rows`` themselves."""
     return HotKeys.find(rows, *keys).join(rows, lookup, how)
+
+
+def _is_one_of(column: str, values: Sequence[object]) -> Column | None:
+    """A condition that is never null; none unless the values are plain identifiers."""
+    known = [value for value in values if value is not None]
+    if not all(isinstance(value, (int, str)) for value in known):
+        return None
+    if len(known) < len(values):
+        return F.isnull(column) | F.col(column).isin(known)
+    return F.isnotnull(column) & F.col(column).isin(known)

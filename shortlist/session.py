@@ -85,6 +85,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    if _scope.get():
+        # Spark offers no way to remove a checkpoint at a chosen time.
+        return stored(rows, "checkpoint")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -105,11 +108,17 @@ def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> Dat
 
 
 @contextmanager
-def intermediates() -> Iterator[None]:
-    """Remove the tables that are :func:`stored` within the block when it ends."""
+def intermediates() -> Iterator[ExitStack]:
+    """Remove the tables that are stored or checkpointed within the block when it ends.
+
+    To keep them longer, take them over with ``pop_all()`` of the stack that is yielded.
+    """
     with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        outer = _scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scope.reset(outer)
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

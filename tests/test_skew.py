@@ -76,14 +76,32 @@ def test_a_hot_application_is_never_in_one_task(spark):
         assert largest_partition(prepare_offers(offer_frame(spark, rows).repartition(8))) < 500
 
 
-def test_keys_beyond_the_list_of_hot_keys_are_still_placed_exactly(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+def test_hot_keys_beyond_the_broadcast_are_split_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 2)
     pairs = [(team, x) for team in range(5) for x in range(10 + team)]
     rows = literal_table(spark, pairs, "team int, x int")
-    with group_limit(spark, 3):
+    with group_limit(spark, 10):
         hot = HotKeys.find(rows, "team")
 
-    assert Counter(row.team for row in hot.only(rows).collect()) == {3: 13, 4: 14}
+    assert Counter(row.team for row in hot.only(rows).collect()) == {1: 11, 2: 12, 3: 13, 4: 14}
+    assert {row.team for row in hot.without(rows).collect()} == {0}
+    assert (hot.listed.count(), hot.further.count()) == (2, 2)
     placed = with_place(rows, ["team"], ["x"], hot).collect()
     assert sorted((row.team, row.place - 1) for row in placed) == pairs
     assert all(row.place == row.x + 1 for row in placed)
+
+
+def test_features_are_the_same_with_more_hot_applications_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    offers = offer_frame(spark, [offer(n, 1, app_id=n % 4 or None, eva=n % 7) for n in range(40)])
+    expected = prepare_offers(offers).toArrow()
+    with group_limit(spark, 5):
+        assert_same_rows(prepare_offers(offers), expected)
+
+
+@pytest.mark.parametrize("hot_keys", [[1], [None], [None, 1]])
+def test_the_hot_and_the_other_rows_make_up_the_table(spark, hot_keys):
+    rows = literal_table(spark, zip([*hot_keys * 5, None, 1, 2]), "key int")
+    hot = HotKeys.find(rows, "key", limit=3)
+    assert {row.key for row in hot.only(rows).collect()} == set(hot_keys)
+    assert {row.key for row in hot.without(rows).collect()} == {None, 1, 2} - set(hot_keys)
