@@ -71,15 +71,15 @@ def side_name(held_out: Column) -> Column:
 
 
 def grouped_by_request(offers: DataFrame, hot: HotKeys, *leading: str) -> DataFrame:
-    """Lay offers out so that each request is one run of rows in one file.
+    """Lay offers out so that each request is one run of rows when the files are read in order.
 
-    Only a hot request is cut into several runs. ``leading`` names the columns by which the
-    output will be partitioned, so that the writer keeps this order.
+    Only a hot request spans several files, which then follow one another. ``leading`` names the
+    columns by which the output will be partitioned, so that the writer keeps this order.
     """
     if hot:
         piece = F.pmod(F.xxhash64(F.spark_partition_id(), "variant_no"), "_pieces")
-        pieces = hot.with_pieces(offers).withColumn("_piece", piece)
-        together = pieces.repartition("request_id", "_piece").drop("_piece", "_pieces")
+        pieces = hot.with_pieces(offers).withColumn("_piece", piece).drop("_pieces")
+        together = pieces.repartitionByRange(*leading, "request_id", "_piece").drop("_piece")
     else:
         together = offers.repartition("request_id")
     return together.sortWithinPartitions(*leading, *OFFER_KEY)

@@ -3,14 +3,16 @@
 import json
 import math
 from collections import Counter
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow.parquet as pq
 import pytest
 
 from shortlist.operators.splits import exact_holdout, fold_number, stable_holdout
 from shortlist.plans import splits
-from tests.support import group_limit, read_rows, sample_dir
+from shortlist.schema import HOLDOUT_SCORES, TRAIN_OFFERS
+from tests.builders import offer, score, write_rows
+from tests.support import group_limit, read_rows, sample_dir, session_setting
 
 
 def requests(spark, count):
@@ -22,9 +24,13 @@ def members(rows, condition):
 
 
 def runs_of_requests(folder):
-    """How many separate runs of rows each request has in the folder's files."""
-    columns = (pq.ParquetFile(p).read()["request_id"] for p in folder.rglob("*.parquet"))
-    return Counter(request for column in columns for request, _ in groupby(column.to_pylist()))
+    """How many separate runs of rows each request has when the folder's files are read in order."""
+    return Counter(request for request, _ in groupby(chain(*requests_by_file(folder))))
+
+
+def requests_by_file(folder):
+    paths = sorted(folder.rglob("*.parquet"))
+    return [pq.ParquetFile(path).read()["request_id"].to_pylist() for path in paths]
 
 
 @pytest.mark.parametrize(
@@ -103,7 +109,7 @@ def test_training_sets_lose_no_row_and_keep_requests_together(spark, odd_dir, tm
     assert {r.request_id: r.group_size for r in found} == Counter(o["request_id"] for o in offers)
     assert all((row.deals, row.feature_count) == (deals[row.request_id], 60) for row in found)
     assert Counter(row.side for row in found) == {"fit": 48, "holdout": 12}
-    assert all(runs[row.request_id] == 1 for row in found if row.group_size <= limit)
+    assert all(runs[row.request_id] == 1 for row in found)
     for side in ("fit", "holdout"):
         columns = pq.read_table(tmp_path / "examples" / f"side={side}").column_names
         assert columns == ["request_id", "is_deal", *features]
@@ -112,3 +118,22 @@ def test_training_sets_lose_no_row_and_keep_requests_together(spark, odd_dir, tm
 def test_held_out_offers_are_written_by_request(spark, odd_dir, tmp_path):
     splits.held_out_offers(spark, odd_dir, str(tmp_path))
     assert set(runs_of_requests(tmp_path / "offers").values()) == {1}
+
+
+@pytest.mark.parametrize(
+    ("plan", "table"), [
+        (splits.build_training_sets, "examples"),
+        (splits.held_out_offers, "offers"),
+    ]
+)
+def test_a_hot_request_is_one_run_that_no_task_holds_whole(spark, tmp_path, plan, table):
+    offers = [offer(n, variant) for n in range(60) for variant in range(900 if n == 30 else 5)]
+    write_rows(tmp_path, HOLDOUT_SCORES, [score("m", n, 1, 0.0) for n in range(60)])
+    with (
+        group_limit(spark, 100),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        plan(spark, write_rows(tmp_path, TRAIN_OFFERS, offers), str(tmp_path))
+
+    assert runs_of_requests(tmp_path / table) == dict.fromkeys(range(60), 1)
+    assert max(own.count(30) for own in requests_by_file(tmp_path / table)) < 450
