@@ -44,7 +44,7 @@ class RankerModel:
     """Trees by rising round number, and what is known of how they were fitted.
 
     Attributes:
-        dictionaries: For each text feature, the training values that the trees can tell apart.
+        dictionaries: For each text feature, all values that the training offers have.
         encodings: Applied to prepared offers before they are scored.
         history: Mean NDCG of the fit and the held-out side after every round that was run.
         trained_on: The fingerprint of the training set.
@@ -65,6 +65,11 @@ class RankerModel:
         """The trees in the form in which they are sent to the executors."""
         return Scorer(list(self.trees.values()))
 
+    @property
+    def depth(self) -> int:
+        """The most splits above any leaf."""
+        return max(node.node_no for tree in self.trees.values() for node in tree).bit_length() - 1
+
     def transform(self, prepared: DataFrame, output: str = "score") -> DataFrame:
         """Add each prepared offer's raw score: higher is better, and it is no probability."""
         if self.encodings is None:
@@ -92,7 +97,8 @@ class RankerModel:
     @staticmethod
     def is_saved(spark: SparkSession, store: str, name: str) -> bool:
         """Whether :meth:`save` has completed for a model of this name."""
-        return files.exists(spark, files.child(_folder(store, name), _DESCRIPTION))
+        folder = files.readable(spark, _folder(store, name))
+        return folder is not None and files.exists(spark, files.child(folder, _DESCRIPTION))
 
     @classmethod
     def load(cls, spark: SparkSession, store: str, name: str) -> RankerModel:
@@ -101,7 +107,7 @@ class RankerModel:
             return cls.from_table(Source(store).read(spark, RANKER_TREES), name)
         if not cls.is_saved(spark, store, name):
             raise ModelError(f"No model named {name!r} is saved in {store}")
-        folder = _folder(store, name)
+        folder = files.readable(spark, _folder(store, name))
         table = Source(files.child(folder, _TREES)).read(spark, RANKER_TREES)
         saved = files.read_json(spark, files.child(folder, _DESCRIPTION))
         saved["history"] = [RoundScore(*score) for score in saved["history"]]

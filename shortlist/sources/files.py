@@ -135,14 +135,38 @@ def staging(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
 def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
     """Rename finished output to ``target``.
 
-    Whatever was there is set aside in ``_replaced`` next to it, never deleted.
+    Whatever was there is set aside in ``_replaced`` next to it, never deleted. If the new output
+    cannot follow, the earlier one is put back, or after a hard stop found by :func:`readable`.
     """
-    system, location = _locate(spark, target)
-    if system.exists(location):
-        shelf = child(_parent(spark, target), REPLACED_FOLDER)
-        system.mkdirs(_locate(spark, shelf)[1])
-        _rename(spark, target, child(shelf, f"{location.getName()}-{uuid.uuid4().hex}"))
-    _rename(spark, staged, target)
+    restore(spark, target)
+    if not exists(spark, target):
+        _rename(spark, staged, target)
+        return
+    outgoing = _outgoing(spark, target)
+    system, location = _locate(spark, outgoing)
+    system.mkdirs(location.getParent())
+    _shelve(spark, outgoing)
+    _rename(spark, target, outgoing)
+    try:
+        _rename(spark, staged, target)
+    except Exception:
+        restore(spark, target)
+        raise
+    _shelve(spark, outgoing)
+
+
+def readable(spark: SparkSession, target: str) -> str | None:
+    """Where the latest whole output for ``target`` lies, even if a writer stopped replacing it."""
+    if exists(spark, target):
+        return target
+    # A writer that is still running may complete the replacement in between.
+    return next((path for path in (_outgoing(spark, target), target) if exists(spark, path)), None)
+
+
+def restore(spark: SparkSession, target: str) -> None:
+    """Put back the output that a stopped writer had set aside. Only the next writer may do so."""
+    if (found := readable(spark, target)) and found != target:
+        _rename(spark, found, target)
 
 
 @contextmanager
@@ -154,6 +178,16 @@ def replacing(spark: SparkSession, target: str) -> Iterator[str]:
         move_into_place(spark, staged, target)
 
 
+def _outgoing(spark: SparkSession, target: str) -> str:
+    name = _locate(spark, target)[1].getName()
+    return child(_parent(spark, target), REPLACED_FOLDER, name)
+
+
+def _shelve(spark: SparkSession, outgoing: str) -> None:
+    if exists(spark, outgoing):
+        _rename(spark, outgoing, f"{outgoing}-{uuid.uuid4().hex}")
+
+
 def _parent(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     return system.makeQualified(location).getParent().toString()
