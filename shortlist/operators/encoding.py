@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -87,13 +88,21 @@ class CategoryDictionary:
             lists[f"{column}_hot"] = F.coalesce(marked, F.array_repeat(zero, length))
         return self.encode(rows, columns).withColumns(lists)
 
-    def categories(self, column: str, at_most: int) -> list[str]:
-        """The column's values in the order of their codes, if they are few enough to collect."""
-        size = self._size_of(column)
-        if size.categories > at_most or size.bytes > MAX_BROADCAST_BYTES:
-            raise ValueError(f"Column {column} has too many values to list: {size.categories}")
-        entries = self._entries_of(column).select("code", "category").collect()
-        return [category for _, category in sorted(entries)]
+    def as_lists(self, columns: Sequence[str], at_most: float = math.inf) -> dict[str, list[str]]:
+        """Each column's values in the order of their codes; never only some of them.
+
+        Fails if a column has more than ``at_most``, or if all together are too large to collect.
+        """
+        sizes = {column: self._size_of(column) for column in columns}
+        counts = {column: size.categories for column, size in sizes.items()}
+        too_large = sum(size.bytes for size in sizes.values()) > MAX_BROADCAST_BYTES
+        if too_large or max(counts.values(), default=0) > at_most:
+            raise ValueError(f"These columns have too many values to list: {counts}")
+        lists: dict[str, list[str]] = {column: [] for column in columns}
+        entries = self.entries.where(F.col("name_cols").isin(*columns)).toArrow().sort_by("code")
+        for entry in entries.to_pylist():
+            lists[entry["name_cols"]].append(entry["category"])
+        return lists
 
     def _entries_of(self, column: str) -> DataFrame:
         return self.entries.where(F.col("name_cols") == column)
@@ -131,10 +140,13 @@ class DeclaredEncodings:
         offers: DataFrame,
         orders: Mapping[str, Sequence[str]] = CATEGORY_ORDERS,
         unordered: Sequence[str] = UNORDERED_CATEGORIES,
+        max_one_hot: int = MAX_ONE_HOT_FEATURES,
     ) -> DeclaredEncodings:
-        """Learn the values of the unordered columns; fails if they are too many for columns."""
+        """Learn the values of the unordered columns; fails if one has over ``max_one_hot``."""
+        if not unordered:
+            return cls(orders, {})
         dictionary = CategoryDictionary.fit(offers, unordered)
-        return cls(orders, {c: dictionary.categories(c, MAX_ONE_HOT_FEATURES) for c in unordered})
+        return cls(orders, dictionary.as_lists(unordered, max_one_hot))
 
     def apply(self, offers: DataFrame) -> DataFrame:
         """The offers with the encoded columns in place of the text ones."""

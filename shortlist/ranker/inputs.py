@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shortlist.functions.numeric import column_named
 
+# Up to this many values, searching them in the JVM is cheaper than sending the text to Python.
+_SHORT_LIST = 64
 
-def text_code(name: str, listed: Iterable[str]) -> Column:
-    """The text's place in ``listed`` from 1, or 0 if it is not there, so that no text is sent."""
+
+def text_input(name: str, listed: Collection[str]) -> Column:
+    """A text column in the form that :func:`text_codes` takes."""
+    if len(listed) > _SHORT_LIST:
+        return column_named(name)
     return F.array_position(F.lit(list(listed)).cast("array<string>"), column_named(name))
 
 
+def text_codes(column: pa.Array, listed: Collection[str]) -> np.ndarray:
+    """Each text's place in ``listed`` from 1; 0 if it is not there, and -1 if it is missing."""
+    if pa.types.is_integer(column.type):
+        return column.fill_null(-1).to_numpy()
+    places = pc.index_in(column, pa.array(list(listed), column.type)).fill_null(-1).to_numpy()
+    return np.where(column.is_null(), -1, places + 1)
+
+
 def finite_values(column: pa.Array) -> np.ndarray:
     """A numeric column as doubles, with NaN for what is null or not finite.
 

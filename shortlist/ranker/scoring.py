@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.numeric import column_named
 from shortlist.operators.features import model_features
-from shortlist.ranker.inputs import finite_values, text_code
+from shortlist.ranker.inputs import finite_values, text_codes, text_input
 from shortlist.session import ship_package
 
 
@@ -86,16 +86,16 @@ class Scorer:
         def score_offers(*columns: pa.Array) -> pa.Array:
             return pa.array(sum(self._leaf_values(columns)))
 
-        return score_offers(*self._inputs(offers))
+        return score_offers(*self.inputs(offers))
 
     def score_by_round(self, offers: DataFrame) -> Column:
         """An array with the offer's score after each tree."""
 
         @F.arrow_udf("array<double>")
         def score_offers_by_round(*columns: pa.Array) -> pa.Array:
-            return _as_lists(np.cumsum(list(self._leaf_values(columns)), axis=0))
+            return as_lists(np.cumsum(list(self._leaf_values(columns)), axis=0))
 
-        return score_offers_by_round(*self._inputs(offers))
+        return score_offers_by_round(*self.inputs(offers))
 
     def score_without(self, offers: DataFrame, blanked: Sequence[Collection[str]]) -> Column:
         """An array with the offer's score for each set of features that is made missing."""
@@ -103,16 +103,17 @@ class Scorer:
 
         @F.arrow_udf("array<double>")
         def score_offers_without(*columns: pa.Array) -> pa.Array:
-            missing = pa.nulls(len(columns[0]), pa.float64())
+            missing = pa.nulls(len(columns[0]), pa.int64())
             variants = (
                 [missing if name in gone else c for c, name in zip_longest(columns, names)]
                 for gone in blanked
             )
-            return _as_lists(np.array([sum(self._leaf_values(inputs)) for inputs in variants]))
+            return as_lists(np.array([sum(self._leaf_values(inputs)) for inputs in variants]))
 
-        return score_offers_without(*self._inputs(offers))
+        return score_offers_without(*self.inputs(offers))
 
-    def _inputs(self, offers: DataFrame) -> list[Column]:
+    def inputs(self, offers: DataFrame) -> list[Column]:
+        """The columns that the trees read, after checking that the offers have them."""
         kinds, known = dict(offers.dtypes), model_features(offers)
         for name in [*self._numbers, *self._texts]:
             if name not in known:
@@ -121,10 +122,28 @@ class Scorer:
                 raise ModelError(f"The model's splits on {name} do not suit a {kinds[name]} column")
         ship_package(offers.sparkSession)
 
-        inputs = [*map(column_named, self._numbers), *starmap(text_code, self._texts.items())]
+        inputs = [*map(column_named, self._numbers), *starmap(text_input, self._texts.items())]
         # Trees that are lone leaves use no feature, but a UDF needs at least one input.
         return inputs or [F.lit(0)]
 
+    def leaves(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+        """For each tree, where among its sorted nodes a batch of :meth:`inputs` ends."""
+        offers, fixed = np.arange(len(columns[0])), 2 * len(self._numbers)
+        inputs = np.zeros((fixed + max(len(t.text_splits) for t in self._trees), len(offers)))
+        for position, values in enumerate(map(finite_values, columns[: len(self._numbers)])):
+            inputs[2 * position] = np.fmin(values, np.inf)
+            inputs[2 * position + 1] = np.fmax(values, -np.inf)
+        codes = [*map(text_codes, columns[len(self._numbers) :], self._texts.values())]
+
+        for tree in self._trees:
+            for row, (feature, goes_right) in enumerate(tree.text_splits, fixed):
+                inputs[row] = goes_right.take(codes[feature])
+            starts, node = tree.row * len(offers), np.zeros(len(offers), np.intp)
+            for _ in range(tree.depth):
+                right = inputs.take(starts.take(node) + offers) > tree.threshold.take(node)
+                node = tree.left.take(node) + right
+            yield node
+
     def _flatten(self, tree: Tree) -> _FlatTree:
         nodes = sorted(tree, key=lambda node: node.node_no)
         index = {node.node_no: position for position, node in enumerate(nodes)}
@@ -153,24 +172,10 @@ class Scorer:
         return _FlatTree(depth, *map(np.array, zip(*steps)), text_splits)
 
     def _leaf_values(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
-        offers, fixed = np.arange(len(columns[0])), 2 * len(self._numbers)
-        inputs = np.zeros((fixed + max(len(t.text_splits) for t in self._trees), len(offers)))
-        for position, values in enumerate(map(finite_values, columns[: len(self._numbers)])):
-            inputs[2 * position] = np.fmin(values, np.inf)
-            inputs[2 * position + 1] = np.fmax(values, -np.inf)
-        codes = [c.fill_null(-1).to_numpy().astype(np.intp) for c in columns[len(self._numbers) :]]
-
-        for tree in self._trees:
-            for row, (feature, goes_right) in enumerate(tree.text_splits, fixed):
-                inputs[row] = goes_right.take(codes[feature])
-            starts, node = tree.row * len(offers), np.zeros(len(offers), np.intp)
-            for _ in range(tree.depth):
-                right = inputs.take(starts.take(node) + offers) > tree.threshold.take(node)
-                node = tree.left.take(node) + right
-            yield tree.value.take(node)
+        return (tree.value.take(node) for tree, node in zip(self._trees, self.leaves(columns)))
 
 
-def _as_lists(scores: np.ndarray) -> pa.Array:
+def as_lists(scores: np.ndarray) -> pa.Array:
     """One list per offer, from a matrix with a row per scoring."""
     starts = np.arange(0, scores.size + 1, len(scores), dtype=np.int32)
     return pa.ListArray.from_arrays(starts, scores.T.ravel())

@@ -8,9 +8,6 @@ from dataclasses import dataclass
 # A tree's histograms double with every level; this keeps them to some hundred megabytes.
 DEEPEST_TREE = 12
 
-# Training optimises NDCG at this cutoff, twice the length that a list of offers should reach.
-OBJECTIVE_CUTOFF = 100
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -28,10 +25,6 @@ class BoostingSettings:
         patience: If set, training ends after this many rounds without a better holdout NDCG,
             and the best round is kept. Otherwise held-out labels have no effect on the model.
         k: The cutoff of the NDCG that is tracked.
-        overlap_trees: Start a new tree on every pass over the data, while earlier ones are still
-            growing, so that a round costs one pass instead of ``max_depth``. Upper splits are
-            then proposed from the gradients and row samples of the rounds just before. Which
-            splits are kept, and all leaf values, always come from those of the tree's own round.
     """
 
     rounds: int
@@ -47,7 +40,6 @@ class BoostingSettings:
     patience: int | None = None
     k: int = 5
     seed: int = 42
-    overlap_trees: bool = True
 
     def __post_init__(self) -> None:
         in_range = {
@@ -62,7 +54,7 @@ class BoostingSettings:
             "l1": self.l1 >= 0,
             "l2": self.l2 >= 0,
             "patience": self.patience is None or self.patience >= 1,
-            "k": 1 <= self.k <= OBJECTIVE_CUTOFF,
+            "k": self.k >= 1,
             "seed": self.seed >= 0,
         }
         for name, valid in in_range.items():

@@ -9,26 +9,29 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shortlist.functions.lists import RequestLists
+from shortlist.operators import encoding
 from shortlist.operators.evaluation import hot_requests
-from shortlist.ranker import boosting, training_set
+from shortlist.operators.gradients import lambda_gradients
+from shortlist.ranker import boosting, objective, training_set
 from shortlist.ranker.binning import FeatureBins
 from shortlist.ranker.boosting import fit_ranker
+from shortlist.ranker.passes import Round
 from shortlist.ranker.progress import ResumeError
-from shortlist.ranker.settings import OBJECTIVE_CUTOFF, BoostingSettings
+from shortlist.ranker.settings import DEPTHWISE, LEAFWISE, BoostingSettings
 from shortlist.ranker.stopping import early_stop
 from shortlist.ranker.training_set import TrainingSet
 from shortlist.sources.literals import literal_table
 from tests.support import group_limit, mean_ndcg
 
 COLUMNS = "request_id bigint, variant_no int, is_deal int, part int, a double, b int, kind string"
-PLAIN = BoostingSettings(rounds=4, learning_rate=0.3, max_depth=3, l2=1.0, overlap_trees=False)
-SAMPLED = replace(
-    PLAIN, rounds=12, row_share=0.7, feature_share=0.7, min_leaf_rows=9, overlap_trees=True
-)
+PLAIN = BoostingSettings(rounds=4, learning_rate=0.3, max_depth=3, l2=1.0)
+SAMPLED = replace(PLAIN, rounds=12, row_share=0.7, feature_share=0.7, min_leaf_rows=9)
+STUMP = replace(PLAIN, rounds=1, max_depth=1)
 
 
 def made_up_offers():
-    """Deals favour a high ``a``, a low ``b`` and two kinds. Two requests exceed the cutoff."""
+    """Deals favour a high ``a``, a low ``b`` and two kinds. Two requests are very long."""
     rng, rows = np.random.default_rng(0), []
     for request in range(200):
         for variant in range(260 if request < 2 else rng.integers(1, 9)):
@@ -67,14 +70,14 @@ def sampled_model(data):
 
 @pytest.fixture
 def passes(monkeypatch):
-    """The number of finished rounds at the start of each pass that is run."""
-    seen, run_pass = [], boosting._run_pass
+    """The number of finished rounds at the start of each round that is run."""
+    seen, run_round = [], boosting._run_round
 
-    def counted(blocks, progress, *rest):
-        seen.append(len(progress.finished))
-        run_pass(blocks, progress, *rest)
+    def counted(offers, progress, *rest):
+        seen.append(len(progress.trees))
+        run_round(offers, progress, *rest)
 
-    monkeypatch.setattr(boosting, "_run_pass", counted)
+    monkeypatch.setattr(boosting, "_run_round", counted)
     return seen
 
 
@@ -83,7 +86,7 @@ def plain_gradients(rows, scores):
     for index in sorted(range(len(rows)), key=lambda i: (-scores[i], rows[i].variant_no)):
         requests[rows[index].request_id].append(index)
     for ranked in requests.values():
-        worth = [(p < OBJECTIVE_CUTOFF) / math.log2(p + 2) for p in range(len(ranked))]
+        worth = [1 / math.log2(p + 2) for p in range(len(ranked))]
         ideal = sum(worth[: sum(rows[index].is_deal for index in ranked)])
         for (i, worth_i), (j, worth_j) in product(zip(ranked, worth), repeat=2):
             if rows[i].is_deal > rows[j].is_deal:
@@ -93,28 +96,41 @@ def plain_gradients(rows, scores):
     return pulls
 
 
+def random_choices(rows, settings, number):
+    """The mask of the rows and the positions of the features that a round draws."""
+    this, positions = Round(settings, 1, number, 2), np.arange(len(rows))
+    part, draw = np.array([(row.part, row.draw) for row in rows]).T
+    sample = this.sample(np.zeros((2, len(rows))), part, draw.astype(np.uint64), positions)
+    return np.isin(positions, sample.pulls), this.features
+
+
 def plain_scores(rows, settings):
-    """Grow each tree one leaf at a time, trying every threshold on the raw values."""
+    """Grow each tree one leaf at a time, trying every threshold on the raw values.
+
+    Of tests that divide the sample alike, the lowest threshold wins, with missing values right.
+    """
     values = np.array([(row.a, row.b) for row in rows], float).T
     fit, scores = np.array([row.part == 0 for row in rows]), np.zeros(len(rows))
-    tests = [
-        (column <= threshold) | (np.isnan(column) & missing_left)
-        for column in values
-        for threshold in np.unique(column)
-        for missing_left in (False, True)
-    ]
 
     def step_and_merit(members):
-        g, h = pulls[members & fit].sum(axis=0)
+        g, h = pulls[members & drawn].sum(axis=0)
         g = math.copysign(max(abs(g) - settings.l1, 0), g)
-        allowed = h >= settings.min_leaf_hessian and (members & fit).sum() >= settings.min_leaf_rows
+        count = (members & drawn).sum()
+        allowed = h >= settings.min_leaf_hessian and count >= settings.min_leaf_rows
         return -g / (h + settings.l2), g * g / (h + settings.l2) if allowed else -math.inf
 
     def gain(members, left):
         sides = step_and_merit(members & left)[1] + step_and_merit(members & ~left)[1]
         return sides - step_and_merit(members)[1]
 
-    for _ in range(settings.rounds):
+    for number in range(1, settings.rounds + 1):
+        drawn, features = random_choices(rows, settings, number)
+        tests = [
+            (column <= threshold) | (np.isnan(column) & missing_left)
+            for missing_left in (False, True)
+            for column in values[features]
+            for threshold in np.unique(column)
+        ]
         pulls, leaves = plain_gradients(rows, scores), [(0, np.ones(len(rows), bool))]
         while len(leaves) < (settings.max_leaves or math.inf):
             options = [
@@ -123,7 +139,7 @@ def plain_scores(rows, settings):
                 for test, left in enumerate(tests)
                 if depth < settings.max_depth
             ]
-            best, leaf, test = max(options, default=(0, 0, 0))
+            best, leaf, test = max(options, key=lambda option: option[0], default=(0, 0, 0))
             if best <= 0:
                 break
             depth, members = leaves.pop(leaf)
@@ -138,17 +154,20 @@ def plain_scores(rows, settings):
     [
         replace(PLAIN, min_leaf_hessian=2.0),
         replace(PLAIN, max_depth=4, max_leaves=6, min_leaf_rows=40, l1=0.3),
+        replace(DEPTHWISE, rounds=4),
+        replace(LEAFWISE, rounds=3, patience=None),
     ],
-    ids=["level by level", "best leaf first"],
+    ids=["level by level", "best leaf first", "depth-wise preset", "leaf-wise preset"],
 )
 def test_scores_equal_those_of_the_plain_algorithm(offers, numeric_data, settings):
-    rows = fit_ranker(numeric_data, "m", settings).transform(offers).collect()
+    scored = fit_ranker(numeric_data, "m", settings).transform(offers)
+    rows = scored.withColumn("draw", F.xxhash64("request_id", "variant_no")).collect()
     found = [row.score for row in rows if row.part == 0]
     assert found == pytest.approx(plain_scores(rows, settings), abs=1e-3)
 
 
-def test_overlapping_trees_still_take_newton_steps_on_current_gradients(offers, numeric_data):
-    model = fit_ranker(numeric_data, "m", replace(PLAIN, overlap_trees=True, min_leaf_hessian=2.0))
+def test_every_tree_takes_newton_steps_on_its_own_rounds_gradients(offers, numeric_data):
+    model = fit_ranker(numeric_data, "m", replace(PLAIN, min_leaf_hessian=2.0))
     fit = offers.where("part = 0")
     rows = fit.withColumn("scores", model.scorer.score_by_round(fit)).collect()
     scores = np.array([[0.0, *row.scores] for row in rows]).T
@@ -161,9 +180,31 @@ def test_overlapping_trees_still_take_newton_steps_on_current_gradients(offers,
             assert h >= 2.0 and step == pytest.approx(-0.3 * g / (h + 1), abs=1e-3)
 
 
-def test_overlapping_makes_a_round_cost_one_pass(data, passes):
-    fit_ranker(data, "m", SAMPLED)
-    assert len(passes) == SAMPLED.rounds + SAMPLED.max_depth
+def test_a_level_costs_one_pass_that_sums_half_of_its_nodes(data, monkeypatch):
+    asked, add_up = [], boosting._add_up
+
+    def recorded(samples, work):
+        asked.append(len(work.nodes))
+        return add_up(samples, work)
+
+    monkeypatch.setattr(boosting, "_add_up", recorded)
+    fit_ranker(data, "m", replace(PLAIN, rounds=2))
+    assert asked == [1, 1, 2, 1, 1, 2, 1]
+
+
+def test_a_long_request_has_the_gradients_of_the_batch_operator(spark, monkeypatch):
+    monkeypatch.setattr(objective, "_PAIRS_AT_ONCE", 1000)
+    rng = np.random.default_rng(1)
+    deal, score = rng.random(260) < 0.1, -np.sort(rng.normal(size=260))
+    rows = [(1, n, int(deal[n]), score[n], n + 1) for n in range(260)]
+    placed = literal_table(
+        spark, rows, "request_id int, variant_no int, is_deal int, score double, place int"
+    )
+    expected = lambda_gradients(placed, hot_requests(placed)).orderBy("place").toArrow()
+    gradient, hessian = objective.gradients(RequestLists(np.zeros(260, int), deal), deal, score)
+
+    assert gradient == pytest.approx(expected["gradient"].to_numpy(), abs=1e-12)
+    assert hessian == pytest.approx(expected["hessian"].to_numpy(), abs=1e-12)
 
 
 def test_the_history_is_the_ndcg_of_scoring_raw_offers(offers, sampled_model):
@@ -177,40 +218,69 @@ def test_the_history_is_the_ndcg_of_scoring_raw_offers(offers, sampled_model):
 
 def test_text_is_split_into_unordered_sets(offers):
     with build(offers.dropna(), ["kind"]) as kinds:
-        root = fit_ranker(kinds, "m", replace(PLAIN, rounds=1, max_depth=1)).trees[1][0]
+        root = fit_ranker(kinds, "m", STUMP).trees[1][0]
     assert root.categories == ["q", "t"]
 
 
-def test_rare_and_unseen_text_shares_the_last_bin(spark):
-    rows = literal_table(spark, [(t,) for t in [*"bbbaacd", None]], "text string")
-    bins = FeatureBins.fit(rows, ["text"], width=4)
-    found = {text: code[0] for text, code in rows.select("text", bins.encoded()).collect()}
-    assert found == {None: 0, "a": 1, "b": 2, "c": 3, "d": 3}
+def test_the_rarest_of_300_categories_is_learned_and_all_are_kept(spark):
+    kinds = [f"kind {n:03}" for n in range(300)]
+    common = [(n, v, 0, 0, None, None, kind) for n, kind in enumerate(kinds[1:]) for v in range(3)]
+    bought = [(n, 9, 1, 0, None, None, kinds[0]) for n in range(2)]
+    offers = literal_table(spark, [*common, *bought], COLUMNS)
+    with build(offers, ["kind"]) as data:
+        model = fit_ranker(data, "m", STUMP)
+    unseen = offers.limit(1).withColumn("kind", F.lit("unseen"))
+
+    assert model.dictionaries == {"kind": kinds} and model.trees[1][0].categories == kinds[:1]
+    scored = model.transform(offers.union(unseen)).collect()
+    assert all((row.score > 0) == (row.kind == kinds[0]) for row in scored)
+
+
+def test_a_dictionary_that_cannot_be_sent_is_refused_rather_than_cut(offers, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_BROADCAST_BYTES", 100)
+    with pytest.raises(ValueError, match="too many values"):
+        FeatureBins.fit(offers, ["kind"])
+
+
+def test_a_feature_with_a_tiny_spread_is_split(spark):
+    rows = [(0, n, int(n >= 12), 0, 55.75 + n / 1000, None, None) for n in range(20)]
+    with build(literal_table(spark, rows, COLUMNS), ["a"]) as data:
+        assert fit_ranker(data, "m", STUMP).trees[1][0].threshold == pytest.approx(55.7615)
+
+
+def test_up_to_255_numbers_get_a_bin_each_and_no_feature_more_than_it_needs(spark):
+    rows = spark.range(255).selectExpr("20250101 + id AS day", "id % 2 AS flag")
+    bins = FeatureBins.fit(rows, ["day", "flag"])
+    assert bins.widths.tolist() == [256, 3]
+    assert {code[0] for (code,) in rows.select(bins.encoded()).collect()} == set(range(1, 256))
 
 
 def test_hot_requests_repeats_and_many_partitions_give_the_very_same_model(
-    spark, offers, data, sampled_model, monkeypatch
+    spark, offers, data, monkeypatch
 ):
     monkeypatch.setattr(training_set, "ROWS_PER_BLOCK", 64)
     monkeypatch.setattr(training_set, "MAX_BLOCKS_PER_TASK", 3)
     monkeypatch.setattr(boosting, "FAN_IN", 4)
+    monkeypatch.setattr(boosting, "REFRESH_EVERY_ROUNDS", 2)
+    settings = replace(SAMPLED, rounds=4)
     with group_limit(spark, 50), build(offers.union(offers.limit(300)).repartition(5)) as spread:
-        assert spread.has_hot_requests
+        assert spread.hot_offers.count() == 520
         assert spread.blocks.map(lambda block: len(block.score)).max() < 130
         assert spread.fingerprint == data.fingerprint
-        assert fit_ranker(spread, "m", SAMPLED) == sampled_model
+        assert fit_ranker(spread, "m", settings) == fit_ranker(data, "m", settings)
 
 
 def test_losing_all_cached_blocks_changes_nothing(offers, sampled_model, monkeypatch):
     monkeypatch.setattr(boosting, "REFRESH_EVERY_ROUNDS", 2)
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY_REFRESHES", 1)
-    scan = boosting._ScoredBlocks.scan
+    add_up = boosting._add_up
 
-    def scan_after_loss(blocks, progress):
-        blocks._blocks.unpersist(blocking=True)
-        return scan(blocks, progress)
+    def add_up_after_loss(samples, work):
+        for cached in samples.context._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return add_up(samples, work)
 
-    monkeypatch.setattr(boosting._ScoredBlocks, "scan", scan_after_loss)
+    monkeypatch.setattr(boosting, "_add_up", add_up_after_loss)
     with build(offers) as fragile:
         assert fit_ranker(fragile, "m", SAMPLED) == sampled_model
 
@@ -252,17 +322,17 @@ def test_a_restart_repeats_no_stored_round(data, sampled_model, passes, tmp_path
     assert passes == []
 
 
-def test_a_crash_loses_only_the_pass_that_was_running(data, sampled_model, passes, tmp_path):
-    grow = boosting.grow
+def test_a_crash_loses_only_the_round_that_was_running(data, sampled_model, passes, tmp_path):
+    grow = boosting.Grower.grow
 
-    def crash_in_the_eighth_round(tree, *rest):
+    def crash_in_the_eighth_round(*arguments):
         if passes[-1] == 7:
             raise RuntimeError("crashed")
-        return grow(tree, *rest)
+        return grow(*arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="crashed"):
         patch.setattr(boosting, "SAVE_EVERY_SECONDS", 0)
-        patch.setattr(boosting, "grow", crash_in_the_eighth_round)
+        patch.setattr(boosting.Grower, "grow", crash_in_the_eighth_round)
         fit_ranker(data, "m", SAMPLED, progress_dir=str(tmp_path))
     passes.clear()
 

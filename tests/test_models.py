@@ -8,6 +8,7 @@ from shortlist.plans.saved_models import saved_model_stopping_curve
 from shortlist.ranker import model as model_module
 from shortlist.ranker.model import RankerModel
 from shortlist.ranker.scoring import ModelError, Node
+from shortlist.sources import files
 from shortlist.sources.literals import literal_table
 
 
@@ -74,6 +75,31 @@ def test_models_are_saved_side_by_side_and_come_back_equal(spark, tmp_path):
         assert RankerModel.load(spark, str(tmp_path), model.name) == model
 
 
+@pytest.mark.parametrize("stop", [OSError, KeyboardInterrupt], ids=["failure", "hard stop"])
+def test_a_stop_between_the_two_renames_keeps_the_earlier_model(spark, tmp_path, stop):
+    earlier, later, store, rename = stump("x", 1.0), stump("x", 2.0), str(tmp_path), files._rename
+    earlier.save(spark, store)
+
+    def stop_before_the_second(session, source, target):
+        if target == f"{store}/m" and "_staging" in source:
+            raise stop
+        rename(session, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(stop):
+        patch.setattr(files, "_rename", stop_before_the_second)
+        later.save(spark, store)
+    assert (tmp_path / "m").exists() == (stop is OSError)
+    assert RankerModel.load(spark, store, "m") == earlier
+
+    later.save(spark, store)
+    assert RankerModel.load(spark, store, "m") == later
+
+
+def test_a_split_on_very_many_categories(spark):
+    model = stump("x", categories=[str(n) for n in range(500)], missing_left=True)
+    assert scores(spark, model, ["0", "499", "500", None], "string") == [-1, -1, 1, -1]
+
+
 def test_absent_and_oversized_models_are_refused(spark, odd_dir, tmp_path, monkeypatch):
     table = f"{odd_dir}/ranker_trees.parquet"
     for store in (table, str(tmp_path)):
