@@ -3,37 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.operators.enrichment import VERSION
 from shortlist.operators.features import with_application_features, with_own_features
+from shortlist.operators.key_ranges import within_ranges
 from shortlist.operators.ordering import latest_rows
 from shortlist.operators.skew import MAX_BROADCAST_BYTES
 from shortlist.schema import SCORE_KEY, SNAPSHOT_KEY
+from shortlist.session import intermediates
 from shortlist.sources.batch_table import BatchTable, RowFilter
 
 _BYTES_PER_KEY = 48
 
 
-def touched_by(delivery: DataFrame, key: Sequence[str]) -> RowFilter:
+def touched_by(delivery: DataFrame, key: Sequence[str], lookup: str | None = None) -> RowFilter:
     """A filter for the stored rows whose key occurs in ``delivery``.
 
-    The keys' range is pushed to Parquet, which skips old files when a delivery is all recent.
+    The touched ranges of ``lookup``, by default the key's first column, are pushed to Parquet.
     Few keys are broadcast. Many are rebalanced, which leaves a plain shuffle on both sides of the
     join and so lets Spark split the rows of a hot key.
     """
-    keys = delivery.select(*key).distinct()
+    keys, lookup = delivery.select(*key).distinct(), lookup or key[0]
     extent = delivery.agg(
         F.approx_count_distinct(F.xxhash64(*key)).alias("keys"),
         F.max(F.octet_length(F.concat_ws("", *key))).alias("width"),
-        *[F.array(F.min(name), F.max(name)).cast("array<string>").alias(name) for name in key],
+        F.min(lookup).alias("lowest"),
+        F.max(lookup).alias("highest"),
     ).first()
-    bounds = {name: [F.lit(end).cast(kind) for end in extent[name]] for name, kind in keys.dtypes}
-    in_range = reduce(and_, (F.col(name).between(*ends) for name, ends in bounds.items()))
+    in_range = within_ranges(delivery, lookup, extent["lowest"], extent["highest"])
     is_small = extent["keys"] * (_BYTES_PER_KEY + (extent["width"] or 0)) <= MAX_BROADCAST_BYTES
     keys = keys.hint("broadcast" if is_small else "rebalance")
 
@@ -53,7 +53,8 @@ def upsert_latest(table: BatchTable, batch: str | int, rows: DataFrame, version:
     key = list(table.key)
     changes = latest_rows(rows, key, version)
     if not table.is_empty():
-        versions = table.read(touched_by(rows, key)).select(*key, F.col(version).alias("_stored"))
+        touched = table.read(touched_by(rows, key, table.lookup))
+        versions = touched.select(*key, F.col(version).alias("_stored"))
         is_newer = F.isnull("_stored") | (F.col(version) > F.col("_stored"))
         changes = changes.join(versions, key, "left").where(is_newer)
     table.commit(batch, changes.select(*rows.columns))
@@ -61,14 +62,14 @@ def upsert_latest(table: BatchTable, batch: str | int, rows: DataFrame, version:
 
 def upsert_scores(path: str, batch: str | int, exports: DataFrame) -> DataFrame:
     """Merge score exports into the table of each model's latest score per offer, and return it."""
-    table = BatchTable(exports.sparkSession, path, SCORE_KEY)
+    table = BatchTable(exports.sparkSession, path, SCORE_KEY, "request_id")
     upsert_latest(table, batch, exports.select(*SCORE_KEY, "score", "exported_at"), "exported_at")
     return table.read()
 
 
 def upsert_snapshots(path: str, batch: str | int, applicants: DataFrame) -> DataFrame:
     """Merge applicant loads into the table with one row per application and day, and return it."""
-    table = BatchTable(applicants.sparkSession, path, SNAPSHOT_KEY)
+    table = BatchTable(applicants.sparkSession, path, SNAPSHOT_KEY, "app_id")
     upsert_latest(table, batch, applicants, VERSION)
     return table.read()
 
@@ -81,7 +82,7 @@ class FeatureTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path, key=["app_id"])
+        self._table = BatchTable(spark, path, key=["app_id"], lookup="app_id")
 
     def merge(self, delivery: str, offers: DataFrame) -> None:
         """Add the offers, recomputing only their applications. A known delivery is ignored."""
@@ -91,8 +92,9 @@ class FeatureTable:
         if not self._table.is_empty():
             earlier = self._table.read(touched_by(offers, ["app_id"]))
             affected = affected.union(earlier.select(*affected.columns))
-        recomputed = with_application_features(affected)
-        self._table.commit(delivery, recomputed.withColumn("computed_in", F.lit(delivery)))
+        with intermediates():
+            recomputed = with_application_features(affected)
+            self._table.commit(delivery, recomputed.withColumn("computed_in", F.lit(delivery)))
 
     def read(self) -> DataFrame:
         """One row for every offer row delivered so far."""

@@ -2,16 +2,16 @@
 
 Each batch is one folder, written aside and renamed into place. So a batch costs only its own
 rows, a stopped writer leaves the table as it was, and a batch that is delivered again is
-recognised by its name. A table has one writer at a time.
+recognised by its folder. A small manifest names the folders to read, so none is ever listed. It
+announces a batch before that is written, and the rename commits it. A table has one writer.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,25 +23,18 @@ from shortlist.sources.tables import SchemaError
 # Reading reconciles the live folders, so they are folded together before there are more.
 MAX_LIVE_FOLDERS = 16
 
-_DESCRIPTION = "_table.json"
+_MANIFEST = "_table.json"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
-class _Folder(NamedTuple):
-    """Holds the batches numbered ``first`` to ``last``; only a single batch has a name."""
+class _Manifest(NamedTuple):
+    """``earlier`` are the folders, oldest first, that hold all batches before the ``latest``."""
 
-    first: int
-    last: int
-    batch: str = ""
-
-    @classmethod
-    def parse(cls, name: str) -> _Folder:
-        first, last, batch = name.split("-", 2)
-        return cls(int(first), int(last), batch)
-
-    def __str__(self) -> str:
-        return f"{self.first:08d}-{self.last:08d}-{self.batch}"
+    key: list[str]
+    schema: dict[str, Any]
+    earlier: list[str]
+    latest: str
 
 
 @dataclass(frozen=True)
@@ -50,94 +43,102 @@ class BatchTable:
 
     The key need not be unique, so a batch can replace whole groups. Rows with a null in the key,
     and all rows of a table without a key, are only ever appended. The first batch fixes the
-    table's key and columns.
+    table's key and columns. Rows are stored in the order of ``lookup``, the column by which later
+    batches look them up, so that these can skip most of the table.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
+    lookup: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> BatchTable:
         """An existing table, with the key that it was written with."""
-        return cls(spark, path, files.read_json(spark, files.child(path, _DESCRIPTION))["key"])
+        return cls(spark, path, cls(spark, path)._existing_manifest().key)
 
     def is_empty(self) -> bool:
         """Whether no batch has been committed yet."""
-        return not self._folders()
+        return not self._live_folders(self._manifest())
 
     def has(self, batch: str | int) -> bool:
         """Whether a batch of this name has been committed."""
-        return self._folder_of(batch) is not None
+        return files.exists(self.spark, self._path_of(_folder_of(batch)))
 
     def commit(self, batch: str | int, rows: DataFrame) -> None:
         """Add the rows as the named batch, unless that batch is already there."""
         if self.has(batch):
             return
-        live = self._live_folders()
-        if live:
-            self._check_fits(rows)
+        manifest = self._manifest()
+        if live := self._live_folders(manifest):
+            self._check_fits(manifest, rows)
         else:
-            description = {"key": list(self.key), "schema": rows.schema.jsonValue()}
-            files.write_json(self.spark, files.child(self.path, _DESCRIPTION), description)
+            manifest = _Manifest(list(self.key), rows.schema.jsonValue(), [], "")
         if len(live) >= MAX_LIVE_FOLDERS:
-            self._compact(live)
-        number = live[-1].last + 1 if live else 1
-        self._write(_Folder(number, number, files.safe_name(str(batch))), rows)
+            live = self._compact(manifest, live)
+        announced = manifest._replace(earlier=live, latest=_folder_of(batch))
+        files.write_json(self.spark, self._path_of(_MANIFEST), announced._asdict())
+        self._write(announced.latest, rows)
 
     def read(self, only: RowFilter | None = None, before: str | int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a batch; later commits do not change it.
+        """The table as it is now, or ``before`` its latest batch; later commits do not change it.
 
         ``only`` selects rows by their key. It is applied to each folder before they are
         reconciled, so the rest of the table is never shuffled.
         """
-        return self._reconcile(self._live_folders(before), only)
+        manifest = self._existing_manifest()
+        if before is None:
+            return self._reconcile(manifest, self._live_folders(manifest), only)
+        if _folder_of(before) != manifest.latest:
+            raise ValueError(f"{before!r} is not the latest batch of {self.path}")
+        return self._reconcile(manifest, manifest.earlier, only)
 
     def rows_of(self, batch: str | int) -> DataFrame:
         """The rows that a committed batch brought."""
-        return self._reconcile([self._folder_of(batch)])
+        return self._reconcile(self._existing_manifest(), [_folder_of(batch)])
 
-    def _check_fits(self, rows: DataFrame) -> None:
-        key, schema = self._description()
-        if key != list(self.key):
-            raise SchemaError(f"{self.path} has the key {key}, not {list(self.key)}")
+    def _check_fits(self, manifest: _Manifest, rows: DataFrame) -> None:
+        if manifest.key != list(self.key):
+            raise SchemaError(f"{self.path} has the key {manifest.key}, not {list(self.key)}")
+        schema = StructType.fromJson(manifest.schema)
         differing = {(f.name, f.dataType.simpleString()) for f in schema} ^ set(rows.dtypes)
         if differing:
             raise SchemaError(f"The batch and {self.path} differ in {sorted(differing)}")
 
-    def _compact(self, folders: list[_Folder]) -> None:
-        """Fold the newest folders into one, sparing each that outweighs all after it.
+    def _compact(self, manifest: _Manifest, live: list[str]) -> list[str]:
+        """Fold the newest folders into one, sparing each earlier fold that outweighs all after it.
 
         A row is thus rewritten about once for every doubling of the table. The folded folders
         stay where they are, for running readers and as the record of the batch names.
         """
-        sizes = [files.size_in_bytes(self.spark, self._path_of(folder)) for folder in folders]
-        while len(folders) > 2 and sizes[0] > sum(sizes[1:]):
-            folders, sizes = folders[1:], sizes[1:]
-        folded = self._reconcile(folders)
-        if self.key:
-            # Clustered by key, the files let a later batch skip all but its own range. The input
-            # partition breaks ties, so that a hot key does not fill one file.
-            folded = (
-                folded.withColumn("_origin", F.spark_partition_id())
-                .repartitionByRange(*self.key, "_origin")
-                .sortWithinPartitions(*self.key)
-                .drop("_origin")
-            )
-        self._write(_Folder(folders[0].first, folders[-1].last), folded)
-
-    def _reconcile(self, folders: list[_Folder], only: RowFilter | None = None) -> DataFrame:
+        sizes = [files.size_in_bytes(self.spark, self._path_of(folder)) for folder in live]
+        spared = 0
+        while spared < len(live) - 2 and _is_fold(live[spared]):
+            if sizes[spared] <= sum(sizes[spared + 1 :]):
+                break
+            spared += 1
+        folded = self._reconcile(manifest, live[spared:])
+        if self.lookup:
+            # The input partition breaks ties, so that a hot key does not fill one file.
+            origins = folded.withColumn("_origin", F.spark_partition_id())
+            folded = origins.repartitionByRange(self.lookup, "_origin").drop("_origin")
+        self._write(_fold_up_to(live[-1]), folded)
+        return [*live[:spared], _fold_up_to(live[-1])]
+
+    def _reconcile(
+        self, manifest: _Manifest, folders: list[str], only: RowFilter | None = None
+    ) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"No batch has been committed to {self.path}")
-        key, schema = self._description()
+        key, schema = manifest.key, StructType.fromJson(manifest.schema)
 
-        def scan(*chosen: _Folder) -> DataFrame:
+        def scan(*chosen: str) -> DataFrame:
             rows = self.spark.read.schema(schema).parquet(*map(self._path_of, chosen))
             return only(rows) if only else rows
 
         if not key or len(folders) == 1:
             return scan(*folders)
-        parts = [scan(folder).withColumn("_number", F.lit(folder.last)) for folder in folders]
+        parts = [scan(folder).withColumn("_number", F.lit(n)) for n, folder in enumerate(folders)]
         # The first folder, usually by far the largest, replaces nothing and is only probed.
         rewritten = reduce(DataFrame.union, parts[1:]).select(*key, "_number").distinct()
         rewritten = rewritten.toDF(*[f"_later_{name}" for name in key], "_later")
@@ -148,29 +149,36 @@ class BatchTable:
         )
         return kept.union(parts[-1]).drop("_number")
 
-    def _description(self) -> tuple[list[str], StructType]:
-        stored = files.read_json(self.spark, files.child(self.path, _DESCRIPTION))
-        return stored["key"], StructType.fromJson(stored["schema"])
+    def _manifest(self) -> _Manifest | None:
+        path = files.readable(self.spark, self._path_of(_MANIFEST))
+        return path and _Manifest(**files.read_json(self.spark, path))
 
-    def _live_folders(self, before: str | int | None = None) -> list[_Folder]:
-        """The fewest folders that hold all batches, in order."""
-        end = math.inf if before is None else self._folder_of(before).first
-        live: list[_Folder] = []
-        for folder in sorted(self._folders(), key=lambda f: (f.first, -f.last)):
-            if folder.last < end and (not live or folder.first > live[-1].last):
-                live.append(folder)
-        return live
+    def _existing_manifest(self) -> _Manifest:
+        if manifest := self._manifest():
+            return manifest
+        raise FileNotFoundError(f"No batch has been committed to {self.path}")
 
-    def _folder_of(self, batch: str | int) -> _Folder | None:
-        name = files.safe_name(str(batch))
-        return next((folder for folder in self._folders() if folder.batch == name), None)
+    def _live_folders(self, manifest: _Manifest | None) -> list[str]:
+        if manifest is None:
+            return []
+        is_committed = files.exists(self.spark, self._path_of(manifest.latest))
+        return [*manifest.earlier, manifest.latest] if is_committed else manifest.earlier
 
-    def _folders(self) -> list[_Folder]:
-        return [_Folder.parse(name) for name in files.list_names(self.spark, self.path)]
-
-    def _write(self, folder: _Folder, rows: DataFrame) -> None:
+    def _write(self, folder: str, rows: DataFrame) -> None:
         with files.replacing(self.spark, self._path_of(folder)) as staged:
-            rows.write.parquet(staged)
+            (rows.sortWithinPartitions(self.lookup) if self.lookup else rows).write.parquet(staged)
+
+    def _path_of(self, name: str) -> str:
+        return files.child(self.path, name)
+
+
+def _folder_of(batch: str | int) -> str:
+    return f"batch-{files.safe_name(str(batch))}"
+
+
+def _fold_up_to(folder: str) -> str:
+    return f"up-to-{folder}"
+
 
-    def _path_of(self, folder: _Folder) -> str:
-        return files.child(self.path, str(folder))
+def _is_fold(folder: str) -> bool:
+    return folder.startswith("up-to-")

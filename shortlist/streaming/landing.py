@@ -6,12 +6,28 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StructField, StructType
 
 from shortlist.schema import TableSpec
+from shortlist.session import intermediates
 from shortlist.sources import files
 from shortlist.sources.batch_table import BatchTable
+from shortlist.sources.tables import COLUMN_ALIASES
+
+# Spark's Parquet reader fills a column that a file lacks with the value under this metadata key.
+_DEFAULT = "EXISTS_DEFAULT"
+
+# The values that stand for an absent column: arbitrary ones that no feed will ever deliver.
+_ABSENT = {
+    "bigint": "-9174265530817406293L",
+    "double": "-7.318460295513874E-291D",
+    "string": "'absent column 5c1f0be7a94d4d62'",
+    "date": "DATE '9873-02-11'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9873-02-11 07:41:53.618204'",
+}
 
 
 @dataclass(frozen=True)
@@ -22,14 +38,20 @@ class Landing:
     files_per_batch: int = 1000
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """The files as a stream with the table's declared schema."""
+        """The files as a stream with the table's declared schema.
+
+        Each file may name a column by its alias. One that lacks a column which the job reads
+        fails the batch, naming both, where Spark by itself would read nulls.
+        """
+        stored = [_as_stored(name, f.dataType) for f in spec.schema for name in _names_of(f)]
         return (
-            spark.readStream.schema(spec.schema)
+            spark.readStream.schema(StructType(stored))
             .option("maxFilesPerTrigger", self.files_per_batch)
             .option("recursiveFileLookup", True)
             # By default a file is ignored if it is a week older than the newest one seen.
             .option("maxFileAge", "36500d")
             .parquet(self.path)
+            .select(*map(_required, spec.schema))
         )
 
 
@@ -65,7 +87,7 @@ class StreamingJob(ABC):
         return (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", files.child(self.out_dir, "progress"))
             .trigger(**trigger)
             .start()
@@ -76,6 +98,34 @@ class StreamingJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
-    def table(self, name: str, key: Sequence[str] = ()) -> BatchTable:
+    def table(self, name: str, lookup: str | None, key: Sequence[str] = ()) -> BatchTable:
         """One of the job's stored tables."""
-        return BatchTable(self.spark, files.child(self.out_dir, name), key)
+        return BatchTable(self.spark, files.child(self.out_dir, name), key, lookup)
+
+    def _apply_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with intermediates():
+            self.apply(rows, batch)
+
+
+def _names_of(field: StructField) -> list[str]:
+    return [field.name, *(alias for alias, name in COLUMN_ALIASES.items() if name == field.name)]
+
+
+def _as_stored(name: str, kind: DataType) -> StructField:
+    """Types with few values are read wider, so that the mark of absence lies outside them."""
+    if isinstance(kind, DecimalType):
+        absent = f"{10 ** (kind.precision - kind.scale)}.{'0' * kind.scale}BD"
+        kind = DecimalType(kind.precision + 1, kind.scale)
+    else:
+        kind = LongType() if isinstance(kind, IntegerType) else kind
+        absent = _ABSENT[kind.simpleString()]
+    return StructField(name, kind, metadata={_DEFAULT: absent})
+
+
+def _required(field: StructField) -> Column:
+    complaint = F.lit(f" lacks the required column {field.name}")
+    value = F.raise_error(F.concat(F.col("_metadata.file_path"), complaint))
+    for name in reversed(_names_of(field)):
+        absent = F.expr(_as_stored(name, field.dataType).metadata[_DEFAULT])
+        value = F.when(F.col(name) == absent, value).otherwise(F.col(name))
+    return value.cast(field.dataType).alias(field.name)

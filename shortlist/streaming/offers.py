@@ -18,12 +18,12 @@ class OfferIngestion(StreamingJob):
     """Appends each arriving offer to the table ``offers`` exactly once.
 
     Repeats are looked up in the table itself, since a state store would have to hold every key
-    for ever. Only the key columns are read, and only within the batch's range of requests.
+    for ever. Only the key columns are read, and only within the batch's ranges of requests.
     """
 
     def __init__(self, spark: SparkSession, offers: Landing, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        self._landing, self._offers = offers, self.table("offers")
+        self._landing, self._offers = offers, self.table("offers", "request_id")
 
     def stream(self) -> DataFrame:
         return self._landing.read(self.spark, TRAIN_OFFERS)
@@ -59,7 +59,8 @@ class ApplicationStatistics(StreamingJob):
 
     def __init__(self, spark: SparkSession, offers: Landing, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        self._landing, self._applications = offers, self.table("applications", ["app_id"])
+        self._landing = offers
+        self._applications = self.table("applications", "app_id", key=["app_id"])
 
     def stream(self) -> DataFrame:
         offers = features.rescale_inputs(self._landing.read(self.spark, TRAIN_OFFERS))
@@ -98,7 +99,8 @@ class OfferScoring(StreamingJob):
     ) -> None:
         super().__init__(spark, out_dir)
         self._landing, self._model = offers, model
-        self._offers, self._scores = self.table("offers"), self.table("scores", OFFER_KEY)
+        self._offers = self.table("offers", "app_id")
+        self._scores = self.table("scores", "request_id", key=OFFER_KEY)
 
     def stream(self) -> DataFrame:
         return self._landing.read(self.spark, TEST_OFFERS)

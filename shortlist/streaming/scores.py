@@ -35,15 +35,15 @@ class TopOffers(StreamingJob):
     def __init__(self, spark: SparkSession, scores: Landing, out_dir: str, k: int = TOP_K) -> None:
         super().__init__(spark, out_dir)
         self._landing, self._k = scores, k
-        self._scores = self.table("scores", SCORE_KEY)
-        self._lists = self.table("top_offers", MODEL_REQUEST)
+        self._scores = self.table("scores", "request_id", key=SCORE_KEY)
+        self._lists = self.table("top_offers", "request_id", key=MODEL_REQUEST)
 
     def stream(self) -> DataFrame:
         return self._landing.read(self.spark, SUBMISSION_SCORES)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         upsert_latest(self._scores, batch, rows, "exported_at")
-        current = self._scores.read(touched_by(rows, MODEL_REQUEST))
+        current = self._scores.read(touched_by(rows, MODEL_REQUEST, "request_id"))
         usable = current.withColumn("score", finite("score"))
         lists = top_rows(usable, MODEL_REQUEST, best_first(), self._k)
         self._lists.commit(
@@ -64,9 +64,10 @@ class DailyNdcg(StreamingJob):
     def __init__(self, spark: SparkSession, offers: Landing, scores: Landing, out_dir: str) -> None:
         super().__init__(spark, out_dir)
         self._offer_landing, self._score_landing = offers, scores
-        self._offers, self._scores = self.table("offers"), self.table("scores")
-        self._requests = self.table("requests", ["request_id"])
-        self._days = self.table("days", ["model_day"])
+        self._offers = self.table("offers", "request_id")
+        self._scores = self.table("scores", "request_id")
+        self._requests = self.table("requests", "request_id", key=["request_id"])
+        self._days = self.table("days", None, key=["model_day"])
 
     def stream(self) -> DataFrame:
         offers = self._offer_landing.read(self.spark, TRAIN_OFFERS)

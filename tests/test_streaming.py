@@ -2,19 +2,21 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shortlist.operators.features import prepare_offers
 from shortlist.ranker.model import RankerModel
 from shortlist.schema import HOLDOUT_SCORES, SUBMISSION_SCORES, TEST_OFFERS, TRAIN_OFFERS
-from shortlist.sources import batch_table
+from shortlist.session import shared_folder, ship_package
+from shortlist.sources import batch_table, files
 from shortlist.sources.batch_table import BatchTable
 from shortlist.streaming.landing import Landing
 from shortlist.streaming.offers import ApplicationStatistics, OfferIngestion, OfferScoring
 from shortlist.streaming.scores import DailyNdcg, TopOffers
-from tests.builders import odd_offers, offer, offer_frame, score, write_rows
-from tests.support import assert_same_rows
+from tests.builders import arrow_table, odd_offers, offer, offer_frame, score, write_rows
+from tests.support import assert_same_rows, group_limit
 
 
 class Feed:
@@ -92,6 +94,48 @@ def test_streamed_scores_equal_one_batch_run(spark, odd_dir, tmp_path):
     assert_same_rows(job.catch_up(), at_once.select("request_id", "variant_no", "score").distinct())
 
 
+@pytest.fixture
+def scoring(spark, odd_dir, tmp_path):
+    """A scoring job that takes all files of its landing folder in one batch."""
+    model = RankerModel.load(spark, f"{odd_dir}/ranker_trees.parquet", "leafwise")
+    (tmp_path / "in").mkdir()
+    return OfferScoring(spark, Landing(str(tmp_path / "in")), model, str(tmp_path / "out")), model
+
+
+def test_a_file_that_uses_an_alias_scores_as_in_a_batch_run(spark, scoring, tmp_path):
+    (job, model), rows = scoring, odd_offers(5)
+    table = arrow_table(TEST_OFFERS, rows)
+    pq.write_table(table[:200], tmp_path / "in" / "usual.parquet")
+    pq.write_table(
+        table[200:].rename_columns({"offer_limit": "limit"}), tmp_path / "in" / "alias.parquet"
+    )
+
+    at_once = model.transform(prepare_offers(offer_frame(spark, rows)))
+    assert_same_rows(job.catch_up(), at_once.select("request_id", "variant_no", "score").distinct())
+
+
+@pytest.mark.parametrize(
+    "column", ["rate", "offer_limit", "term", "app_id", "channel", "date_part", "request_received"]
+)
+def test_a_file_without_a_column_fails_naming_both(scoring, tmp_path, column):
+    table = arrow_table(TEST_OFFERS, [offer(1, 1), offer(2, 1, **{column: None})])
+    pq.write_table(table, tmp_path / "in" / "whole.parquet")
+    pq.write_table(table.drop_columns(column), tmp_path / "in" / "cut.parquet")
+    with pytest.raises(
+        StreamingQueryException, match=f"cut.parquet lacks the required column {column}"
+    ):
+        scoring[0].catch_up()
+
+
+def test_a_batch_with_a_hot_application_leaves_no_temporary_table(spark, scoring, tmp_path):
+    write_rows(tmp_path / "in", TEST_OFFERS, odd_offers(5))
+    ship_package(spark)
+    before = files.list_names(spark, shared_folder(spark))
+    with group_limit(spark, 50):
+        scoring[0].catch_up()
+    assert set(files.list_names(spark, shared_folder(spark))) <= set(before)
+
+
 def test_a_correction_brings_an_offer_back_into_the_top(spark, tmp_path):
     feed = Feed(tmp_path, SUBMISSION_SCORES)
     job = TopOffers(spark, feed.landing, str(tmp_path / "out"), k=2)
