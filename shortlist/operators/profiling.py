@@ -14,6 +14,7 @@ from shortlist.sources.literals import literal_table
 
 # 2**14 registers give distinct counts a standard error under 1%.
 _SKETCH_BITS = 14
+_MERGERS = 1024
 
 
 def column_types(table: DataFrame) -> DataFrame:
@@ -67,17 +68,42 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 
 def approximate_profile(table: DataFrame) -> DataFrame:
-    """Per column the exact ``row_count`` and ``isna``, and a sketched ``approx_unique``."""
+    """Per column the exact ``row_count`` and ``isna``, and a sketched ``approx_unique``.
 
-    def estimate(value: Column) -> Column:
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+    The sketches of the input splits are merged in two levels, so that no task gets them all.
+    """
+
+    def sketch(value: Column) -> Column:
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+
+    grouped = table.withColumn("_merger", F.spark_partition_id() % _MERGERS).groupBy("_merger")
+    return (
+        grouped.agg(*_column_totals(table, sketch=sketch))
+        .select("row_count", F.inline("columns"))
+        .unionByName(missing_counts(table.limit(0)), allowMissingColumns=True)
+        .groupBy("name_cols")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("row_count", "isna")],
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_unique"),
+        )
+    )
 
-    return missing_counts(table, approx_unique=estimate)
 
+def missing_counts(table: DataFrame) -> DataFrame:
+    """Per column ``row_count`` and ``isna``, from a single scan."""
+    return table.agg(*_column_totals(table)).select("row_count", F.inline("columns"))
 
-def missing_counts(table: DataFrame, **more: Callable[[Column], Column]) -> DataFrame:
-    """Per column ``row_count``, ``isna`` and any ``more`` aggregates, from a single scan."""
+
+def category_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of rows for every ``name_cols`` and ``category``, null included."""
+    values = F.posexplode(F.array(*map(column_named, columns))).alias("position", "category")
+    counts = table.select(*by, values).groupBy(*by, "position", "category").count()
+    name = F.lit(list(columns))[F.col("position")]
+    return counts.select(*by, name.alias("name_cols"), "category", "count")
+
+
+def _column_totals(table: DataFrame, **more: Callable[[Column], Column]) -> list[Column]:
+    """Aggregates: ``row_count``, and ``columns`` with each name, ``isna`` and any ``more``."""
     per_column = []
     for position, name in enumerate(table.columns):
         value = _present(table, position)
@@ -88,16 +114,7 @@ def missing_counts(table: DataFrame, **more: Callable[[Column], Column]) -> Data
                 *[aggregate(value).alias(label) for label, aggregate in more.items()],
             )
         )
-    totals = table.agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
-    return totals.select("row_count", F.inline("columns"))
-
-
-def category_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The ``count`` of rows for every ``name_cols`` and ``category``, null included."""
-    values = F.posexplode(F.array(*map(column_named, columns))).alias("position", "category")
-    counts = table.select(*by, values).groupBy(*by, "position", "category").count()
-    name = F.lit(list(columns))[F.col("position")]
-    return counts.select(*by, name.alias("name_cols"), "category", "count")
+    return [F.count("*").alias("row_count"), F.array(*per_column).alias("columns")]
 
 
 def _present(table: DataFrame, position: int) -> Column:

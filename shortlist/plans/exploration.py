@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shortlist.functions.numeric import MILLION, finite, log_millions
 from shortlist.functions.ranking import is_deal
 from shortlist.operators.distributions import (
+    Summaries,
     approximate_summaries,
     as_series,
     bin_cuts,
@@ -54,28 +55,29 @@ def write_offer_report(spark: SparkSession, source: Source, report_dir: str) ->
     The profile rows of the two amounts also carry their box statistics, in millions.
     """
     offers = source.read(spark, TRAIN_OFFERS)
-    columns, boxes, bars = concurrently(
+    columns, (plain, logged) = concurrently(
         spark,
         [
             lambda: checkpointed(column_profile(offers).drop("columns_of_type", "top_share")),
-            lambda: _amount_boxes(offers),
-            lambda: _amount_histograms(offers),
+            lambda: _plain_and_logged_summaries(offers),
         ],
     )
+    boxes = _amount_boxes(offers, plain)
     profile = checkpointed(columns.join(F.broadcast(boxes), "name_cols", "left"))
     write_tables(
         report_dir,
         profile=profile,
         text_columns=profile.where(F.col("dtypes") == "string"),
         category_domains=category_counts(offers, CATEGORIES),
-        amount_histograms=bars,
+        amount_histograms=histograms(as_series(offers, AMOUNTS, log_millions), logged),
     )
     return profile
 
 
 def amount_histograms(spark: SparkSession, data_dir: str, *, bins: int | None = None) -> DataFrame:
     """Histograms of the logged offered and requested amounts, by default with automatic bins."""
-    return _amount_histograms(read_table(spark, data_dir, TRAIN_OFFERS), bins)
+    series = as_series(read_table(spark, data_dir, TRAIN_OFFERS), AMOUNTS, log_millions)
+    return histograms(series, exact_summaries(series), bins)
 
 
 def amount_outlier_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,14 +168,19 @@ def approx_amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _amount_histograms(offers: DataFrame, bins: int | None = None) -> DataFrame:
-    series = as_series(offers, AMOUNTS, log_millions)
-    return histograms(series, exact_summaries(series), bins)
+def _plain_and_logged_summaries(offers: DataFrame) -> tuple[Summaries, Summaries]:
+    """The amounts' summaries on both scales, from the same scans."""
+    logs = {f"log_{name}": log_millions(name) for name in AMOUNTS}
+    found = exact_summaries(as_series(offers.withColumns(logs), [*AMOUNTS, *logs]))
+    return tuple(
+        {amount: found[name] for amount, name in zip(AMOUNTS, names) if name in found}
+        for names in (AMOUNTS, logs)
+    )
 
 
-def _amount_boxes(offers: DataFrame) -> DataFrame:
+def _amount_boxes(offers: DataFrame, summaries: Summaries) -> DataFrame:
     series = as_series(offers, AMOUNTS)
-    boxes = box_statistics(series, AMOUNTS, exact_summaries(series), very_large=_is_very_large())
+    boxes = box_statistics(series, AMOUNTS, summaries, very_large=_is_very_large())
     in_millions = [
         (F.col(name) / MILLION).alias(name)
         for name in ("q1", "q2", "q3", "low_whisker", "high_whisker")
