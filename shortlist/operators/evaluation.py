@@ -104,7 +104,7 @@ def mean_ndcg_at_k(
     """Mean NDCG@k of any table of scored, labelled offers; ``None`` if no request has a deal."""
     offers = scored.select(request, variant, label, F.array(finite(score)))
     offers = offers.toDF(*OFFER_KEY, LABEL, "scores")
-    return ndcg_by_scoring(offers, 1, hot_requests(offers), k)[0].mean_ndcg
+    return ndcg_by_scoring(offers, F.col("scores"), 1, hot_requests(offers), k)[0].mean_ndcg
 
 
 class ScoringResult(NamedTuple):
@@ -116,18 +116,14 @@ class ScoringResult(NamedTuple):
 
 
 def ndcg_by_scoring(
-    offers: DataFrame, scorings: int, hot: HotKeys, k: int = TOP_K
+    offers: DataFrame, scores: Column, scorings: int, hot: HotKeys, k: int = TOP_K
 ) -> list[ScoringResult]:
     """Evaluate many alternative scorings of the same labelled offers in one shuffle.
 
     The array ``scores`` has a finite or null score for each of the ``scorings``. Repeated offers
     count once.
     """
-    scored = offers.select(*OFFER_KEY, deal_flag(), "scores")
-    sums = _measure_whole_requests(hot.without(scored), k)
-    if hot:
-        oversized = checkpointed(distinct_offers(hot.only(scored)))
-        sums = sums.unionByName(_measure_oversized_requests(oversized, k))
+    sums = ndcg_sums(offers, scores, hot, k)
     totals = sums.groupBy("scoring").agg(F.sum("requests"), F.sum("ndcg"), F.sum("hits"))
     results = {
         scoring: ScoringResult(requests, min(total / requests, 1.0), hits / requests)
@@ -137,12 +133,26 @@ def ndcg_by_scoring(
     return [results.get(scoring, ScoringResult()) for scoring in range(scorings)]
 
 
-def _measure_whole_requests(scored: DataFrame, k: int) -> DataFrame:
+def ndcg_sums(offers: DataFrame, scores: Column, hot: HotKeys, k: int = TOP_K) -> DataFrame:
+    """Partial sums of ``requests``, ``ndcg`` and ``hits`` for each ``scoring`` in ``scores``.
+
+    Only the columns that ``scores`` is computed from are shuffled. So pass an expression for many
+    scorings of few inputs, and a column that was added before for few scorings of many inputs.
+    """
+    labelled = offers.withColumn(LABEL, deal_flag())
+    sums = _measure_whole_requests(hot.without(labelled), scores, k)
+    if not hot:
+        return sums
+    oversized = checkpointed(distinct_offers(hot.only(labelled)))
+    return sums.unionByName(_measure_oversized_requests(oversized, scores, hot, k))
+
+
+def _measure_whole_requests(offers: DataFrame, scores: Column, k: int) -> DataFrame:
     """Shuffle each offer once, and re-sort batches of whole requests for every scoring.
 
     Array functions in the JVM are interpreted, which makes the same sorts twenty times slower.
     """
-    ship_package(scored.sparkSession)
+    ship_package(offers.sparkSession)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for offers in _in_whole_requests(batches):
@@ -163,8 +173,9 @@ def _measure_whole_requests(scored: DataFrame, k: int) -> DataFrame:
             )
 
     return (
-        scored.repartition("request_id")
+        offers.repartition("request_id")
         .sortWithinPartitions(*OFFER_KEY)
+        .select(*OFFER_KEY, LABEL, scores.alias("scores"))
         .mapInArrow(measure, "scoring int, requests bigint, ndcg double, hits bigint")
     )
 
@@ -181,14 +192,16 @@ def _in_whole_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield held
 
 
-def _measure_oversized_requests(scored: DataFrame, k: int) -> DataFrame:
+def _measure_oversized_requests(
+    offers: DataFrame, scores: Column, hot: HotKeys, k: int
+) -> DataFrame:
     """Cut every partition's share of a hot request to ``k`` offers per scoring before shuffling."""
-    each = scored.select(*OFFER_KEY, LABEL, F.posexplode("scores").alias("scoring", "score"))
-    deals = scored.where(is_deal()).groupBy("request_id").count()
+    each = offers.select(*OFFER_KEY, LABEL, F.posexplode(scores).alias("scoring", "score"))
+    deals = offers.where(is_deal()).groupBy("request_id").count()
     gain = F.sum(F.col(LABEL) * discount(F.col("place")))
     return (
         top_rows(each, ["request_id", "scoring"], best_first(), k)
-        .join(F.broadcast(deals), "request_id")
+        .join(hot.per_key(deals), "request_id")
         .groupBy("request_id", "scoring")
         .agg(
             F.lit(1).alias("requests"),

@@ -109,8 +109,7 @@ def rule_baseline_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
         "closest_term": -F.abs(finite("term") - finite("req_term")),
         "as_shown": -finite("variant_no"),
     }
-    scored = offers.withColumn("scores", F.array(*rules.values()))
-    results = ndcg_by_scoring(scored, len(rules), hot_requests(offers))
+    results = ndcg_by_scoring(offers, F.array(*rules.values()), len(rules), hot_requests(offers))
     return literal_table(
         spark,
         [(name, *result) for name, result in zip(rules, results)],
@@ -146,8 +145,7 @@ def blend_weight_search(
     grid = [(a, b, 10 - a - b) for a in range(11) for b in range(11 - a)]
     # Blends are compared at nine decimals, so that rounding errors do not break their ties.
     blends = [f"rint(({a / 10}D * a + {b / 10}D * b + {c / 10}D * c) * 1e9)" for a, b, c in grid]
-    blended = scored.withColumn("scores", F.array(*map(F.expr, blends)))
-    results = ndcg_by_scoring(blended, len(grid), hot)
+    results = ndcg_by_scoring(scored, F.array(*map(F.expr, blends)), len(grid), hot)
 
     means = [result.mean_ndcg or 0.0 for result in results]
     best = max(point for point, mean in zip(grid, means) if mean >= max(means) - NDCG_TOLERANCE)

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.functions.dates import calendar_parts
+from shortlist.functions.numeric import column_named
 from shortlist.functions.ranking import is_deal
 from shortlist.operators import features
 from shortlist.operators.comparison import Measure
+from shortlist.operators.correlation import rank_correlations
 from shortlist.operators.distributions import moments
 from shortlist.operators.features import named
 from shortlist.operators.incremental import FeatureTable, change_kind
 from shortlist.schema import LABEL, OFFER_KEY, TRAIN_OFFERS
-from shortlist.session import new_folder
+from shortlist.session import new_folder, stored
 from shortlist.sources import files
 from shortlist.sources.tables import read_table
 
@@ -74,6 +76,18 @@ def prepared_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments(prepared, numeric).withColumnRenamed("name_cols", "feature")
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike every two numeric model features order the offers, to find the redundant ones.
+
+    Features are compared at six decimals, so that rounding errors do not break their ties.
+    """
+    prepared = features.prepare_offers(read_table(spark, data_dir, TRAIN_OFFERS))
+    kinds = dict(prepared.dtypes)
+    numeric = [name for name in features.model_features(prepared) if kinds[name] != "string"]
+    rounded = [(F.rint(column_named(n).cast("double") * 1e6) / 1e6).alias(n) for n in numeric]
+    return rank_correlations(stored(prepared.select(*rounded), "features"), numeric)
+
+
 def deal_rate_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often offers are bought at each rank in their application, for every measure.
 

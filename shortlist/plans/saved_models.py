@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.operators.evaluation import NDCG_TOLERANCE, hot_requests, ndcg_by_scoring
 from shortlist.operators.features import RANKED_MEASURES, model_features, prepare_offers
+from shortlist.operators.ordering import distinct_offers
 from shortlist.operators.scores import blend_weights, blended
 from shortlist.plans.ranking_job import RankingJob
 from shortlist.plans.training import BOTH_RANKERS
+from shortlist.ranker.explanation import Explainer
 from shortlist.ranker.model import RankerModel
 from shortlist.ranker.settings import LEAFWISE
 from shortlist.ranker.stopping import early_stop
-from shortlist.schema import RANKER_TREES, TRAIN_OFFERS
+from shortlist.schema import LABEL, OFFER_KEY, RANKER_TREES, TEST_OFFERS, TRAIN_OFFERS
 from shortlist.session import concurrently, new_folder
 from shortlist.sources import files
 from shortlist.sources.exports import ENSEMBLE
 from shortlist.sources.literals import literal_table
-from shortlist.sources.tables import Inputs, Source, read_table
+from shortlist.sources.tables import Inputs, Source, read_table, write_table
+
+# Contributions closer than this count as equal.
+_TIE = 1e-9
 
 
 def submit_from_saved_model(
@@ -63,8 +68,8 @@ def saved_ensemble_ndcg(
     prepared, hot, *rankers = _offers_and_rankers(spark, data_dir, *models)
     scores = {ranker.name: ranker.scorer.score(prepared) for ranker in rankers}
     scores[ENSEMBLE] = blended(scores, by_name)
-    scored = prepared.withColumn("scores", F.array(*scores.values()))
-    results = ndcg_by_scoring(scored, len(scores), hot)
+    scored = prepared.select(*OFFER_KEY, LABEL, F.array(*scores.values()).alias("scores"))
+    results = ndcg_by_scoring(scored, F.col("scores"), len(scores), hot)
     return literal_table(
         spark,
         [(name, *result) for name, result in zip(scores, results)],
@@ -83,7 +88,8 @@ def saved_model_feature_reliance(
         for measure in RANKED_MEASURES
     }
     scores = ranker.scorer.score_without(prepared, list(families.values()))
-    results = ndcg_by_scoring(prepared.withColumn("scores", scores), len(families), hot)
+    scored = prepared.select(*OFFER_KEY, LABEL, scores.alias("scores"))
+    results = ndcg_by_scoring(scored, F.col("scores"), len(families), hot)
     means = [result.mean_ndcg for result in results]
     return literal_table(
         spark,
@@ -105,8 +111,8 @@ def saved_model_stopping_curve(
 ) -> DataFrame:
     """Replay a saved ranker tree by tree, and save it cut back to where early stopping would."""
     prepared, hot, ranker = _offers_and_rankers(spark, data_dir, model)
-    scored = prepared.withColumn("scores", ranker.scorer.score_by_round(prepared))
-    curve = [result.mean_ndcg for result in ndcg_by_scoring(scored, len(ranker.trees), hot)]
+    by_round = ranker.scorer.score_by_round(prepared)
+    curve = [r.mean_ndcg for r in ndcg_by_scoring(prepared, by_round, len(ranker.trees), hot)]
     best, stop = early_stop(curve, patience, NDCG_TOLERANCE)
     store = files.child(out_dir or new_folder(spark, "stopping"), "models")
     ranker.first_rounds(best).save(spark, store)
@@ -120,6 +126,57 @@ def saved_model_stopping_curve(
     )
 
 
+def explain_offer_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: str = "leafwise"
+) -> DataFrame:
+    """Split each test offer's score among the features, and name those that move it most.
+
+    The base is the mean score of the training offers. Writes all ``contributions`` as a table.
+    """
+    train, test, trees = (
+        read_table(spark, data_dir, spec) for spec in (TRAIN_OFFERS, TEST_OFFERS, RANKER_TREES)
+    )
+    preparations = [partial(prepare_offers, offers) for offers in (train, test)]
+    train, test, ranker = concurrently(
+        spark, [*preparations, partial(RankerModel.from_table, trees, model)]
+    )
+    features = sorted(model_features(test))
+    explainer = Explainer(ranker, train, features)
+    by_name = [F.col("credits")[place].alias(name) for place, name in enumerate(features)]
+    table = write_table(
+        distinct_offers(test)
+        .withColumn("credits", explainer.contributions(test))
+        .select(*OFFER_KEY, F.struct(*by_name).alias("contributions")),
+        files.child(out_dir or new_folder(spark, "explanation"), "contributions"),
+    )
+
+    def total(side: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate("credits", F.lit(0.0), lambda so_far, x: so_far + side(x, F.lit(0.0)))
+
+    def first_near(extreme: Column) -> Column:
+        is_near = F.transform("credits", lambda credit: F.abs(credit - extreme) <= _TIE)
+        return F.array_position(is_near, True) - 1
+
+    base = F.lit(explainer.base_score).cast("double")
+    return (
+        table.withColumn("credits", F.array("contributions.*"))
+        .withColumns({"high": F.array_max("credits"), "low": F.array_min("credits")})
+        .withColumns({"best": first_near(F.col("high")), "worst": first_near(F.col("low"))})
+        .withColumns({"raised_by": total(F.greatest), "lowered_by": total(F.least)})
+        .select(
+            *OFFER_KEY,
+            (base + F.col("raised_by") + F.col("lowered_by")).alias("score"),
+            base.alias("base_score"),
+            "raised_by",
+            "lowered_by",
+            F.lit(features)[F.col("best")].alias("best_feature"),
+            F.col("high").alias("best_contribution"),
+            F.lit(features)[F.col("worst")].alias("worst_feature"),
+            F.col("low").alias("worst_contribution"),
+        )
+    )
+
+
 def _offers_and_rankers(spark: SparkSession, data_dir: str, *models: str) -> list:
     """The prepared training offers, their hot requests, and then each of the saved models."""
     offers, trees = (read_table(spark, data_dir, spec) for spec in (TRAIN_OFFERS, RANKER_TREES))

@@ -66,7 +66,7 @@ def test_many_scorings_equal_the_definition_when_requests_span_batches(spark, li
         group_limit(spark, limit),
         session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7),
     ):
-        results = ndcg_by_scoring(scored, 3, hot_requests(scored), k)
+        results = ndcg_by_scoring(scored, scored.scores, 3, hot_requests(scored), k)
 
     expected = [mean_ndcg(rows, lambda row, at=at: scores_of(row)[at], k) for at in range(3)]
     assert [result.mean_ndcg for result in results] == pytest.approx(expected, abs=1e-12)
@@ -75,7 +75,8 @@ def test_many_scorings_equal_the_definition_when_requests_span_batches(spark, li
 @pytest.mark.parametrize("records", [[], [(1, 1, 0, [1.0, 2.0])]])
 def test_without_deals_there_is_no_mean(spark, records):
     scored = literal_table(spark, records, SCORED)
-    assert ndcg_by_scoring(scored, 2, hot_requests(scored)) == [ScoringResult(0, None, None)] * 2
+    results = ndcg_by_scoring(scored, scored.scores, 2, hot_requests(scored))
+    assert results == [ScoringResult(0, None, None)] * 2
 
 
 def test_gradients_of_one_tied_pair(spark):

@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shortlist.functions.ranking import best_first
+from shortlist.operators.evaluation import hot_requests, ndcg_sums
+from shortlist.operators.features import prepare_offers
 from shortlist.operators.ordering import top_rows
+from shortlist.operators.skew import HotKeys
 from shortlist.plans import applicants, categories, evaluation, exploration, features
-from shortlist.schema import HOLDOUT_SCORES
+from shortlist.ranker.model import RankerModel
+from shortlist.schema import HOLDOUT_SCORES, TRAIN_OFFERS
 from shortlist.sources.tables import read_table
 from tests.support import group_limit, physical_plan
 
@@ -59,3 +64,22 @@ def test_top_rows_are_cut_before_the_shuffle(spark, odd_dir):
     scores = read_table(spark, odd_dir, HOLDOUT_SCORES)
     plan = physical_plan(top_rows(scores, ["request_id"], best_first(), 5))
     assert "row_number(), 5, Partial" in plan
+
+
+def test_a_hot_key_reaches_the_scan(spark, odd_dir):
+    offers = read_table(spark, odd_dir, TRAIN_OFFERS)
+    plan = physical_plan(HotKeys.find(offers, "app_id", limit=100).only(offers))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(app_id", plan)
+
+
+@pytest.mark.parametrize("limit", [1000, 100], ids=["ordinary", "with a hot request"])
+def test_many_scorings_are_computed_after_the_shuffle(spark, odd_dir, limit):
+    offers = prepare_offers(read_table(spark, odd_dir, TRAIN_OFFERS))
+    model = RankerModel.load(spark, f"{odd_dir}/ranker_trees.parquet", "leafwise")
+    blends = F.array(*[F.col("rate") * tenths + F.col("eva") for tenths in range(11)])
+    with group_limit(spark, limit):
+        hot = hot_requests(offers)
+    for scores in (model.scorer.score_by_round(offers), blends):
+        plan = physical_plan(ndcg_sums(offers, scores, hot))
+        shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", plan, re.MULTILINE)
+        assert shuffled and not any(re.search("scores|pythonUDF", line) for line in shuffled)
