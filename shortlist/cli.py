@@ -20,7 +20,7 @@ from shortlist.plans.catalog import all_plans
 from shortlist.plans.exploration import write_offer_report
 from shortlist.plans.ranking_job import RankingJob
 from shortlist.ranker.model import RankerModel
-from shortlist.ranker.settings import PRESETS
+from shortlist.ranker.settings import PRESETS, BoostingSettings, preset
 from shortlist.schema import APPLICANT_FEATURES, SUBMISSION_SCORES, TRAIN_OFFERS
 from shortlist.session import build_session
 from shortlist.sources.tables import FORMATS, Inputs, Source, write_tables
@@ -74,7 +74,10 @@ def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
         submit=args.submit,
         save=args.save,
         model_store=args.model_store,
-        presets={name: replace(preset, **dict(args.set)) for name, preset in PRESETS.items()},
+        export_dir=args.export_dir,
+        presets=_presets(args.set),
+        label=args.label,
+        ignored=args.ignore,
         holdout_share=args.holdout_share,
         seed=args.seed,
         bins=args.bins,
@@ -138,7 +141,10 @@ def _parser() -> argparse.ArgumentParser:
     for switch in ("--train", "--submit", "--save"):
         rank.add_argument(switch, action=argparse.BooleanOptionalAction, default=True)
     rank.add_argument("--model-store", help="folder of models, or a .parquet table of trees")
-    rank.add_argument("--set", help="a boosting setting for all models", **settings)
+    rank.add_argument("--export-dir", help="folder for the scores, if not <out>/exports")
+    rank.add_argument("--set", help="such as rounds=50, or leafwise.rounds=50", **settings)
+    rank.add_argument("--label", default=RankingJob.label, help="the column that marks a deal")
+    rank.add_argument("--ignore", nargs="+", default=[], help="columns to keep out of the models")
     rank.add_argument("--holdout-share", type=float, default=RankingJob.holdout_share)
     rank.add_argument("--seed", type=int, default=RankingJob.seed, help="of the holdout")
     rank.add_argument("--bins", type=int, default=RankingJob.bins)
@@ -170,6 +176,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _presets(changes: Sequence[tuple[str, Any]]) -> dict[str, BoostingSettings]:
+    """The presets after each change in turn, which names one model or holds for all."""
+    presets = dict(PRESETS)
+    for target, value in changes:
+        model, _, setting = target.rpartition(".")
+        for name in [model] if model else presets:
+            presets[name] = replace(preset(name, presets), **{setting: value})
+    return presets
+
+
 def _source(text: str) -> Source:
     prefix, _, path = text.partition(":")
     if prefix in FORMATS:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -43,6 +43,12 @@ class TableSpec:
     required: tuple[str, ...] | None = None
     free_text: bool = False
 
+    def renamed(self, column: str, name: str) -> TableSpec:
+        """The same table with one column under another name."""
+        fields = [StructField(name, f.dataType) if f.name == column else f for f in self.schema]
+        required = self.required and tuple(name if n == column else n for n in self.required)
+        return replace(self, schema=StructType(fields), required=required)
+
 
 def struct_of(**columns: DataType) -> StructType:
     """A schema of nullable columns in the order given."""

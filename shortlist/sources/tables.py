@@ -21,7 +21,14 @@ from pyspark.sql.types import (
 )
 
 from shortlist.functions.parsing import convert
-from shortlist.schema import APPLICANT_FEATURES, IDENTIFIERS, TEST_OFFERS, TRAIN_OFFERS, TableSpec
+from shortlist.schema import (
+    APPLICANT_FEATURES,
+    IDENTIFIERS,
+    LABEL,
+    TEST_OFFERS,
+    TRAIN_OFFERS,
+    TableSpec,
+)
 from shortlist.session import concurrently
 from shortlist.sources import files
 
@@ -84,11 +91,14 @@ class Inputs:
         )
 
     def load(
-        self, spark: SparkSession, *, train: bool = True, submit: bool = True
+        self, spark: SparkSession, *, train: bool = True, submit: bool = True, label: str = LABEL
     ) -> dict[str, DataFrame]:
-        """``train`` when training, ``test`` when submitting and ``feat`` if it is configured."""
+        """``train`` when training, ``test`` when submitting and ``feat`` if it is configured.
+
+        The training column ``label`` is returned under the usual name, in place of any other.
+        """
         wanted = {
-            "train": (train, self.train, TRAIN_OFFERS),
+            "train": (train, self.train, TRAIN_OFFERS.renamed(LABEL, label)),
             "test": (submit, self.test, TEST_OFFERS),
             "feat": (self.applicants is not None, self.applicants, APPLICANT_FEATURES),
         }
@@ -98,6 +108,8 @@ class Inputs:
                 raise ValueError(f"This run needs {spec.name}, but no path is configured")
             if needed:
                 datasets[name] = source.read(spark, spec)
+        if train and label != LABEL:
+            datasets["train"] = datasets["train"].drop(LABEL).withColumnRenamed(label, LABEL)
         return datasets
 
 
