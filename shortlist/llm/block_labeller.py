@@ -87,7 +87,11 @@ class BlockLabeller:
         return pa.array(map("\n".join, kept), pa.string())
 
     def _train(
-        self, features: Features, offsets: np.ndarray, is_main: np.ndarray, random: np.random.Generator
+        self,
+        features: Features,
+        offsets: np.ndarray,
+        is_main: np.ndarray,
+        random: np.random.Generator,
     ) -> None:
         optimiser = Adam([self._projection, *self._layer.weights, self._readout], _RATE, _UPDATES)
         lengths = np.diff(offsets)

@@ -95,7 +95,7 @@ def _short(record_id: Column) -> Column:
 
 
 def _heads(members: DataFrame) -> DataFrame:
-    """For each ``record`` the ``head`` of its capture: the best, then the nearest, that it reaches."""
+    """For each ``record`` the ``head`` of its capture: the best, then nearest, it reaches."""
     named = members.select("record", F.explode("links").alias("neighbour")).dropna()
     links = named.union(named.select("neighbour", "record"))
     hot = HotKeys.find(links, "record")

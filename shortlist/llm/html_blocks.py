@@ -98,7 +98,7 @@ def leaf_blocks(html: str, bits_of: Callable[[tuple[str, ...]], int]) -> list[Bl
 
 @lru_cache(maxsize=2**12)
 def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
-    """An element's terms, which are its tag and the words of its names, and whether it is hidden."""
+    """An element's terms (its tag and the words of its names), and whether it is hidden."""
     terms, hidden = [f"<{tag}>"], tag in _UNRENDERED
     # What these two say holds for the whole page, so it tells no block from another.
     for name, value in [] if tag in ("html", "body") else _ATTRIBUTE.findall(attributes):

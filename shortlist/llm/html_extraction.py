@@ -56,7 +56,7 @@ def main_text(labeller: BlockLabeller, html: str = "html") -> Column:
 
 
 def _sample(pages: DataFrame, columns: list[str], count: int, seed: int) -> list[Row]:
-    """The distinct pages of least hash. Only hashes are compared; the few pages are then fetched."""
+    """The distinct pages of least hash. Only hashes are shuffled to find them."""
     values = [F.make_valid_utf8(text_of(name)) for name in columns]
     sizes = sum(F.octet_length(value) for value in values)
     drawn = pages.where(sizes.between(1, MAX_SAMPLE_PAGE_BYTES)).select(

@@ -66,6 +66,8 @@ _CONVENTIONS = {
     "comment": _Convention("div li article", "comment comment-body reply", "Reply|says:|wrote:"),
 }
 
+_ITEM_TAGS = {"ul": "li", "ol": "li", "dl": "dd", "blockquote": "p", "section": "p"}
+
 
 class PageComposer:
     """Draws pages from ``passages``, which are blocks of plain text."""
@@ -130,14 +132,15 @@ class PageComposer:
         if kind == "table":
             cells = [self._tagged("td", self._own_text(4)) for _ in range(6)]
             return "<table><tr>{}{}{}</tr><tr>{}{}{}</tr></table>".format(*cells)
-        if inner := {"ul": "li", "ol": "li", "blockquote": "p", "section": "p", "dl": "dd"}.get(kind):
-            return self._tagged(kind, self._times(4, lambda: self._tagged(inner, self._own_text(25))))
+        if kind in _ITEM_TAGS:
+            items = self._times(4, lambda: self._tagged(_ITEM_TAGS[kind], self._own_text(25)))
+            return self._tagged(kind, items)
         return self._tagged(kind, self._own_text(10))
 
     def _inset(self) -> str:
         """Boilerplate within the article, which sites have to mark in order to style it."""
         usual, self._named = self._named, 1.0
-        kinds = [self._advert, self._advert, self._sidebar, self._form, self._notice, self._comments]
+        kinds = [self._advert] * 2 + [self._sidebar, self._form, self._notice, self._comments]
         inset, self._named = self._random.choice(kinds)(), usual
         return inset
 
@@ -168,13 +171,16 @@ class PageComposer:
         return self._part("sharing", self._links("sharing", 2))
 
     def _form(self) -> str:
-        controls = self._times(3, lambda: self._tagged(self._pick("label button"), self._text("form", 3)))
+        controls = self._times(
+            3, lambda: self._tagged(self._pick("label button"), self._text("form", 3))
+        )
         return self._part("form", self._some(0.6, lambda: self._prose("form", 25)) + controls)
 
     def _comments(self) -> str:
         def comment() -> str:
             author = self._tagged(self._pick("b span div cite h4 p"), self._text("comment", 3))
-            return self._part("comment", self._some(0.7, lambda: author) + self._prose("comment", 90))
+            content = self._some(0.7, lambda: author) + self._prose("comment", 90)
+            return self._part("comment", content)
 
         return self._part("comments", self._heading("comments") + self._times(6, comment))
 

@@ -83,7 +83,7 @@ class Segmenter:
         return Edges(*np.hstack([edges, gaps]))
 
     def _occurrences(self, characters: np.ndarray, start: int) -> Edges:
-        """All pieces that begin in a section. Suffixes are compared as deep as a piece can reach."""
+        """All pieces that begin in a section. Suffixes are compared as deep as pieces reach."""
         count = min(SECTION, len(characters) - start)
         padded = np.pad(characters[start : start + count + self._depth], (0, self._depth))
         suffixes = np.ndarray(count, f"<U{self._depth}", padded, strides=(padded.itemsize,))

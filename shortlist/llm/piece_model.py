@@ -49,10 +49,14 @@ class PieceModel:
 
         surfaces = [text.encode() if text in self.ids else b"" for text in self._spellings]
         surfaces[self.unknown] = trainer.unk_surface.encode()
-        self.opens_word = np.array([text in self.ids and text[0] == " " for text in self._spellings])
+        self.opens_word = np.array(
+            [text in self.ids and text[0] == " " for text in self._spellings]
+        )
         self.byte_ids = None
         if trainer.byte_fallback:
-            self.byte_ids = np.array([self._processor[f"<0x{n:02X}>"] for n in range(256)], np.int32)
+            self.byte_ids = np.array(
+                [self._processor[f"<0x{n:02X}>"] for n in range(256)], np.int32
+            )
             for value, number in enumerate(self.byte_ids):
                 surfaces[number] = bytes([value])
         self.surfaces = Ragged.of_bytes(pa.array(surfaces))

@@ -86,7 +86,7 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, folder: str, shards: int, **options: object) -> DataFrame:
-    """Write the result of :func:`assign_shards` with a subfolder per shard, and return that table."""
+    """Write the result of :func:`assign_shards` with a folder per shard; returns that table."""
     with intermediates():
         assigned = assign_shards(documents, shards, **options)
         # Each task writes a file per shard, so fewer tasks keep the files large.

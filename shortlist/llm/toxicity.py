@@ -21,7 +21,7 @@ MAX_CLASS_BYTES = 6 * 2**20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted classifier. Without texts of both classes it has no ``network``, only a ``prior``."""
+    """A fitted classifier. Without texts of both classes it has only a ``prior``."""
 
     prior: float
     network: ToxicityNetwork | None = None
@@ -62,7 +62,9 @@ class ToxicityModel:
         classes = sample["toxic"].to_numpy()
         if len(set(classes)) < 2:
             return cls(prior)
-        return cls(prior, ToxicityNetwork.fit(sample["text"].combine_chunks(), classes, prior, seed))
+        return cls(
+            prior, ToxicityNetwork.fit(sample["text"].combine_chunks(), classes, prior, seed)
+        )
 
     def score(self, text: str = "text") -> Column:
         """The probability, from 0 to 1, that the worst window of the whole text is toxic.

@@ -54,7 +54,7 @@ class Reading:
         return cls(Ragged(words.indices.to_numpy(), first_words), channels)
 
     def windows(self) -> Ragged:
-        """Each text's overlapping windows, as rows of word numbers filled up with the empty word."""
+        """Each text's overlapping windows, as rows of word numbers padded with the empty word."""
         counts = 1 + np.maximum(self.texts.lengths - WINDOW + STRIDE - 1, 0) // STRIDE
         starts = self.texts.starts.repeat(counts) + STRIDE * ranges(0, counts)
         positions = starts[:, None] + np.arange(WINDOW)

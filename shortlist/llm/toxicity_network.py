@@ -115,7 +115,7 @@ class ToxicityNetwork:
 
 
 class _Training:
-    """Evidence is cross-fitted: a text is read with that of the other folds, as a new one will be."""
+    """Evidence is cross-fitted: a text is read with that of the other folds, as if it were new."""
 
     def __init__(
         self,
@@ -146,7 +146,9 @@ class _Training:
                 toxic = self._toxic[self._folds[fold]]
                 chances = class_weights[toxic] / class_weights[toxic].sum()
                 batch = self._random.choice(len(toxic), _BATCH, p=chances)
-                optimiser.update(self._learn(worst[fold][batch], toxic[batch], self._evidence[fold]))
+                optimiser.update(
+                    self._learn(worst[fold][batch], toxic[batch], self._evidence[fold])
+                )
 
     def _worst_windows(self, fold: int, by_network: bool) -> np.ndarray:
         """A window of each text in the fold; until the network can tell, that of most evidence."""

@@ -108,7 +108,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     archive fails the job, naming the file.
     """
     ship_package(spark)
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc*")
+    listing = spark.read.load(
+        path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc*"
+    )
     raw = listing.select("path").mapInArrow(
         _read_files, "file string, header binary, http_header binary, payload binary"
     )
