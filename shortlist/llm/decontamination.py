@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.numeric import column_named
 from shortlist.llm.columns import document_identity, text_of, unpacked, whole_row
+from shortlist.llm.groups import as_lookup
 from shortlist.llm.spans import covered, merge_spans, or_no_spans, outside
 from shortlist.operators.skew import HotKeys
 from shortlist.session import stored
@@ -38,7 +39,7 @@ _WORD = f"[^{_SEPARATORS}]+"
 
 @dataclass(frozen=True)
 class Benchmark:
-    """The distinct ``windows`` of a test set with the items that hold each, and their word counts."""
+    """The distinct ``windows`` of a test set with the items that hold each, and their sizes."""
 
     windows: DataFrame
     sizes: list[int]
@@ -91,7 +92,7 @@ class Benchmark:
         self, documents: DataFrame, *, key: str = "doc_id", text: str = "text"
     ) -> DataFrame:
         """The rows without any hit."""
-        hit = stored(self._hits(documents, key, text).select("document").distinct(), "hit")
+        hit = as_lookup(self._hits(documents, key, text).select("document").distinct())
         rows = documents.select(whole_row(), document_identity(key, text))
         return rows.join(hit, "document", "left_anti").select("row.*")
 
@@ -99,7 +100,7 @@ class Benchmark:
         self, documents: DataFrame, *, key: str = "doc_id", text: str = "text"
     ) -> DataFrame:
         """All rows, with every hit word and the separators after it cut from the text."""
-        spans = stored(merge_spans(self._hits(documents, key, text)), "spans")
+        spans = as_lookup(merge_spans(self._hits(documents, key, text)))
         whole = F.col("row")[text]
         pieces = F.regexp_extract_all(whole, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
         rest = F.concat(

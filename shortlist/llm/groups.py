@@ -1,4 +1,4 @@
-"""Telling rows about the group they belong to, however large it is."""
+"""Joining rows to what is known about them and their groups, however large these are."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.operators.skew import HotKeys
+from shortlist.operators.skew import MAX_BROADCAST_BYTES, HotKeys
 from shortlist.session import stored
 
+_BYTES_PER_ROW = 48
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session has been sized for."""
@@ -30,5 +32,24 @@ def join_repeated(
     """
     groups = rows.groupBy(*keys).agg(*summary, F.count("*").alias("count"))
     repeated = stored(groups.where(F.col("count") > 1), "repeated")
+    if _is_small(repeated):
+        return rows.join(F.broadcast(repeated.drop("count")), list(keys), how)
     hot = HotKeys.from_counts(repeated, *keys)
     return hot.join(rows, repeated.drop("count"), how, [spread_by])
+
+
+def as_lookup(findings: DataFrame) -> DataFrame:
+    """Store what was found for some documents, ready to be joined to all of them.
+
+    If it is small enough to broadcast, no text is shuffled. Otherwise the texts are shuffled once.
+    """
+    findings = stored(findings, "findings")
+    return F.broadcast(findings) if _is_small(findings) else findings
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Rows are measured as JSON, since the size of a compressed file bounds nothing."""
+    if table.count() * _BYTES_PER_ROW > MAX_BROADCAST_BYTES:
+        return False
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ROW)).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from shortlist.llm.arrays import Ragged, mixed
 from shortlist.llm.columns import document_identity, on_texts, unpacked, whole_row
-from shortlist.llm.groups import join_repeated
+from shortlist.llm.groups import as_lookup, join_repeated
 from shortlist.llm.spans import covered, merge_spans, or_no_spans, outside
 from shortlist.session import stored
 
@@ -76,7 +76,7 @@ def delete_repeated_runs(
     equal in key and text are one document and get one result; other ties in the key are broken by
     a hash of the text. An input column named like ``count`` is replaced.
     """
-    runs = stored(repeated_runs(documents, min_lines, min_words, key=key, text=text), "runs")
+    runs = as_lookup(repeated_runs(documents, min_lines, min_words, key=key, text=text))
     whole, spans = F.col("row")[text], F.col("spans")
     rest = F.array_join(outside(F.split(whole, "\n"), spans), "\n")
     results = {
@@ -88,7 +88,7 @@ def delete_repeated_runs(
 
 
 def _winnow_lines(min_lines: int, min_words: int, texts: pa.Array) -> pa.Array:
-    """Each text's fingerprints, with the hash and the line numbers of the windows that chose them."""
+    """Each text's fingerprints, with the hash and the lines of the windows that chose them."""
     lines, owners, numbers = _filled_lines(texts)
     # One half of a line's hash elects fingerprints, and the other checks extensions.
     digests = b"".join(map(xxh3_128_digest, lines.to_numpy(zero_copy_only=False)))
