@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +23,6 @@ def text_of(name: str) -> Column:
     return F.coalesce(column_named(name).cast("string"), F.lit(""))
 
 
-def ascii_lower(text: Column) -> Column:
-    """A to Z in lower case, and every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def whole_row() -> Column:
     """All input columns as one, ``row``, so that none can clash with an operator's own."""
     return F.struct("*").alias("row")
@@ -59,14 +53,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def word_runs(words: Column, size: Column | int, count: Column) -> Column:
-    """The first ``count`` runs of ``size`` consecutive words, each joined by spaces."""
-    return F.transform(
-        F.slice(words, 1, F.greatest(count, F.lit(0))),
-        lambda _, position: F.concat_ws(" ", F.slice(words, position + 1, size)),
-    )
-
-
 def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut a column into runs of rows with about ``size`` bytes, or list elements, each."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length

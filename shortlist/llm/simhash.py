@@ -11,24 +11,19 @@ are indexed again in the same way by their remaining bits, which loses no pair.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from shortlist.llm.arrays import Ragged
-from shortlist.llm.columns import (
-    ascii_lower,
-    document_identity,
-    in_slices,
-    text_of,
-    whole_row,
-    word_runs,
-)
+from shortlist.llm.columns import document_identity, on_texts, whole_row
 from shortlist.llm.components import connected_components
-from shortlist.llm.groups import join_repeated, shuffle_partitions
+from shortlist.llm.groups import as_lookup, join_repeated, shuffle_partitions
 from shortlist.operators.skew import HotKeys
 from shortlist.session import stored
 
@@ -38,25 +33,19 @@ MAX_DISTANCE = 3
 # A bucket with more members than this is divided further.
 MAX_BUCKET = 512
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_SEED = 42
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
-def fingerprints(
-    documents: DataFrame, shingle: int = SHINGLE, *, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Each row's ``document`` and ``fingerprint``: the bits set in over half its shingles' XXH64.
+def simhash(text: str = "text", shingle: int = SHINGLE) -> Column:
+    """The bits that are set in over half the XXH64 hashes of the text's word shingles.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than
     a shingle is one shingle, and a null or blank text has the fingerprint 0.
     """
-    split = F.regexp_extract_all(ascii_lower(text_of(text)), F.lit(_WORD), 0)
-    words = F.col("words")
-    shingles = word_runs(words, shingle, F.greatest(F.size(words) - shingle + 1, F.lit(1)))
-    hashes = F.transform(shingles, lambda joined: F.xxhash64(joined))
-    return documents.select(document_identity(key, text), split.alias("words")).select(
-        "document", in_slices(_majority, hashes, "long", 2**17).alias("fingerprint")
-    )
+    if shingle < 1:
+        raise ValueError(f"A shingle has at least one word, not {shingle}")
+    return on_texts(partial(_fingerprints, shingle), text, "long")
 
 
 def near_duplicate_classes(
@@ -67,7 +56,7 @@ def near_duplicate_classes(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """For every row its ``key``, its ``fingerprint`` and the least key it reaches, ``component_id``.
+    """Each row's ``key`` and ``fingerprint``, and the least key it reaches, ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, so all null
     and blank texts are in one class. Rows with null or repeated keys are linked by their own texts
@@ -88,11 +77,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_classes`: one with the least key."""
     classes = _classes(documents, shingle, max_distance, key, text)
-    surplus = stored(
+    surplus = as_lookup(
         classes.groupBy("document")
         .agg(F.count("*").alias("copies"), F.every(F.expr("document = leader")).alias("leads"))
-        .where((F.col("copies") > 1) | ~F.col("leads")),
-        "surplus",
+        .where((F.col("copies") > 1) | ~F.col("leads"))
     )
     rows = documents.select(whole_row(), document_identity(key, text))
     kept, repeated_leaders = rows.join(surplus, "document", "left_anti"), surplus.where("leads")
@@ -128,8 +116,9 @@ def close_pairs(
 def _classes(
     documents: DataFrame, shingle: int, max_distance: int, key: str, text: str
 ) -> DataFrame:
-    """Each row's ``document`` and ``fingerprint``, and the first document of its class, ``leader``."""
-    rows = stored(fingerprints(documents, shingle, key=key, text=text), "fingerprints")
+    """Each row's ``document`` and ``fingerprint``, and its class's first, the ``leader``."""
+    fingerprint = simhash(text, shingle).alias("fingerprint")
+    rows = stored(documents.select(document_identity(key, text), fingerprint), "fingerprints")
     summary = F.min("document").alias("first"), F.count("*").alias("count")
     distinct = stored(rows.groupBy("fingerprint").agg(*summary), "distinct")
 
@@ -174,9 +163,16 @@ def _verified(members: DataFrame, max_distance: int) -> DataFrame:
     return joined.selectExpr("a.fingerprint AS low", "b.fingerprint AS high")
 
 
-def _majority(lists: pa.Array) -> pa.Array:
+def _shingle_hashes(text: bytes, shingle: int) -> np.ndarray:
+    words = text.lower().split()
+    runs = zip(*(words[start:] for start in range(min(shingle, len(words)))))
+    return np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(_SEED)), "<u8")
+
+
+def _fingerprints(shingle: int, texts: pa.Array) -> pa.Array:
     """Votes are counted by byte value, which takes 8 passes over the hashes instead of 64."""
-    hashes = Ragged.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+    each = [_shingle_hashes(text, shingle) for text in texts.cast(pa.binary()).to_pylist()]
+    hashes = Ragged.of_lengths(np.concatenate(each), [*map(len, each)])
     first_cell = hashes.owners * 256
     votes = [
         np.bincount(first_cell + byte, minlength=256 * len(hashes)).reshape(-1, 256) @ _BITS_OF_BYTE
