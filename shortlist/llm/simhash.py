@@ -30,7 +30,7 @@ from shortlist.session import stored
 SHINGLE = 3
 MAX_DISTANCE = 3
 
-# A bucket with more members than this is divided further.
+# A bucket that would take more comparisons per member than this is divided further.
 MAX_BUCKET = 512
 
 _SEED = 42
@@ -105,8 +105,7 @@ def close_pairs(
     while True:
         variants = _variants(members, segments, width // segments)
         width -= width // segments
-        counted = variants.withColumn("size", F.count("*").over(Window.partitionBy("signature")))
-        shared = stored(counted.where(F.col("size") > 1), "signatures")
+        shared = stored(_with_bucket_size(variants).where(F.col("size") > 0), "signatures")
         members = shared.where(F.col("size") > max_bucket)
         if width < 2 * segments or members.isEmpty():
             return reduce(DataFrame.union, pairs, _verified(shared, max_distance))
@@ -134,8 +133,8 @@ def _classes(
 def _variants(members: DataFrame, segments: int, size: int) -> DataFrame:
     """A row for each bit of each segment of ``rest``, with that segment moved into ``signature``.
 
-    ``hidden`` gathers the bits under the wildcards. Equal segments meet under every wildcard, so
-    ``must_differ`` marks all but a segment's first as counting only where the hidden bits differ.
+    Equal segments meet under every wildcard, and once is enough. So ``must_differ`` marks all but a
+    segment's first as counting only where the bits under them, which ``hidden`` gathers, differ.
     """
     segment, below = f"shiftrightunsigned(-1L, {64 - size})", "(shiftleft(1L, start) - 1)"
     visible = f"rest & shiftleft({segment}, start) & ~shiftleft(1L, bit)"
@@ -147,16 +146,27 @@ def _variants(members: DataFrame, segments: int, size: int) -> DataFrame:
             "fingerprint",
             f"xxhash64(signature, bit, {visible}) AS signature",
             f"(rest & {below}) | (shiftrightunsigned(rest, {size}) & ~{below}) AS rest",
-            "shiftleft(hidden, 1) | getbit(rest, bit) AS hidden",
+            "shiftleft(hidden, 1) | if(bit > start, getbit(rest, bit), 0) AS hidden",
             "shiftleft(must_differ, 1) | int(bit > start) AS must_differ",
         )
     )
 
 
+def _with_bucket_size(variants: DataFrame) -> DataFrame:
+    """Add ``size``: about how many comparisons the row's bucket takes per member.
+
+    Only opposite hidden bits are compared, so it is the smaller of the two sides that counts.
+    """
+    own, opposite = F.col("hidden"), F.col("hidden").bitwiseXOR(F.col("must_differ"))
+    bucket = Window.partitionBy("signature", F.least(own, opposite))
+    sides = [F.count_if(side).over(bucket) for side in (own <= opposite, own >= opposite)]
+    return variants.withColumn("size", F.least(*sides) - (own == opposite).cast("int"))
+
+
 def _verified(members: DataFrame, max_distance: int) -> DataFrame:
     is_close = F.expr(f"""
-        a.signature = b.signature AND a.fingerprint < b.fingerprint
-        AND ((a.hidden ^ b.hidden) & a.must_differ) = a.must_differ
+        a.signature = b.signature AND a.hidden = (b.hidden ^ b.must_differ)
+        AND a.fingerprint < b.fingerprint
         AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}
     """)
     joined = members.alias("a").join(members.alias("b"), is_close)
