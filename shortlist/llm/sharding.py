@@ -12,6 +12,7 @@ and only the first wave, which has one lane, meets groups that are large against
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -32,6 +33,9 @@ ROW_OVERHEAD_BYTES = 8
 GROUPS_PER_LANE_AND_SHARD = 256
 LANE_GROWTH = 16
 
+# One in so many small groups waits for a last wave, which evens out what the lanes left uneven.
+_HELD_BACK = 8
+
 # Where not all three can be even, as with a large group of short copies, bytes come first.
 _WEIGHTS = {"bytes": 1.0, "tokens": 0.25, "rows": 0.05}
 _NEEDS = list(_WEIGHTS)
@@ -125,16 +129,26 @@ def _items(cells: DataFrame, shard_bytes: float) -> DataFrame:
 
 def _pack(items: DataFrame, count: int, capacity: np.ndarray, shards: int) -> DataFrame:
     """Add each item's ``shard``. ``count`` is at least the number of items."""
-    lanes_needed = math.ceil(count / (GROUPS_PER_LANE_AND_SHARD * shards)) or 1
+    room, waves = np.ones((shards, len(_NEEDS))), []
+    for belongs, lanes in _waves(count, capacity, shards):
+        if waves:
+            for shard, *taken in waves[-1].groupBy("shard").agg(*_sums()).collect():
+                room[shard] -= taken / capacity
+        waves.append(_pack_wave(items.where(belongs), lanes, capacity, room.clip(0)))
+        items = items.where(~belongs)
+    return reduce(DataFrame.union, waves)
+
+
+def _waves(count: int, capacity: np.ndarray, shards: int) -> Iterator[tuple[Column, int]]:
+    """Which of the remaining items each wave takes, and its number of lanes."""
+    lanes, most_lanes = 1, math.ceil(count / (GROUPS_PER_LANE_AND_SHARD * shards)) or 1
     size = F.greatest(*[F.col(name) / whole for name, whole in zip(_NEEDS, capacity.tolist())])
-    room, lanes, waves = np.ones((shards, len(_NEEDS))), 1, []
-    while lanes < lanes_needed:
-        is_large = size > 1 / (GROUPS_PER_LANE_AND_SHARD * lanes)
-        waves.append(_pack_wave(items.where(is_large), lanes, capacity, room.clip(0)))
-        for shard, *taken in waves[-1].groupBy("shard").agg(*_sums()).collect():
-            room[shard] -= taken / capacity
-        items, lanes = items.where(~is_large), lanes * LANE_GROWTH
-    return reduce(DataFrame.union, waves, _pack_wave(items, lanes_needed, capacity, room.clip(0)))
+    while lanes < most_lanes:
+        yield size > 1 / (GROUPS_PER_LANE_AND_SHARD * lanes), lanes
+        lanes *= LANE_GROWTH
+    if most_lanes > 1:
+        yield F.xxhash64("group", "piece") % _HELD_BACK != 0, most_lanes
+    yield F.lit(True), math.ceil(most_lanes / _HELD_BACK)
 
 
 def _pack_wave(items: DataFrame, lanes: int, capacity: np.ndarray, room: np.ndarray) -> DataFrame:
