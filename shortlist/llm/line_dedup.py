@@ -4,10 +4,10 @@ A window is the shortest run from a line on that is long enough to count: ``min_
 fewer with ``min_words`` words. Its line of least hash, the last if tied, is a fingerprint. Every
 occurrence of the window chooses that same line, so no repeat can escape the fingerprints.
 
-Positions that share a fingerprint are joined, and each match is extended to the left and right as
-far as the windows that chose it. Extensions are compared with the earliest equal one instead of
-pair by pair, which keeps the work linear for a passage that millions of documents share.
-Overlapping extensions then chain into the whole repeated run.
+Positions that share a fingerprint are joined, and each match is extended: to the left as far as
+the windows that chose it, and from there to the right line by line. An extension is compared with
+the earliest equal one instead of pair by pair, which keeps the work linear for a passage that
+millions of documents share. Overlapping extensions then chain into the whole repeated run.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def delete_repeated_runs(
 
 
 def _winnow_lines(min_lines: int, min_words: int, texts: pa.Array) -> pa.Array:
-    """Each text's fingerprints, with the hash and the lines of the windows that chose them."""
+    """Each text's fingerprints, with the hash and the lines of each of their extensions."""
     lines, owners, numbers = _filled_lines(texts)
     # One half of a line's hash elects fingerprints, and the other checks extensions.
     digests = b"".join(map(xxh3_128_digest, lines.to_numpy(zero_copy_only=False)))
@@ -97,21 +97,26 @@ def _winnow_lines(min_lines: int, min_words: int, texts: pa.Array) -> pa.Array:
     words_before, first = _words_before(lines), np.arange(len(lines))
     enough_words = np.searchsorted(words_before, words_before[:-1] + min_words)
     last = np.minimum(first + min_lines, enough_words) - 1
-    fits = last < np.searchsorted(owners, owners, "right")
-    first, last = first[fits], last[fits]
+    text_ends = np.searchsorted(owners, owners, "right")
+    first, last = first[last < text_ends], last[last < text_ends]
 
-    chosen, hashes = first, checking[first]
-    for step in range(1, min_lines):
+    # Any longer repeat is a chain of overlapping runs of this many lines.
+    steps = np.arange(max(min_lines, 2))
+    chosen, hashes = first, [checking[first]]
+    for step in steps[1:]:
         line = np.minimum(first + step, last)
         chosen = np.where(electing[line] <= electing[chosen], line, chosen)
-        hashes = np.where(first + step <= last, mixed(hashes) + checking[line], hashes)
+        hashes.append(mixed(hashes[-1]) + checking.take(first + step, mode="clip"))
 
-    windows = pa.StructArray.from_arrays(
-        [hashes.view(np.int64), numbers[first], numbers[last] + 1], ["extension", "start", "end"]
+    ends = first[:, None] + steps
+    window, step = np.nonzero((ends >= last[:, None]) & (ends < text_ends[first, None]))
+    spans = [numbers[first[window]], numbers[ends[window, step]] + 1]
+    extensions = pa.StructArray.from_arrays(
+        [np.array(hashes)[step, window].view(np.int64), *spans], ["extension", "start", "end"]
     )
-    chosen, choosers = np.unique(chosen, return_counts=True)
+    chosen, counts = np.unique(chosen[window], return_counts=True)
     fingerprints = pa.StructArray.from_arrays(
-        [electing[chosen].view(np.int64), Ragged.of_lengths(windows, choosers).as_lists()],
+        [electing[chosen].view(np.int64), Ragged.of_lengths(extensions, counts).as_lists()],
         ["fingerprint", "extensions"],
     )
     per_text = np.bincount(owners[chosen], minlength=len(texts))
