@@ -81,7 +81,7 @@ class BlockLabeller:
         projected = np.empty((len(texts), _PROJECTION_SIZE), np.float32)
         for start in range(0, len(texts), _BLOCKS_AT_ONCE):
             rows = slice(start, start + _BLOCKS_AT_ONCE)
-            projected[rows] = np.tanh(features.dense(rows) @ self._projection.T)
+            projected[rows] = features.dense(rows) @ self._projection.T
         is_main = (self._layer(projected, offsets)[0] @ self._readout > 0).tolist()
         kept = (compress(texts[a:b], is_main[a:b]) for a, b in pairwise(offsets.tolist()))
         return pa.array(map("\n".join, kept), pa.string())
@@ -100,12 +100,11 @@ class BlockLabeller:
             rows = ranges(offsets[pages], lengths[pages])
             inputs = features.dense(rows)
             inputs[random.random(len(rows)) < _WORD_DROPOUT, _PATH_TERMS:-_MEASURES] = 0
-            projected = np.tanh(inputs @ self._projection.T)
+            projected = inputs @ self._projection.T
             states, backward = self._layer(projected, offsets_of(lengths[pages]), training=True)
             d_logits = (sigmoid(states @ self._readout) - is_main[rows]) / len(rows)
             d_projected, d_layer = backward(np.outer(d_logits, self._readout))
-            d_projection = (d_projected * (1 - projected**2)).T @ inputs
-            optimiser.update([d_projection, *d_layer, d_logits @ states])
+            optimiser.update([d_projected.T @ inputs, *d_layer, d_logits @ states])
 
     def _read(self, pages: Sequence[str]) -> tuple[list[str], np.ndarray, Features]:
         """The texts of all blocks, where each page's blocks begin, and their features."""
