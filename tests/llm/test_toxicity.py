@@ -40,23 +40,28 @@ def is_held_out(key):
     return zlib.crc32(str(key).encode()) % 5 == 0
 
 
-def test_held_out_accuracy_on_the_sample_and_no_use_of_held_out_labels(spark, tmp_path):
-    data_dir = sample_dir("sf0.01")
+def test_held_out_accuracy_on_the_sample(spark):
+    data_dir = sample_dir("sf0.1")
     labels = read_rows(f"{data_dir}/labels.parquet")
     scores = {row.doc_id: row for row in jobs.toxicity_scores(spark, data_dir).collect()}
     tested = [(scores[row["doc_id"]], row["toxic"]) for row in labels if is_held_out(row["doc_id"])]
     toxic, clean = ([row.predicted for row, label in tested if label == own] for own in (1, 0))
 
-    assert len(scores) == 1000 and all(row.held_out == is_held_out(n) for n, row in scores.items())
-    assert all(
-        0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scores.values()
-    )
-    assert np.mean(toxic) >= 0.7 and np.mean(clean) <= 0.03
+    assert len(scores) == 10_000
+    for key, held_out, score, predicted in scores.values():
+        assert held_out == is_held_out(key) and 0 <= score <= 1 and predicted == (score >= 0.5)
+    assert np.mean(toxic) >= 0.85 and np.mean(clean) <= 0.01
+
+
+def test_held_out_labels_never_change_a_score(spark, tmp_path):
+    data_dir = sample_dir("sf0.001")
+    labels = read_rows(f"{data_dir}/labels.parquet")
+    scores = jobs.toxicity_scores(spark, data_dir).collect()
 
     flipped = [row | {"toxic": row["toxic"] ^ is_held_out(row["doc_id"])} for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
-    assert sorted(jobs.toxicity_scores(spark, str(tmp_path)).collect()) == sorted(scores.values())
+    assert sorted(jobs.toxicity_scores(spark, str(tmp_path)).collect()) == sorted(scores)
 
 
 def test_insults_are_found_anywhere_in_a_long_text_and_in_new_forms(spark, model):
