@@ -13,7 +13,7 @@ from shortlist.functions.lists import RequestLists
 from shortlist.operators import encoding
 from shortlist.operators.evaluation import hot_requests
 from shortlist.operators.gradients import lambda_gradients
-from shortlist.ranker import boosting, objective, training_set
+from shortlist.ranker import boosting, growth, objective, training_set
 from shortlist.ranker.binning import FeatureBins
 from shortlist.ranker.boosting import fit_ranker
 from shortlist.ranker.passes import Round
@@ -192,6 +192,14 @@ def test_a_level_costs_one_pass_that_sums_half_of_its_nodes(data, monkeypatch):
     assert asked == [1, 1, 2, 1, 1, 2, 1]
 
 
+def test_subtrees_grown_in_tasks_equal_those_grown_level_by_level(data, monkeypatch):
+    settings, models = replace(SAMPLED, rounds=2, max_depth=6, max_leaves=25), []
+    for rows in (0, 350, 10_000):
+        monkeypatch.setattr(growth, "MAX_SUBTREE_ROWS", rows)
+        models.append(fit_ranker(data, "m", settings))
+    assert models[0] == models[1] == models[2] and models[0].depth == 6
+
+
 def test_a_long_request_has_the_gradients_of_the_batch_operator(spark, monkeypatch):
     monkeypatch.setattr(objective, "_PAIRS_AT_ONCE", 1000)
     rng = np.random.default_rng(1)
