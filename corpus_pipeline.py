@@ -24,6 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without later runs of repeated lines. One that had nothing else goes."""
+    # Longer than every input column's name, so it replaces none of them.
     deleted = "_" * max(map(len, docs.columns)) + "deleted"
     was_cut = F.col(deleted) > 0
     return (
