@@ -21,6 +21,7 @@ from shortlist.llm.html_blocks import Block, leaf_blocks, path_terms
 from shortlist.llm.recurrent import LSTM, Adam, initial_weights, sigmoid
 
 _PATH_TERMS = 256
+_TYPICAL_PATH_LENGTH = 8
 _WORD_BUCKETS = 64
 _MEASURES = 11
 _PROJECTION_SIZE = 32
@@ -57,6 +58,8 @@ class BlockLabeller:
         self._bits = {term: 1 << number for number, term in enumerate(terms)}
         inputs = _PATH_TERMS + _WORD_BUCKETS + _MEASURES
         self._projection = initial_weights(random, _PROJECTION_SIZE, inputs)
+        # Only a few of the terms are on any one path, so each needs a larger weight to be heard.
+        self._projection[:, :_PATH_TERMS] *= (inputs / _TYPICAL_PATH_LENGTH) ** 0.5
         self._layer = LSTM(_PROJECTION_SIZE, _STATE_SIZE, random)
         self._readout = initial_weights(random, 2 * _STATE_SIZE)
 
