@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import socket
 import tempfile
 import threading
 import uuid
@@ -34,6 +35,10 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP every Python task waits 40 ms for an acknowledgement, and training runs thousands of them.
+# A cluster has to opt in itself, since its temporary folders may be too deep for a socket's path.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": hasattr(socket, "AF_UNIX")}
+
 # These give way to whatever the cluster or spark-submit has configured.
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,6 +63,8 @@ def build_session(
     builder = SparkSession.builder.appName("shortlist")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_SETTINGS)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     configured = spark.conf.getAll
     for name, value in _DEFAULT_SETTINGS.items():
