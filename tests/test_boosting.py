@@ -100,7 +100,7 @@ def random_choices(rows, settings, number):
     """The mask of the rows and the positions of the features that a round draws."""
     this, positions = Round(settings, 1, number, 2), np.arange(len(rows))
     part, draw = np.array([(row.part, row.draw) for row in rows]).T
-    sample = this.sample(np.zeros((2, len(rows))), part, draw.astype(np.uint64), positions)
+    sample = this.sample(np.zeros((len(rows), 2)), part, draw.astype(np.uint64), positions)
     return np.isin(positions, sample.pulls), this.features
 
 
