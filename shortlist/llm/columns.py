@@ -72,6 +72,8 @@ def in_slices(
         for batch in batches:
             for rows in slices(batch, size):
                 yield kernel(batch[rows])
+        # Workers are reused, and an idle one would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     return apply(column)
 

@@ -17,11 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shortlist.llm.arrays import Ragged, offsets_of, ranges
+from shortlist.llm.arrays import Ragged, mixed, offsets_of, ranges
 from shortlist.llm.piece_model import PieceModel
 
 # The most suffixes that are sorted at a time; each takes four bytes per character of a piece.
-SECTION = 2**18
+SECTION = 2**17
+
+# Whether two pieces stay apart is remembered in a table this long, for the latest pair per slot.
+_VERDICT_SLOTS = 2**20
 
 _LAST_CHARACTER = chr(0x10FFFF)
 
@@ -54,6 +57,7 @@ class Segmenter:
         self._last_suffixes = np.strings.ljust(self._first_suffixes, self._depth, _LAST_CHARACTER)
         self._path_scores = model.scores.copy()
         self._path_scores[model.unknown] = model.scores[self._ids].min() - _UNKNOWN_PENALTY
+        self._verdicts = np.full(_VERDICT_SLOTS, -1)
 
     def __call__(self, words: pa.Array) -> Ragged:
         text = Ragged.of_code_points(words)
@@ -119,9 +123,15 @@ class Segmenter:
         return winners
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """An entry of the table of verdicts is a pair, followed by one bit for its verdict."""
         pairs, inverse = np.unique(left << 32 | right, return_inverse=True)
-        verdicts = map(self._model.stays_apart, (pairs >> 32).tolist(), (pairs % 2**32).tolist())
-        return np.fromiter(verdicts, bool, len(pairs))[inverse]
+        slots = mixed(pairs.astype(np.uint64)) % len(self._verdicts)
+        entries = self._verdicts[slots]
+        new = np.flatnonzero(entries >> 1 != pairs)
+        verdicts = map(self._model.stays_apart, *np.stack(np.divmod(pairs[new], 2**32)).tolist())
+        entries[new] = pairs[new] << 1 | np.fromiter(verdicts, bool, len(new))
+        self._verdicts[slots[new]] = entries[new]
+        return entries[inverse] % 2 == 1
 
     def _spell(self, path: Edges, text: Ragged) -> Ragged:
         """The ids of each edge. Unknown characters become bytes, or one id for a whole run."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -45,7 +44,6 @@ class PieceModel:
         self.is_bpe = trainer.model_type == TrainerSpec.BPE
         self.unknown = kinds.index(_Kind.UNKNOWN)
         self.adds_space = normalizer.add_dummy_prefix
-        self.stays_apart = lru_cache(maxsize=2**18)(self._stays_apart)
 
         surfaces = [text.encode() if text in self.ids else b"" for text in self._spellings]
         surfaces[self.unknown] = trainer.unk_surface.encode()
@@ -66,7 +64,7 @@ class PieceModel:
         mapped = pa.array(self._processor.normalize(texts.to_pylist()), pa.string())
         return pc.replace_substring(mapped, _SPACE, " ")
 
-    def _stays_apart(self, left: int, right: int) -> bool:
+    def stays_apart(self, left: int, right: int) -> bool:
         """Whether BPE turns the two pieces' text into just these two. Unknown stands for none."""
         pieces = [self._spellings[number] for number in (left, right) if number != self.unknown]
         parts, never = list("".join(pieces)), -np.inf

@@ -85,6 +85,15 @@ def test_pieces_are_found_across_the_sections_of_the_index(content, library, mon
     assert found.as_lists().to_pylist() == library.encode(texts)
 
 
+def test_pairs_that_share_a_slot_keep_their_own_verdicts(content, library, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "_VERDICT_SLOTS", 7)
+    texts, model = [*AWKWARD_TEXTS, prose(2, 300)], PieceModel(content)
+    segment = Segmenter(model)
+    for batch in (texts, texts[::-1]):
+        found = segment(model.normalized(pa.array(batch)))
+        assert found.as_lists().to_pylist() == library.encode(batch)
+
+
 def test_any_ids_decode_as_in_the_library(spark, content, library):
     rng, ids = random.Random(0), [0, 35, 100, 0xC3 + 3, 0xA9 + 3, 0xE2 + 3, 259, 264, 500, 28705]
     lists = [[1, *rng.choices(ids, k=rng.randrange(8)), 2] for _ in range(300)]
