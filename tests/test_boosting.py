@@ -293,6 +293,12 @@ def test_losing_all_cached_blocks_changes_nothing(offers, sampled_model, monkeyp
         assert fit_ranker(fragile, "m", SAMPLED) == sampled_model
 
 
+def test_fits_take_turns_when_their_caches_would_crowd_the_cluster(offers, data, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_CACHED_ROWS_PER_CORE", 1)
+    with build(offers) as crowded:
+        assert crowded.fits_at_once == 1 and data.fits_at_once >= 5
+
+
 def test_held_out_labels_never_change_the_trees(offers, sampled_model):
     flipped = F.when(F.col("part") == 1, 1 - F.col("is_deal")).otherwise(F.col("is_deal"))
     with build(offers.withColumn("is_deal", flipped)) as other:
