@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.numeric import column_named
 from shortlist.operators.ordering import with_running_totals
-from shortlist.operators.skew import MAX_BROADCAST_BYTES, HotKeys
+from shortlist.operators.skew import MAX_BROADCAST_BYTES, HotKeys, in_bounded_tasks
 from shortlist.session import stored
 
+# A task sorts its rows once per measure, and the memory of those sorts adds up.
+ROWS_PER_TASK = 200_000
+
 _BYTES_PER_RANK = 64
 
 
@@ -90,7 +93,8 @@ def with_group_statistics(
     ``ranked=False`` when only extremes, means and deviations are needed.
     """
     hot = HotKeys.find(rows, key)
-    compared = _compare_in_windows(hot.without(rows), key, measures, counts or {}, ranked)
+    ordinary = in_bounded_tasks(hot.without(rows), [key], rows.count(), ROWS_PER_TASK)
+    compared = _compare_in_windows(ordinary, key, measures, counts or {}, ranked)
     if not hot:
         return compared
 
