@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.numeric import column_named
-from shortlist.operators.distributions import as_series, quantile_bins
+from shortlist.operators.column_bins import column_bins
 from shortlist.session import ship_package
 
 RANK_STEPS = 8192
@@ -24,7 +24,7 @@ _EXTREMES = ["top_a", "top_b", "top_minus_a", "top_minus_b"]
 def rank_correlations(
     rows: DataFrame, columns: Sequence[str], steps: int = RANK_STEPS
 ) -> DataFrame:
-    """For each two columns their ``shared_rows`` and ``rank_correlation``; ``rows`` is read twice.
+    """For each two columns their ``shared_rows`` and ``rank_correlation``; ``rows`` is reread.
 
     Each column is ranked over the whole table, with ties averaged. A pair's figure is the Pearson
     correlation of those ranks where both are present; null if either is constant there.
@@ -34,7 +34,7 @@ def rank_correlations(
     """
     names = sorted(columns)
     ship_package(rows.sparkSession)
-    ranges = quantile_bins(as_series(rows, names), steps).where("bin_no > 0").toArrow()
+    ranges = column_bins(rows, names, steps).toArrow()
     scales = [_rank_scale(ranges.filter(pc.field("name_cols") == name)) for name in names]
 
     schema = ", ".join(["i long", "j long", *(f"{name} double" for name in _SUMS + _EXTREMES)])
