@@ -173,6 +173,7 @@ def _compare_in_windows(
 
 def _join_ranks(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
     """Rank the distinct values of every group and measure, then look each row's ranks up."""
+    total = rows.count()
     values = F.posexplode(F.array(*[measure.badness for measure in measures]))
     counts = rows.select(key, values.alias("_measure", "_value"))
     counts = counts.groupBy(key, "_measure", "_value").count()
@@ -181,6 +182,7 @@ def _join_ranks(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataF
             counts,
             [key, "_measure"],
             [F.asc_nulls_last("_value")],
+            most_rows=total * len(measures),
             dense_rank=F.lit(1),
             last_tied=F.when(F.isnull("_value"), 0).otherwise(F.col("count")),
         ),

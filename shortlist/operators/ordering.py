@@ -7,23 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.operators.skew import HotKeys
+from shortlist.operators.skew import HotKeys, partitioned_for_sort
 from shortlist.schema import OFFER_KEY
 from shortlist.session import checkpointed, stored
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **weights: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    most_rows: int = 0,
+    **weights: Column,
 ) -> DataFrame:
     """Add each weight's sum over the group up to and including this row, and ``<name>_total``.
 
     A plain window would give a whole group to one task. Here the rows are cut into ordered
     slices, each slice is summed by itself, and the sums of the slices before it are added.
     The slice bounds come from a sample, so the slices are checkpointed before they are used.
+    Given ``most_rows``, a bound on the number of rows, more rows make more slices.
     """
-    sliced = checkpointed(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = partitioned_for_sort(rows, [*group, *order], most_rows, by_range=True)
+    sliced = checkpointed(sliced.withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]
     piece_sums = sliced.groupBy(*piece).agg(
         *[F.sum(weight).alias(name) for name, weight in weights.items()]

@@ -24,6 +24,9 @@ MAX_FILTER_KEYS = 32
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# So many offers with all their features take under 200 megabytes to sort.
+ROWS_PER_SORT = 250_000
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may be given."""
@@ -38,8 +41,17 @@ def in_bounded_tasks(rows: DataFrame, key: Sequence[str], count: int, per_task:
     """
     if count <= per_task:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores * math.ceil(count / per_task / cores), *key)
+    return rows.repartition(_task_count(rows.sparkSession, count, per_task), *key)
+
+
+def partitioned_for_sort(
+    rows: DataFrame, key: Sequence[Column | str], count: int, *, by_range: bool = False
+) -> DataFrame:
+    """Partition up to ``count`` rows by ``key``, with about ``ROWS_PER_SORT`` in a task at most."""
+    repartition = rows.repartitionByRange if by_range else rows.repartition
+    if count <= ROWS_PER_SORT:
+        return repartition(*key)
+    return repartition(_task_count(rows.sparkSession, count, ROWS_PER_SORT), *key)
 
 
 @dataclass(frozen=True)
@@ -163,6 +175,11 @@ def join_lookup(
     return HotKeys.find(rows, *keys).join(rows, lookup, how)
 
 
+def _task_count(spark: SparkSession, count: int, per_task: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(count / per_task / cores)
+
+
 def _is_one_of(column: str, values: Sequence[object]) -> Column | None:
     """A condition that is never null; none unless the values are plain identifiers."""
     known = [value for value in values if value is not None]

@@ -1,9 +1,35 @@
 """More offers make more tasks, not larger ones."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from shortlist.operators import ordering, skew
 from shortlist.operators.comparison import Measure, with_group_statistics
-from tests.support import session_setting
+from tests.support import group_limit, session_setting
+
+RATE = Measure("rate", "rate", lowest_is_best=True)
+
+
+@pytest.fixture
+def small_sorts(spark, monkeypatch):
+    """A single shuffle partition, where a task should sort about 100 rows."""
+    monkeypatch.setattr(skew, "ROWS_PER_SORT", 100)
+    with session_setting(spark, "spark.sql.shuffle.partitions", 1):
+        yield
+
+
+def largest_task(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
+def ranked_hot_application(spark):
+    rows = spark.range(1600, numPartitions=1).selectExpr("7 AS app_id", "id AS rate")
+    with group_limit(spark, 50):
+        compared = with_group_statistics(rows, "app_id", [RATE])
+    ranked = compared.select("rate", RATE.dense_rank)
+    assert sorted(ranked.collect()) == [(rate, rate + 1) for rate in range(1600)]
+    return ranked
 
 
 def test_the_rows_that_a_task_sorts_do_not_depend_on_the_shuffle_partitions(spark):
@@ -19,3 +45,15 @@ def test_the_rows_that_a_task_sorts_do_not_depend_on_the_shuffle_partitions(spar
         )
     assert sum(task.ranked for task in tasks) == 1_000_000
     assert max(task.ranked for task in tasks) < 220_000
+
+
+def test_the_values_of_a_hot_application_are_ranked_in_slices(spark, small_sorts, monkeypatch):
+    sizes, checkpointed = [], ordering.checkpointed
+
+    def recorded(slices):
+        sizes.append(largest_task(slices))
+        return checkpointed(slices)
+
+    monkeypatch.setattr(ordering, "checkpointed", recorded)
+    ranked_hot_application(spark)
+    assert max(sizes) < 200
