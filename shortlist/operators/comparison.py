@@ -202,5 +202,8 @@ def _join_ranks(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataF
         if sizes.get(number, 0) * _BYTES_PER_RANK <= MAX_BROADCAST_BYTES:
             rows = rows.join(F.broadcast(lookup), on, "left")
         else:
-            rows = HotKeys.from_counts(own, *on).join(rows, lookup, "left")
+            # A join on doubles ignores how they are partitioned. Adding zero turns -0.0 into 0.0.
+            as_text = (F.col("_value") + 0.0).cast("string")
+            own, rows, lookup = (t.withColumn("_value", as_text) for t in (own, rows, lookup))
+            rows = HotKeys.from_counts(own, *on).join(rows, lookup, "left", most_rows=total)
     return rows.drop("_value")

@@ -147,17 +147,21 @@ class HotKeys:
         lookup: DataFrame,
         how: str = "inner",
         spread_by: Sequence[str] = OFFER_KEY,
+        most_rows: int = 0,
     ) -> DataFrame:
         """Inner, left, semi or anti join to a ``lookup`` with few rows per key, salting hot keys.
 
         Adaptive execution cannot split a skewed join whose other side comes straight from an
         aggregate or a window, as lookups do. The input partition is part of the salt, so exact
         copies are spread too; unlike a random salt, it is the same when a task is retried.
+        Given ``most_rows``, a bound on the number of rows, more rows make more tasks.
         """
         if not self:
+            rows = in_bounded_tasks(rows, self.columns, most_rows, ROWS_PER_SORT)
             return rows.join(lookup, list(self.columns), how)
         draw = F.xxhash64(F.spark_partition_id(), *[c for c in spread_by if c in rows.columns])
         salted = self.with_pieces(rows).withColumn("_salt", F.pmod(draw, "_pieces"))
+        salted = in_bounded_tasks(salted, [*self.columns, "_salt"], most_rows, ROWS_PER_SORT)
         every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1))
         copied = self.with_pieces(lookup).withColumn("_salt", every_salt).drop("_pieces")
         return salted.join(copied, [*self.columns, "_salt"], how).drop("_pieces", "_salt")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shortlist.operators import ordering, skew
+from shortlist.operators import comparison, ordering, skew
 from shortlist.operators.comparison import Measure, with_group_statistics
 from tests.support import group_limit, session_setting
 
@@ -57,3 +57,9 @@ def test_the_values_of_a_hot_application_are_ranked_in_slices(spark, small_sorts
     monkeypatch.setattr(ordering, "checkpointed", recorded)
     ranked_hot_application(spark)
     assert max(sizes) < 200
+
+
+def test_ranks_too_many_to_broadcast_are_joined_in_small_tasks(spark, small_sorts, monkeypatch):
+    monkeypatch.setattr(comparison, "MAX_BROADCAST_BYTES", 0)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert largest_task(ranked_hot_application(spark)) < 200
