@@ -85,3 +85,12 @@ def latest_rows(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
 def distinct_offers(offers: DataFrame) -> DataFrame:
     """Each offer once. Rows with the same offer key are copies, so any of them will do."""
     return top_rows(offers, OFFER_KEY, ["variant_no"], 1, "_place").drop("_place")
+
+
+def distinct_wide_offers(offers: DataFrame, hot: HotKeys) -> DataFrame:
+    """:func:`distinct_offers` in tasks of bounded size, given the table's ``hot`` requests.
+
+    Only their offers can abound in copies, so only they are also sorted before the shuffle.
+    """
+    once = distinct_offers(partitioned_for_sort(hot.without(offers), OFFER_KEY, hot.searched_rows))
+    return once.unionByName(distinct_offers(hot.only(offers))) if hot else once

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,17 +66,20 @@ class HotKeys:
         listed: The heaviest keys, ready to be broadcast.
         further: The other hot keys, if there are any.
         is_hot: A plain condition for the rows of the hot keys, if these are few.
+        searched: The table in which the keys were looked for, if it is known.
     """
 
     columns: tuple[str, ...]
     listed: DataFrame | None = None
     further: DataFrame | None = None
     is_hot: Column | None = None
+    searched: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str, limit: int | None = None) -> HotKeys:
         """Count the rows of every key, reading only the key columns."""
-        return cls.from_counts(rows.groupBy(*columns).count(), *columns, limit=limit)
+        keys = cls.from_counts(rows.groupBy(*columns).count(), *columns, limit=limit)
+        return replace(keys, searched=rows)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, *columns: str, limit: int | None = None) -> HotKeys:
@@ -100,6 +104,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.listed is not None
 
+    @cached_property
+    def searched_rows(self) -> int:
+        """The number of rows of all keys, hot or not; 0 if it is unknown."""
+        return 0 if self.searched is None else self.searched.count()
+
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""
         if not self:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shortlist.operators.evaluation import NDCG_TOLERANCE, hot_requests, ndcg_by_scoring
 from shortlist.operators.features import RANKED_MEASURES, model_features, prepare_offers
-from shortlist.operators.ordering import distinct_offers
+from shortlist.operators.ordering import distinct_wide_offers
 from shortlist.operators.scores import blend_weights, blended
 from shortlist.plans.ranking_job import RankingJob
 from shortlist.plans.training import BOTH_RANKERS
@@ -137,14 +137,15 @@ def explain_offer_scores(
         read_table(spark, data_dir, spec) for spec in (TRAIN_OFFERS, TEST_OFFERS, RANKER_TREES)
     )
     preparations = [partial(prepare_offers, offers) for offers in (train, test)]
-    train, test, ranker = concurrently(
-        spark, [*preparations, partial(RankerModel.from_table, trees, model)]
+    train, test, hot, ranker = concurrently(
+        spark,
+        [*preparations, partial(hot_requests, test), partial(RankerModel.from_table, trees, model)],
     )
     features = sorted(model_features(test))
     explainer = Explainer(ranker, train, features)
     by_name = [F.col("credits")[place].alias(name) for place, name in enumerate(features)]
     table = write_table(
-        distinct_offers(test)
+        distinct_wide_offers(test, hot)
         .withColumn("credits", explainer.contributions(test))
         .select(*OFFER_KEY, F.struct(*by_name).alias("contributions")),
         files.child(out_dir or new_folder(spark, "explanation"), "contributions"),

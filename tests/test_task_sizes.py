@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shortlist.operators import comparison, ordering, skew
 from shortlist.operators.comparison import Measure, with_group_statistics
+from shortlist.operators.evaluation import hot_requests
 from tests.support import group_limit, session_setting
 
 RATE = Measure("rate", "rate", lowest_is_best=True)
@@ -23,6 +24,12 @@ def largest_task(rows):
     return max(tasks.value_counts().field("counts").to_pylist())
 
 
+def offers_with_copies(spark, copies):
+    """400 requests of four offers, and further copies of the very first offer."""
+    numbers = spark.range(-copies, 1600).selectExpr("greatest(id, 0) AS id")
+    return numbers.selectExpr("id DIV 4 AS request_id", "int(id % 4) AS variant_no")
+
+
 def ranked_hot_application(spark):
     rows = spark.range(1600, numPartitions=1).selectExpr("7 AS app_id", "id AS rate")
     with group_limit(spark, 50):
@@ -63,3 +70,12 @@ def test_ranks_too_many_to_broadcast_are_joined_in_small_tasks(spark, small_sort
     monkeypatch.setattr(comparison, "MAX_BROADCAST_BYTES", 0)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert largest_task(ranked_hot_application(spark)) < 200
+
+
+@pytest.mark.parametrize("copies", [3, 500], ids=["ordinary", "with a hot request"])
+def test_wide_offers_lose_their_copies_in_small_tasks(spark, small_sorts, copies):
+    offers = offers_with_copies(spark, copies)
+    with group_limit(spark, 50):
+        once = ordering.distinct_wide_offers(offers, hot_requests(offers))
+    assert sorted(once.collect()) == [divmod(number, 4) for number in range(1600)]
+    assert largest_task(once) < 200
