@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.operators.selection import select_by_rank
-from shortlist.operators.skew import HotKeys
+from shortlist.operators.skew import HotKeys, partitioned_for_sort
 from shortlist.schema import OFFER_KEY
 
 SEED = 42
@@ -79,9 +79,11 @@ def grouped_by_request(offers: DataFrame, hot: HotKeys, *leading: str) -> DataFr
     if hot:
         piece = F.pmod(F.xxhash64(F.spark_partition_id(), "variant_no"), "_pieces")
         pieces = hot.with_pieces(offers).withColumn("_piece", piece).drop("_pieces")
-        together = pieces.repartitionByRange(*leading, "request_id", "_piece").drop("_piece")
+        key = [*leading, "request_id", "_piece"]
+        ranges = partitioned_for_sort(pieces, key, hot.searched_rows, by_range=True)
+        together = ranges.drop("_piece")
     else:
-        together = offers.repartition("request_id")
+        together = partitioned_for_sort(offers, ["request_id"], hot.searched_rows)
     return together.sortWithinPartitions(*leading, *OFFER_KEY)
 
 

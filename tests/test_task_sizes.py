@@ -1,11 +1,14 @@
 """More offers make more tasks, not larger ones."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
 from shortlist.operators import comparison, ordering, skew
 from shortlist.operators.comparison import Measure, with_group_statistics
 from shortlist.operators.evaluation import hot_requests
+from shortlist.operators.splits import grouped_by_request
 from tests.support import group_limit, session_setting
 
 RATE = Measure("rate", "rate", lowest_is_best=True)
@@ -79,3 +82,13 @@ def test_wide_offers_lose_their_copies_in_small_tasks(spark, small_sorts, copies
         once = ordering.distinct_wide_offers(offers, hot_requests(offers))
     assert sorted(once.collect()) == [divmod(number, 4) for number in range(1600)]
     assert largest_task(once) < 200
+
+
+@pytest.mark.parametrize("copies", [3, 60], ids=["ordinary", "with a hot request"])
+def test_offers_are_grouped_by_request_in_small_tasks(spark, small_sorts, copies):
+    offers = offers_with_copies(spark, copies)
+    with group_limit(spark, 50):
+        grouped = grouped_by_request(offers, hot_requests(offers))
+    runs = [(key, len(list(run))) for key, run in groupby(r.request_id for r in grouped.collect())]
+    assert sorted(runs) == [(0, 4 + copies), *((request, 4) for request in range(1, 400))]
+    assert largest_task(grouped) < 200
