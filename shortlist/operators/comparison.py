@@ -190,6 +190,11 @@ def _join_ranks(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataF
     )
     sizes = dict(ranks.groupBy("_measure").count().collect())
 
+    if total > ROWS_PER_TASK:
+        # A scan's tasks are sized by compressed bytes. Stored rows keep their numbers on a retry.
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        rows = in_bounded_tasks(numbered, ["_row"], total, ROWS_PER_TASK).drop("_row")
+
     on, mid_rank = [key, "_value"], F.col("last_tied") - (F.col("count") - 1) / 2
     for number, measure in enumerate(measures):
         own = ranks.where(F.col("_measure") == number)

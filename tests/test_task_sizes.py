@@ -92,3 +92,8 @@ def test_offers_are_grouped_by_request_in_small_tasks(spark, small_sorts, copies
     runs = [(key, len(list(run))) for key, run in groupby(r.request_id for r in grouped.collect())]
     assert sorted(runs) == [(0, 4 + copies), *((request, 4) for request in range(1, 400))]
     assert largest_task(grouped) < 200
+
+
+def test_a_hot_application_that_fits_one_file_is_still_dealt_to_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(comparison, "ROWS_PER_TASK", 100)
+    assert largest_task(ranked_hot_application(spark)) < 200
