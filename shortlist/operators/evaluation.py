@@ -24,7 +24,7 @@ from shortlist.functions.ranking import (
     normalised,
 )
 from shortlist.operators.ordering import distinct_offers, top_rows, with_place
-from shortlist.operators.skew import HotKeys, max_group_rows
+from shortlist.operators.skew import HotKeys, max_group_rows, partitioned_for_sort
 from shortlist.schema import LABEL, OFFER_KEY, SCORE_KEY
 from shortlist.session import checkpointed, ship_package
 
@@ -140,14 +140,14 @@ def ndcg_sums(offers: DataFrame, scores: Column, hot: HotKeys, k: int = TOP_K) -
     scorings of few inputs, and a column that was added before for few scorings of many inputs.
     """
     labelled = offers.withColumn(LABEL, deal_flag())
-    sums = _measure_whole_requests(hot.without(labelled), scores, k)
+    sums = _measure_whole_requests(hot.without(labelled), hot.searched_rows, scores, k)
     if not hot:
         return sums
     oversized = checkpointed(distinct_offers(hot.only(labelled)))
     return sums.unionByName(_measure_oversized_requests(oversized, scores, hot, k))
 
 
-def _measure_whole_requests(offers: DataFrame, scores: Column, k: int) -> DataFrame:
+def _measure_whole_requests(offers: DataFrame, most_rows: int, scores: Column, k: int) -> DataFrame:
     """Shuffle each offer once, and re-sort batches of whole requests for every scoring.
 
     Array functions in the JVM are interpreted, which makes the same sorts twenty times slower.
@@ -173,7 +173,7 @@ def _measure_whole_requests(offers: DataFrame, scores: Column, k: int) -> DataFr
             )
 
     return (
-        offers.repartition("request_id")
+        partitioned_for_sort(offers, ["request_id"], most_rows)
         .sortWithinPartitions(*OFFER_KEY)
         .select(*OFFER_KEY, LABEL, scores.alias("scores"))
         .mapInArrow(measure, "scoring int, requests bigint, ndcg double, hits bigint")

@@ -5,10 +5,11 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from shortlist.operators import comparison, ordering, skew
+from shortlist.operators import comparison, evaluation, ordering, skew
 from shortlist.operators.comparison import Measure, with_group_statistics
 from shortlist.operators.evaluation import hot_requests
 from shortlist.operators.splits import grouped_by_request
+from shortlist.plans import saved_models
 from tests.support import group_limit, session_setting
 
 RATE = Measure("rate", "rate", lowest_is_best=True)
@@ -22,6 +23,20 @@ def small_sorts(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def measuring_tasks(small_sorts, monkeypatch):
+    """For each measurement of NDCG, the number of tasks that sort its requests."""
+    tasks, measure = [], evaluation._measure_whole_requests
+
+    def recorded(*arguments):
+        sums = measure(*arguments)
+        tasks.append(sums.rdd.getNumPartitions())
+        return sums
+
+    monkeypatch.setattr(evaluation, "_measure_whole_requests", recorded)
+    return tasks
+
+
 def largest_task(rows):
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     return max(tasks.value_counts().field("counts").to_pylist())
@@ -97,3 +112,8 @@ def test_offers_are_grouped_by_request_in_small_tasks(spark, small_sorts, copies
 def test_a_hot_application_that_fits_one_file_is_still_dealt_to_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(comparison, "ROWS_PER_TASK", 100)
     assert largest_task(ranked_hot_application(spark)) < 200
+
+
+def test_feature_reliance_is_measured_in_several_tasks(spark, odd_dir, measuring_tasks):
+    saved_models.saved_model_feature_reliance(spark, odd_dir)
+    assert min(measuring_tasks) > 2
