@@ -117,3 +117,8 @@ def test_a_hot_application_that_fits_one_file_is_still_dealt_to_small_tasks(spar
 def test_feature_reliance_is_measured_in_several_tasks(spark, odd_dir, measuring_tasks):
     saved_models.saved_model_feature_reliance(spark, odd_dir)
     assert min(measuring_tasks) > 2
+
+
+def test_the_stopping_curve_is_measured_in_several_tasks(spark, odd_dir, measuring_tasks):
+    saved_models.saved_model_stopping_curve(spark, odd_dir)
+    assert min(measuring_tasks) > 2
