@@ -122,3 +122,8 @@ def test_feature_reliance_is_measured_in_several_tasks(spark, odd_dir, measuring
 def test_the_stopping_curve_is_measured_in_several_tasks(spark, odd_dir, measuring_tasks):
     saved_models.saved_model_stopping_curve(spark, odd_dir)
     assert min(measuring_tasks) > 2
+
+
+def test_an_ensemble_is_measured_in_several_tasks(spark, odd_dir, measuring_tasks):
+    saved_models.saved_ensemble_ndcg(spark, odd_dir)
+    assert min(measuring_tasks) > 2
