@@ -41,8 +41,13 @@ def prepare_offers(offers: DataFrame) -> DataFrame:
     Prepare training and test offers separately: an application found in both must not be
     compared across them.
     """
+    return with_derived_features(rescale_inputs(offers))
+
+
+def with_derived_features(rescaled: DataFrame) -> DataFrame:
+    """Add all 44 derived features to offers whose amounts are already logged."""
     # The features of a single row come last, so that they are not shuffled and sorted.
-    return with_application_features(rescale_inputs(offers)).withColumns(_own_features())
+    return with_application_features(rescaled).withColumns(_own_features())
 
 
 def with_own_features(offers: DataFrame) -> DataFrame:

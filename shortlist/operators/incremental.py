@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortlist.functions.numeric import column_named
 from shortlist.operators.enrichment import VERSION
-from shortlist.operators.features import with_application_features, with_own_features
+from shortlist.operators.features import rescale_inputs, with_derived_features, with_own_features
 from shortlist.operators.key_ranges import within_ranges
 from shortlist.operators.ordering import latest_rows
 from shortlist.operators.skew import MAX_BROADCAST_BYTES
@@ -88,13 +89,15 @@ class FeatureTable:
         """Add the offers, recomputing only their applications. A known delivery is ignored."""
         if self._table.has(delivery):
             return
-        affected = with_own_features(offers).withColumn("delivered_in", F.lit(delivery))
+        affected = rescale_inputs(offers).withColumn("delivered_in", F.lit(delivery))
         if not self._table.is_empty():
             earlier = self._table.read(touched_by(offers, ["app_id"]))
             affected = affected.union(earlier.select(*affected.columns))
         with intermediates():
-            recomputed = with_application_features(affected)
-            self._table.commit(delivery, recomputed.withColumn("computed_in", F.lit(delivery)))
+            recomputed = with_derived_features(affected).withColumn("computed_in", F.lit(delivery))
+            leading = [*with_own_features(offers).columns, "delivered_in"]
+            layout = dict.fromkeys([*leading, *recomputed.columns])
+            self._table.commit(delivery, recomputed.select(*map(column_named, layout)))
 
     def read(self) -> DataFrame:
         """One row for every offer row delivered so far."""

@@ -5,11 +5,13 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from shortlist.operators import comparison, evaluation, ordering, skew
+from shortlist.operators import comparison, evaluation, features, ordering, skew
 from shortlist.operators.comparison import Measure, with_group_statistics
 from shortlist.operators.evaluation import hot_requests
+from shortlist.operators.incremental import FeatureTable
 from shortlist.operators.splits import grouped_by_request
 from shortlist.plans import saved_models
+from tests.builders import offer, offer_frame
 from tests.support import group_limit, session_setting
 
 RATE = Measure("rate", "rate", lowest_is_best=True)
@@ -127,3 +129,18 @@ def test_the_stopping_curve_is_measured_in_several_tasks(spark, odd_dir, measuri
 def test_an_ensemble_is_measured_in_several_tasks(spark, odd_dir, measuring_tasks):
     saved_models.saved_ensemble_ndcg(spark, odd_dir)
     assert min(measuring_tasks) > 2
+
+
+def test_a_merge_sorts_no_feature_that_follows_from_the_offer_alone(spark, tmp_path, monkeypatch):
+    sorted_columns, compare = set(), features.with_group_statistics
+
+    def recorded(rows, *arguments, **options):
+        sorted_columns.update(rows.columns)
+        return compare(rows, *arguments, **options)
+
+    monkeypatch.setattr(features, "with_group_statistics", recorded)
+    table = FeatureTable(spark, str(tmp_path / "features"))
+    for request in (1, 2):
+        offers = offer_frame(spark, [offer(request, 1)])
+        table.merge(f"request-{request}", offers)
+    assert sorted_columns == {*offers.columns, "delivered_in"}
